@@ -25,9 +25,32 @@ def parsed_records(spark: SparkSession, root: str) -> DataFrame:
     return ingest.parse_records(tables.servo_messages(spark, root), tables.servo_positions(spark, root))
 
 
-def readings(spark: SparkSession, root: str) -> DataFrame:
-    """Valid readings, one row per distinct record (topic, partition, offset)."""
-    return ingest.valid_readings(ingest.distinct_records(parsed_records(spark, root)))
+def ingest_tables(
+    spark: SparkSession, root: str, job: str = "ingest", extra: tuple[str, ...] = ()
+) -> tuple[DataFrame, DataFrame]:
+    """Run the ingest once and return (detail, quarantine), both read back from Parquet.
+
+    Downstream jobs query the written detail table, as the materialized
+    detail view is queried: its filters reach the Parquet scan, and none of
+    them can be pushed back into the payload parse.
+    """
+    path = os.path.join(config.work_dir(spark, job), "ingest")
+    write_ingest(parsed_records(spark, root), path)
+    return read_detail(spark, path, extra), read_quarantine(spark, path)
+
+
+def readings(spark: SparkSession, root: str, with_broker_time: bool = False) -> DataFrame:
+    """Valid readings, one row per distinct record, from a fresh detail table."""
+    extra = ("broker_time",) if with_broker_time else ()
+    return ingest_tables(spark, root, "readings", extra)[0]
+
+
+def rollup_of(readings_df: DataFrame) -> DataFrame:
+    return rollup.minute_rollup(readings_df)
+
+
+def control_of(readings_df: DataFrame) -> DataFrame:
+    return align.control_table(rollup.minute_rollup(readings_df))
 
 
 def write_ingest(records: DataFrame, path: str) -> None:
@@ -39,8 +62,8 @@ def write_ingest(records: DataFrame, path: str) -> None:
     ).parquet(path)
 
 
-def read_detail(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("outcome") == "valid").select(*READING_COLUMNS)
+def read_detail(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
+    return spark.read.parquet(path).filter(F.col("outcome") == "valid").select(*READING_COLUMNS, *extra)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
@@ -53,11 +76,9 @@ def servo_topic_ingest(spark: SparkSession, root: str) -> DataFrame:
     The job never fails on a bad payload: invalid records go to the
     quarantine with the first reason they fail. Returns the detail table.
     """
-    path = os.path.join(config.work_dir(spark, "servo_topic_ingest"), "ingest")
-    write_ingest(parsed_records(spark, root), path)
-    detail = read_detail(spark, path)
+    detail, quarantined = ingest_tables(spark, root, "servo_topic_ingest")
     detail.createOrReplaceTempView("servo_detail")
-    read_quarantine(spark, path).createOrReplaceTempView("servo_quarantine")
+    quarantined.createOrReplaceTempView("servo_quarantine")
     return detail
 
 
