@@ -53,11 +53,11 @@ def control_of(readings_df: DataFrame) -> DataFrame:
     return align.control_table(rollup.minute_rollup(readings_df))
 
 
-def write_ingest(records: DataFrame, path: str) -> None:
+def write_ingest(records: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write distinct records once, split into outcome=valid and outcome=quarantine."""
     distinct = ingest.distinct_records(records)
     outcome = F.when(F.col("status") == 0, "valid").otherwise("quarantine")
-    distinct.withColumn("reason", ingest.reason(F.col("status"))).withColumn("outcome", outcome).write.mode("overwrite").partitionBy(
+    distinct.withColumn("reason", ingest.reason(F.col("status"))).withColumn("outcome", outcome).write.mode(mode).partitionBy(
         "outcome"
     ).parquet(path)
 
