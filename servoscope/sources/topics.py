@@ -93,3 +93,27 @@ def next_commits(read: DataFrame, group: str) -> DataFrame:
 
 def append_commits(commits: DataFrame, path: str) -> None:
     commits.select(*COMMIT_COLUMNS).write.mode("append").parquet(path)
+
+
+def replay_deliveries(messages: DataFrame, deliveries: int) -> DataFrame:
+    """Tag records with a delivery number 0..deliveries-1 in offset order per topic partition.
+
+    Each topic partition is cut into ``deliveries`` contiguous offset ranges,
+    so replaying the deliveries in order replays every partition in offset
+    order, as a broker would serve it.
+    """
+    bounds = messages.groupBy(F.col("topic").alias("_t"), F.col("partition").alias("_p")).agg(
+        F.min("offset").alias("_lo"), F.max("offset").alias("_hi")
+    )
+    joined = messages.join(bounds, (F.col("topic") == F.col("_t")) & (F.col("partition") == F.col("_p")), "inner")
+    span = F.col("_hi") - F.col("_lo") + 1
+    delivery = F.floor((F.col("offset") - F.col("_lo")) * F.lit(deliveries) / span).cast("int")
+    return joined.withColumn("delivery", delivery).drop("_t", "_p", "_lo", "_hi")
+
+
+def deliver(tagged: DataFrame, folder: str, delivery: int, files: int | None = None) -> None:
+    """Append one delivery of replayed records to a message folder (a landing folder for a stream)."""
+    rows = tagged.filter(F.col("delivery") == delivery).drop("delivery")
+    if files:
+        rows = rows.repartition(files)
+    rows.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(folder)
