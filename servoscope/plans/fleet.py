@@ -23,6 +23,27 @@ from . import telemetry
 
 SPEED_ALERT = 10.0
 
+# Independent statements of two registry results in plain SQL (DuckDB dialect).
+VEHICLE_REGISTRY_CONFLICTS_SQL = """
+SELECT drone_key, count(*) AS registrations, list_sort(list(drone_id)) AS drone_ids,
+       min(commissioned_at) AS first_commissioned, max(commissioned_at) AS last_commissioned
+FROM drones
+GROUP BY drone_key
+HAVING count(*) >= 2
+"""
+
+UNKNOWN_VEHICLE_KEYS_SQL = """
+WITH records AS (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", decode(key) AS vehicle
+    FROM servo_messages
+    WHERE key IS NOT NULL AND topic IN (SELECT topic FROM servo_positions)
+)
+SELECT vehicle, count(*) AS records, min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM records
+WHERE vehicle NOT IN (SELECT drone_key FROM drones)
+GROUP BY vehicle
+"""
+
 
 def registration_intervals(drones: DataFrame) -> DataFrame:
     """Per registration: the interval [valid_from, valid_to) in which it is the one in force.

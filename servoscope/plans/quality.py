@@ -25,6 +25,43 @@ from . import telemetry
 HEAVY_SHARE = 0.05
 HEAVY_FLOOR = 0.04
 
+# Independent statements of three results in plain SQL (DuckDB dialect), over
+# the raw tables registered as views under their own names.
+RECORD_DUPLICATES_SQL = """
+SELECT topic, "partition", "offset", count(*) AS copies
+FROM servo_messages
+GROUP BY topic, "partition", "offset"
+HAVING count(*) > 1
+"""
+
+PAYLOAD_RETRIES_SQL = """
+WITH records AS (
+    SELECT DISTINCT topic, "partition", "offset", "timestamp", value
+    FROM servo_messages
+    WHERE value IS NOT NULL AND octet_length(value) > 0
+)
+SELECT topic, value, count(*) AS records, min("offset") AS first_offset, max("offset") AS last_offset,
+       min("timestamp") AS first_time, max("timestamp") AS last_time
+FROM records
+GROUP BY topic, value
+HAVING count(*) >= 2
+"""
+
+OFFSET_GAPS_SQL = """
+WITH present AS (
+    SELECT DISTINCT topic, "partition", "offset" FROM servo_messages
+    UNION
+    SELECT DISTINCT topic, "partition", "offset" FROM demo_messages
+), ordered AS (
+    SELECT topic, "partition", "offset",
+           lag("offset") OVER (PARTITION BY topic, "partition" ORDER BY "offset") AS prev
+    FROM present
+)
+SELECT topic, "partition", prev + 1 AS gap_start, "offset" - 1 AS gap_end, "offset" - prev - 1 AS missing
+FROM ordered
+WHERE prev IS NOT NULL AND "offset" - prev > 1
+"""
+
 
 def record_duplicates(spark: SparkSession, root: str) -> DataFrame:
     """Records (topic, partition, offset) that appear as more than one row, with their number of copies."""
