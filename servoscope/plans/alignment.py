@@ -200,14 +200,14 @@ def rolling_gap_mean(spark: SparkSession, root: str, minutes: int = 10) -> DataF
     spread = per_minute.select(
         "vehicle", F.explode(F.sequence(F.col("t"), F.col("t") + F.lit(minutes - 1))).alias("t"), "n", "m_sum", "m_n"
     )
-    windows = spread.groupBy("vehicle", "t").agg(
-        F.sum("n").alias("window_rows"), F.sum("m_sum").alias("m_sum"), F.sum("m_n").alias("m_n")
+    windows = spread.groupBy(F.col("vehicle").alias("_wv"), F.col("t").alias("_wt")).agg(
+        F.sum("n").alias("window_rows"), F.sum("m_sum").alias("_m_sum"), F.sum("m_n").alias("_m_n")
     )
-    joined = rows.join(windows, (rows["vehicle"].eqNullSafe(windows["vehicle"])) & (rows["t"] == windows["t"]), "inner")
+    joined = rows.join(windows, F.col("vehicle").eqNullSafe(F.col("_wv")) & (F.col("t") == F.col("_wt")), "inner")
     return joined.select(
-        *[rows[c] for c in CONTROL_KEY],
-        windows["window_rows"],
-        F.when(windows["m_n"] > 0, windows["m_sum"] / windows["m_n"]).alias("rolling_mean"),
+        *CONTROL_KEY,
+        "window_rows",
+        F.when(F.col("_m_n") > 0, F.col("_m_sum") / F.col("_m_n")).alias("rolling_mean"),
     )
 
 
