@@ -34,6 +34,22 @@ def position_topics(positions: DataFrame) -> DataFrame:
     return positions.select("topic", "position")
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has task slots.
+
+    Decoding is CPU-bound. A large input already arrives in many splits, so
+    this is a no-op there; a small input stored as a few unsplittable Parquet
+    row groups is dealt round-robin to every slot before the parse instead
+    of being decoded by one task.
+    """
+    if records.isStreaming:
+        return records
+    slots = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < slots:
+        return records.repartition(slots)
+    return records
+
+
 def parse_records(messages: DataFrame, positions: DataFrame) -> DataFrame:
     """Decode and type every record row on a position topic.
 
@@ -42,7 +58,7 @@ def parse_records(messages: DataFrame, positions: DataFrame) -> DataFrame:
     bytes, kept only for invalid records) and the five reading fields (null
     unless valid). Record copies are not removed here.
     """
-    records = messages.join(position_topics(positions), "topic", "inner")
+    records = spread(messages).join(position_topics(positions), "topic", "inner")
     stage = records.select(
         *COORDINATES,
         F.col("timestamp").alias("broker_time"),
