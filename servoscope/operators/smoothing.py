@@ -2,7 +2,7 @@
 
 The recurrence e_k = a * x_k + (1 - a) * e_(k-1), e_1 = x_1, is a chain of
 affine maps e -> A * e + B. The series of a key is cut into time buckets;
-inside each bucket (a bounded group, one sensor hour) the zero-start average
+inside each bucket (a bounded group, such as one sensor day) the zero-start average
 B_i and the factor A_i = (1 - a)^i are computed with pandas; the buckets'
 own maps are then chained in order per key (one small row per bucket) to get
 the average entering each bucket; finally e_i = A_i * e_in + B_i. No task

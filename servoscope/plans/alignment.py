@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import gaps
 from ..functions.timebuckets import start_of_bucket
-from ..operators import ranking, rollup
+from ..operators import align, ranking, rollup
 from ..schemas import CONTROL_KEY, ID_COLUMNS, MINUTE_KEYS, MOMENTUM_GAPS, PAIR_NAMES, POSITIONS, SPEED_GAPS, gap_column
 from . import telemetry
 
@@ -35,6 +35,21 @@ def _timed(df: DataFrame) -> DataFrame:
     return df.filter(F.col("recordered_date").isNotNull() & F.col("recordered_hour").isNotNull() & F.col("recordered_minute").isNotNull())
 
 
+def align_positions(spark: SparkSession, root: str) -> DataFrame:
+    """The four positions' minute rollups side by side, one row per vehicle minute and id combination.
+
+    The step before the control table's gaps: each position's id, rounded
+    means and interruption total, for inspecting what a control row compares.
+    """
+    aligned = align.align_positions(telemetry.rollup_of(telemetry.readings(spark, root)))
+    parts = ["id", "recordered_avg_angle_momentum", "recordered_avg_angle_speed", "total_iterruption_count"]
+    return aligned.select(
+        "vehicle",
+        *MINUTE_KEYS,
+        *[F.col(f"{code}.{p}").alias(f"{code}_{p.replace('recordered_', '')}") for _, code in POSITIONS for p in parts],
+    )
+
+
 def silent_position_minutes(spark: SparkSession, root: str) -> DataFrame:
     """Vehicle minutes that one to three positions reported: the control table drops them."""
     all_positions = F.array(*[F.lit(name) for name, _ in sorted(POSITIONS)])

@@ -46,7 +46,7 @@ def ewma_speed(spark: SparkSession, root: str, alpha: float = EWMA_ALPHA) -> Dat
         r,
         key=["vehicle", "position", "id"],
         order=["timestamp", *COORDINATES],
-        bucket=F.floor(epoch_minute(F.col("timestamp")) / 60),
+        bucket=F.floor(epoch_minute(F.col("timestamp")) / 1440),
         value="average_angle_speed",
         alpha=alpha,
     )

@@ -50,3 +50,32 @@ def odd(data_dir) -> str:
 @pytest.fixture(scope="session")
 def small(data_dir) -> str:
     return os.path.join(data_dir, "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def ref(odd):
+    """Valid readings of the odd tables by the brute-force parser, with a ``ts`` column of Timestamps."""
+    import pandas as pd
+
+    from .reference_parse import parse_table
+
+    messages = pd.read_parquet(os.path.join(odd, "servo_messages.parquet"))
+    positions = pd.read_parquet(os.path.join(odd, "servo_positions.parquet"))
+    table = parse_table(messages, positions)
+    valid = table[table["reason"].isna()].copy()
+    valid["ts"] = pd.Series([None if t is None else pd.Timestamp(t) for t in valid["timestamp"]], index=valid.index, dtype=object)
+    return valid
+
+
+@pytest.fixture(scope="session")
+def ref_rollup(ref):
+    from . import brute
+
+    return brute.rollup(ref)
+
+
+@pytest.fixture(scope="session")
+def ref_control(ref_rollup):
+    from . import brute
+
+    return brute.control(ref_rollup)

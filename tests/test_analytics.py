@@ -17,26 +17,6 @@ from . import brute
 from .reference_parse import parse_table
 
 
-@pytest.fixture(scope="module")
-def ref(odd):
-    messages = pd.read_parquet(os.path.join(odd, "servo_messages.parquet"))
-    positions = pd.read_parquet(os.path.join(odd, "servo_positions.parquet"))
-    table = parse_table(messages, positions)
-    valid = table[table["reason"].isna()].copy()
-    valid["ts"] = pd.Series([None if t is None else pd.Timestamp(t) for t in valid["timestamp"]], index=valid.index, dtype=object)
-    return valid
-
-
-@pytest.fixture(scope="module")
-def ref_rollup(ref):
-    return brute.rollup(ref)
-
-
-@pytest.fixture(scope="module")
-def ref_control(ref_rollup):
-    return brute.control(ref_rollup)
-
-
 def _finite(x):
     return x is not None and not (isinstance(x, float) and (math.isnan(x) or math.isinf(x)))
 
