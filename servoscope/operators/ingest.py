@@ -9,7 +9,7 @@ the coordinates and the columns copies share. The split into valid readings
 and quarantine happens after that aggregation, on its aggregated status
 code. This order matters for the plan: a filter on a column computed by the
 parse would be pushed down into the parse projections by the optimizer and
-would re-evaluate the JSON parse once per reference, whereas a filter on an
+would re-evaluate the JSON parse once per use, whereas a filter on an
 aggregate's result stays above it.
 """
 

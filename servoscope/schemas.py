@@ -2,7 +2,7 @@
 
 The column names keep the sensors' and the rollup's original spelling on
 purpose (``iterruption``, ``recordered``): they are the wire and table
-contract that downstream readers depend on.
+interface that downstream readers depend on.
 """
 
 from __future__ import annotations

@@ -57,7 +57,7 @@ def ref(odd):
     """Valid readings of the odd tables by the brute-force parser, with a ``ts`` column of Timestamps."""
     import pandas as pd
 
-    from .reference_parse import parse_table
+    from .plain_parse import parse_table
 
     messages = pd.read_parquet(os.path.join(odd, "servo_messages.parquet"))
     positions = pd.read_parquet(os.path.join(odd, "servo_positions.parquet"))

@@ -1,4 +1,4 @@
-"""Reading-based jobs against brute-force pandas versions built from the reference parse."""
+"""Reading-based jobs against brute-force pandas versions built from the plain parser."""
 
 from __future__ import annotations
 
@@ -14,7 +14,7 @@ import pytest
 from servoscope.plans import alignment, fleet, models, sensors
 
 from . import brute
-from .reference_parse import parse_table
+from .plain_parse import parse_table
 
 
 def _finite(x):

@@ -17,7 +17,7 @@ from servoscope.plans import telemetry
 from servoscope.schemas import MESSAGE_SCHEMA
 
 from . import brute
-from .reference_parse import parse_table, parse_value
+from .plain_parse import parse_table, parse_value
 
 
 def _norm(v):
@@ -39,7 +39,7 @@ def _norm(v):
     return v
 
 
-def _reference(root):
+def _plain(root):
     messages = pd.read_parquet(os.path.join(root, "servo_messages.parquet"))
     positions = pd.read_parquet(os.path.join(root, "servo_positions.parquet"))
     return parse_table(messages, positions)
@@ -47,10 +47,10 @@ def _reference(root):
 
 @pytest.fixture(scope="module")
 def expected(odd):
-    return _reference(odd)
+    return _plain(odd)
 
 
-def test_quarantine_matches_reference(spark, odd, expected):
+def test_quarantine_matches_plain(spark, odd, expected):
     got = {
         (r.topic, r.partition, r.offset): (r.reason, bytes(r.value) if r.value is not None else None)
         for r in telemetry.payload_quarantine(spark, odd).collect()
@@ -64,7 +64,7 @@ def test_quarantine_matches_reference(spark, odd, expected):
     assert {reason for reason, _ in got.values()} >= {"empty", "not_utf8", "not_json", "not_object", "bad_field"}
 
 
-def test_readings_match_reference(spark, odd, expected):
+def test_readings_match_plain(spark, odd, expected):
     cols = ["topic", "partition", "offset", "position", "vehicle", "id", "iterruption_count",
             "average_angle_speed", "average_angle_momentum", "timestamp"]
     got = {tuple(_norm(v) for v in r[:3]): tuple(_norm(v) for v in r) for r in telemetry.readings(spark, odd).select(*cols).collect()}

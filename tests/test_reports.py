@@ -17,7 +17,7 @@ import pytest
 from servoscope.plans import alignment, fleet, maintenance, messaging, models, quality, sensors
 
 from . import brute
-from .reference_parse import parse_table, parse_value
+from .plain_parse import parse_table, parse_value
 
 PAIRS = [f"{a}_{b}" for a, b in brute.PAIRS]
 
