@@ -202,8 +202,9 @@ def inspection_features(spark: SparkSession, root: str) -> DataFrame:
     """Per inspection: statistics of the inspected servo's readings before the inspection time.
 
     Readings are joined to the (few) inspections of their servo and cut at
-    the inspection time; a servo with a large share of the readings is split
-    by adaptive execution's skew handling rather than sent to one task.
+    the inspection time; the inspections side is small enough to broadcast,
+    and otherwise a servo with a large share of the readings is split by
+    adaptive execution's skew handling rather than sent to one task.
     """
     insp = inspection_vehicles(tables.inspections(spark, root), tables.drones(spark, root)).select(
         "inspection_id", "drone_id", normalized_position(F.col("position")).alias("position_norm"), "inspected_at", "vehicle"
@@ -213,16 +214,25 @@ def inspection_features(spark: SparkSession, root: str) -> DataFrame:
         "average_angle_speed", "average_angle_momentum",
     )
     cond = (F.col("vehicle") == F.col("_v")) & (F.col("position_norm") == F.col("_p")) & (F.col("timestamp") < F.col("inspected_at"))
-    joined = insp.join(r, cond, "left")
 
     def fin(c):
         return F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
-    return joined.groupBy("inspection_id", "drone_id", "position_norm", "inspected_at").agg(
-        F.count("_v").alias("readings"),
+    # Inner join, then aggregate, then attach to every inspection: the large,
+    # possibly skewed readings side stays on a side adaptive execution can split.
+    stats = insp.select("inspection_id", "vehicle", "position_norm", "inspected_at").join(r, cond, "inner").groupBy(
+        F.col("inspection_id").alias("_i")
+    ).agg(
+        F.count(F.lit(1)).alias("readings"),
         F.avg("iterruption_count").alias("mean_count"),
         F.avg(fin(F.col("average_angle_speed"))).alias("mean_speed"),
         F.stddev_samp(fin(F.col("average_angle_speed"))).alias("speed_stddev"),
         F.avg(fin(F.col("average_angle_momentum"))).alias("mean_momentum"),
         F.max("timestamp").alias("last_reading"),
     )
+    joined = insp.join(stats, F.col("inspection_id") == F.col("_i"), "left")
+    return joined.select(
+        "inspection_id", "drone_id", "position_norm", "inspected_at",
+        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
+        "mean_count", "mean_speed", "speed_stddev", "mean_momentum", "last_reading",
+    )

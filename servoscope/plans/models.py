@@ -142,20 +142,20 @@ def minute_profile_clusters(spark: SparkSession, root: str, k: int = PROFILES, s
     return labelled.select(*CONTROL_KEY, F.col("profile").cast("int"), dist.alias("distance"))
 
 
-def servo_features(readings: DataFrame, servos: DataFrame, recent_hours: int = 24) -> DataFrame:
-    """Features of each servo (row of ``servos``: vehicle, position_norm, cut_time) from its readings before cut_time."""
+def servo_features(readings: DataFrame, servos: DataFrame, key: list[str], recent_hours: int = 24) -> DataFrame:
+    """Features of each servo (row of ``servos``: vehicle, position_norm, cut_time, unique ``key``) from its readings before cut_time."""
     r = readings.select(
         F.col("vehicle").alias("_v"), F.col("position").alias("_p"), "timestamp",
         "iterruption_count", "average_angle_speed", "average_angle_momentum",
     )
     cond = (F.col("vehicle") == F.col("_v")) & (F.col("position_norm") == F.col("_p")) & (F.col("timestamp") < F.col("cut_time"))
-    joined = servos.join(r, cond, "left")
     speed = F.when(finite(F.col("average_angle_speed")), F.col("average_angle_speed"))
     momentum = F.when(finite(F.col("average_angle_momentum")), F.col("average_angle_momentum"))
     recent = F.col("timestamp") >= F.col("cut_time") - F.expr(f"INTERVAL {recent_hours} HOURS")
-    keys = [c for c in servos.columns]
-    return joined.groupBy(*keys).agg(
-        F.count("_v").alias("readings"),
+    # Inner join and aggregate first, then attach to every servo, so the
+    # readings side of the join can be split if one servo is hot.
+    stats = servos.join(r, cond, "inner").groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
+        F.count(F.lit(1)).alias("readings"),
         F.avg("iterruption_count").alias("mean_count"),
         F.avg(speed).alias("mean_speed"),
         F.stddev_samp(speed).alias("speed_stddev"),
@@ -167,6 +167,12 @@ def servo_features(readings: DataFrame, servos: DataFrame, recent_hours: int = 2
         F.avg(F.when(recent, momentum)).alias("recent_momentum"),
         F.avg(F.when(recent, F.col("iterruption_count"))).alias("recent_count"),
     )
+    match = None
+    for k in key:
+        c = F.col(k) == F.col(f"_k_{k}")
+        match = c if match is None else match & c
+    joined = servos.join(stats, match, "left").drop(*[f"_k_{k}" for k in key])
+    return joined.withColumn("readings", F.coalesce(F.col("readings"), F.lit(0)))
 
 
 def _fault_pipeline() -> Pipeline:
@@ -202,7 +208,7 @@ def servo_fault_classifier(spark: SparkSession, root: str) -> DataFrame:
     """
     config.configure(spark)
     servos = inspection_servos(spark, root)
-    feats = _cast_features(servo_features(telemetry.readings(spark, root), servos)).withColumn(
+    feats = _cast_features(servo_features(telemetry.readings(spark, root), servos, ["inspection_id"])).withColumn(
         "label", F.col("servo_fault").cast("double")
     )
     test = (F.col("inspection_id") % 5) == 0
@@ -231,7 +237,7 @@ def fault_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
     """
     config.configure(spark)
     readings = telemetry.readings(spark, root)
-    labelled = _cast_features(servo_features(readings, inspection_servos(spark, root))).withColumn(
+    labelled = _cast_features(servo_features(readings, inspection_servos(spark, root), ["inspection_id"])).withColumn(
         "label", F.col("servo_fault").cast("double")
     )
     model: PipelineModel = _fault_pipeline().fit(labelled)
@@ -241,7 +247,7 @@ def fault_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
         "drone_id", F.col("drone_key").alias("vehicle"), F.explode(F.array(*[F.lit(name) for name, _ in POSITIONS])).alias("position_norm")
     )
     servos = servos.withColumn("cut_time", end + F.expr("INTERVAL 1 MICROSECOND"))
-    scored = model.transform(_cast_features(servo_features(readings, servos)))
+    scored = model.transform(_cast_features(servo_features(readings, servos, ["drone_id", "position_norm"])))
     risk = scored.select(
         "drone_id", "vehicle", F.col("position_norm").alias("position"), "readings",
         vector_to_array("probability")[1].alias("fault_probability"),
