@@ -13,6 +13,7 @@ from decimal import Decimal
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from servoscope.plans import alignment, fleet, maintenance, messaging, models, quality, sensors
 
@@ -327,3 +328,48 @@ def test_fault_classifier_auc(spark, data_dir):
     labels = [y for y, _ in rows]
     if min(labels.count(0), labels.count(1)) >= 10:
         assert _auc(labels, [p for _, p in rows]) >= 0.75
+
+
+def test_flight_disagreement_summary(spark, odd, ref, ref_control):
+    from .test_analytics import _flights
+
+    flights = _flights(ref)
+    got = {(r.vehicle, r.start_time): r for r in sensors.flight_disagreement_summary(spark, odd).collect()}
+    assert len(got) == len(flights)
+    by_vehicle = defaultdict(list)
+    for row in ref_control:
+        by_vehicle[row["vehicle"]].append(row)
+    for f in flights:
+        start, end = f[0].ts, f[-1].ts
+        rows = [r for r in by_vehicle[f[0].vehicle] if start.floor("min") <= pd.Timestamp(_start(r)) <= end]
+        g = got[(f[0].vehicle, start.to_pydatetime())]
+        assert g.control_rows == len(rows)
+        speeds = [r[f"{p}_avg_angle_speed_diff"] for r in rows for p in PAIRS if r[f"{p}_avg_angle_speed_diff"] is not None]
+        assert g.max_speed_gap == (max(speeds) if speeds else None)
+        assert g.alert_rows == sum(1 for r in rows if any((r[f"{p}_avg_angle_speed_diff"] or 0) > Decimal("10.00") for p in PAIRS))
+
+
+def test_rollup_merge_is_idempotent(spark, odd):
+    import tempfile
+
+    from servoscope.plans import telemetry
+
+    readings = telemetry.readings(spark, odd, with_broker_time=True)
+    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "rollup")
+    cut = F.col("broker_time") < F.lit("2026-03-09 00:00:00").cast("timestamp")
+    maintenance.write_version(maintenance.rollup.minute_rollup(readings.filter(cut)), table, 0)
+    maintenance.merge_readings(spark, table, readings, readings.filter(~cut), 1)
+    once = sorted(map(tuple, maintenance.read_current(spark, table).collect()), key=repr)
+    files_before = sorted(p for p in _files(table) if "batch_id=0" in p)
+    maintenance.merge_readings(spark, table, readings, readings.filter(~cut), 1)
+    twice = sorted(map(tuple, maintenance.read_current(spark, table).collect()), key=repr)
+    assert once == twice
+    # Rows of untouched groups live in version 0 and are never rewritten.
+    assert sorted(p for p in _files(table) if "batch_id=0" in p) == files_before
+
+
+def _files(root):
+    out = []
+    for d, _, names in os.walk(root):
+        out += [os.path.join(d, n) for n in names if n.endswith(".parquet")]
+    return out
