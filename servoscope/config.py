@@ -33,6 +33,22 @@ def configure(spark: SparkSession) -> SparkSession:
     return spark
 
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def configure_streaming(spark: SparkSession) -> SparkSession:
+    """Streaming defaults: state in RocksDB (off-heap, spills to disk) unless the session chose a store.
+
+    The maintained views keep state without a watermark, so it grows with
+    the data; the provider is recorded in each new checkpoint.
+    """
+    configure(spark)
+    if not spark.conf.get(STATE_STORE, None):
+        spark.conf.set(STATE_STORE, ROCKSDB_STATE_STORE)
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster, set up if missing."""
     sc = spark.sparkContext

@@ -27,7 +27,7 @@ FILES_PER_DELIVERY = 2
 
 def _run_in_two_sessions(spark: SparkSession, root: str, job: str, start) -> str:
     """Replay servo_messages into a landing folder, running ``start(stream, base)`` before and after a stop."""
-    config.configure(spark)
+    config.configure_streaming(spark)
     base = config.work_dir(spark, job)
     landing = os.path.join(base, "landing")
     tagged = topics.replay_deliveries(tables.servo_messages(spark, root), DELIVERIES)

@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import configure
+from ..config import configure_streaming
 from ..functions.timebuckets import minute_keys
 from ..operators import align, ingest
 from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, COORDINATES, MINUTE_KEYS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_KEY
@@ -80,7 +80,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def start_detail(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None) -> StreamingQuery:
     """Keep the detail and quarantine tables current from a stream of topic records."""
-    configure(messages.sparkSession)
+    configure_streaming(messages.sparkSession)
     distinct = messages.dropDuplicates(COORDINATES)
     records = ingest.parse_records(distinct, positions)
 
@@ -209,7 +209,7 @@ def _changes(before_rows: DataFrame, after_rows: DataFrame, batch_id: int) -> Da
 
 def start_views(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None) -> StreamingQuery:
     """Maintain rollup, control table and change feed from a stream of topic records."""
-    configure(messages.sparkSession)
+    configure_streaming(messages.sparkSession)
     records = ingest.parse_records(messages.dropDuplicates(COORDINATES), positions)
     updated = streaming_rollup(records)
     writer = (
