@@ -39,14 +39,15 @@ def spread(records: DataFrame) -> DataFrame:
 
     Decoding is CPU-bound. A large input already arrives in many splits, so
     this is a no-op there; a small input stored as a few unsplittable Parquet
-    row groups is dealt round-robin to every slot before the parse instead
-    of being decoded by one task.
+    row groups is hashed on its coordinates over every slot before the parse
+    instead of being decoded by one task (hashing, unlike round-robin, needs
+    no sort to stay deterministic when a task is retried).
     """
     if records.isStreaming:
         return records
     slots = records.sparkSession.sparkContext.defaultParallelism
     if records.rdd.getNumPartitions() < slots:
-        return records.repartition(slots)
+        return records.repartition(slots, *COORDINATES)
     return records
 
 

@@ -180,7 +180,13 @@ def test_control_table_matches_brute_force(spark, odd, expected):
 
 
 def test_flagship_plan_has_one_shuffle_and_no_python(spark, odd):
+    import re
+
     records = telemetry.parsed_records(spark, odd)
     plan = align.control_table(rollup.minute_rollup_from_records(records))._jdf.queryExecution().executedPlan().toString()
-    assert plan.count("Exchange hashpartitioning") == 1
+    exchanges = re.findall(r"Exchange hashpartitioning\((\w+)#", plan)
+    # One shuffle on (vehicle, minute) serves dedup, rollup and alignment; the
+    # only other one spreads a small unsplittable input over the task slots.
+    assert exchanges.count("vehicle") == 1
+    assert [e for e in exchanges if e != "vehicle"] in ([], ["topic"])
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
