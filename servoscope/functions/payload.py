@@ -73,9 +73,13 @@ def starts_as_object(text: Column) -> Column:
     return text.rlike(r"^[ \t\n\r]*\{")
 
 
-def field(doc: Column, name: str) -> Column:
-    """A top-level field as a variant; null when absent (case-sensitive)."""
-    return F.try_variant_get(doc, f"$.{name}", "variant")
+def field(doc: Column, name: str, base: str = "$") -> Column:
+    """A top-level field as a variant; null when absent (case-sensitive).
+
+    ``base`` locates the document inside ``doc``: ``$`` for a document, or
+    ``$[0]`` to read straight from an envelope without copying the document out.
+    """
+    return F.try_variant_get(doc, f"{base}.{name}", "variant")
 
 
 def field_text(v: Column) -> Column:
@@ -88,7 +92,7 @@ def _absent(kind: Column) -> Column:
     return kind.isNull() | (kind == F.lit("VOID"))
 
 
-def field_parts(doc: Column) -> list[Column]:
+def field_parts(doc: Column, base: str = "$") -> list[Column]:
     """JSON kind and text of each reading field, as columns ``_<field>_kind`` / ``_<field>_text``.
 
     Computing these once as their own columns keeps the per-field checks in
@@ -96,7 +100,7 @@ def field_parts(doc: Column) -> list[Column]:
     """
     parts = []
     for wire, column in WIRE_FIELDS.items():
-        v = field(doc, wire)
+        v = field(doc, wire, base)
         parts.append(json_kind(v).alias(f"_{column}_kind"))
         parts.append(field_text(v).alias(f"_{column}_text"))
     return parts

@@ -73,11 +73,9 @@ def parse_records(messages: DataFrame, positions: DataFrame) -> DataFrame:
     stage = stage.select(
         "*",
         P.holds_one_json_value(F.col("_envelope")).alias("_one_value"),
-        P.json_document(F.col("_envelope")).alias("_doc"),
+        P.starts_as_object(F.col("_text")).alias("_object"),
+        *P.field_parts(F.col("_envelope"), base="$[0]"),
     ).drop("_envelope")
-    stage = stage.select("*", P.starts_as_object(F.col("_text")).alias("_object"), *P.field_parts(F.col("_doc"))).drop(
-        "_doc"
-    )
     fields = P.typed_fields()
     stage = stage.select(
         *COORDINATES,
