@@ -52,22 +52,24 @@ def servo_detail_stream(spark: SparkSession, root: str) -> DataFrame:
     return servo.detail_table(spark, store)
 
 
-def _views(spark: SparkSession, root: str, job: str) -> servo.ViewStore:
+def _views(spark: SparkSession, root: str, job: str, compact_every: int = 100) -> servo.ViewStore:
     positions = tables.servo_positions(spark, root)
-    base = _run_in_two_sessions(spark, root, job, lambda s, b: servo.start_views(s, positions, servo.ViewStore(b)))
+    base = _run_in_two_sessions(
+        spark, root, job, lambda s, b: servo.start_views(s, positions, servo.ViewStore(b), compact_every=compact_every)
+    )
     store = servo.ViewStore(base)
     servo.register_views(spark, store)
     return store
 
 
-def minute_rollup_stream(spark: SparkSession, root: str) -> DataFrame:
+def minute_rollup_stream(spark: SparkSession, root: str, compact_every: int = 100) -> DataFrame:
     """Maintain the minute rollup from the streaming topics; late readings revise their minute."""
-    return servo.rollup_table(spark, _views(spark, root, "minute_rollup_stream"))
+    return servo.rollup_table(spark, _views(spark, root, "minute_rollup_stream", compact_every))
 
 
-def control_table_stream(spark: SparkSession, root: str) -> DataFrame:
+def control_table_stream(spark: SparkSession, root: str, compact_every: int = 100) -> DataFrame:
     """Maintain the control table from the streaming topics, recomputing only touched minutes."""
-    return servo.control_table(spark, _views(spark, root, "control_table_stream"))
+    return servo.control_table(spark, _views(spark, root, "control_table_stream", compact_every))
 
 
 def control_change_feed(spark: SparkSession, root: str) -> DataFrame:

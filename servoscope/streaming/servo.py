@@ -59,6 +59,18 @@ class ViewStore:
     def changes(self) -> str:
         return os.path.join(self.root, "servo_sys_info_agg")
 
+    @property
+    def rollup_snapshots(self) -> str:
+        return os.path.join(self.root, "rollup_snapshots")
+
+    @property
+    def control_snapshots(self) -> str:
+        return os.path.join(self.root, "control_snapshots")
+
+    @property
+    def snapshot_bases(self) -> str:
+        return os.path.join(self.root, "snapshot_bases")
+
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
 
@@ -68,6 +80,27 @@ def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
 
 
+ROLLUP_VERSION_SCHEMA = (
+    "vehicle string, position string, id string, recordered_date date, recordered_hour int, "
+    "recordered_minute int, recordered_avg_angle_momentum decimal(10,2), "
+    "recordered_avg_angle_speed decimal(10,2), total_iterruption_count bigint, batch_id bigint"
+)
+CONTROL_VERSION_SCHEMA = (
+    "vehicle string, recordered_date date, recordered_hour int, recordered_minute int, "
+    + ", ".join(f"{c} decimal(11,2)" for c in CONTROL_COLUMNS if c.endswith("_diff"))
+    + ", total_iterruption_count bigint, bl_id string, br_id string, fl_id string, fr_id string, batch_id bigint"
+)
+BASES_SCHEMA = "recordered_date date, base bigint"
+CHANGES_SCHEMA = "before string, after string, batch_id bigint"
+
+
+def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table with a fixed schema; empty when nothing was written yet."""
+    if not _exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
+
+
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -162,7 +195,47 @@ def _semi_on_minutes(df: DataFrame, minutes: DataFrame) -> DataFrame:
     return df.join(m, cond, "left_semi")
 
 
-def process_rollup_batch(updated: DataFrame, batch_id: int, store: ViewStore) -> None:
+def _live(
+    spark: SparkSession, store: ViewStore, versions_path: str, snapshots_path: str, schema: str, upto: int | None = None
+) -> DataFrame:
+    """Stored versions still in force: each date's latest snapshot plus the versions written after it.
+
+    ``upto`` limits the view to what batch ``upto`` may see: versions up to
+    it and snapshots taken before it (a retried batch ignores its own).
+    """
+    versions = _read(spark, versions_path, schema)
+    if upto is not None:
+        versions = versions.filter(F.col("batch_id") <= upto)
+    if not _exists(spark, store.snapshot_bases):
+        return versions
+    bases = _read(spark, store.snapshot_bases, BASES_SCHEMA)
+    if upto is not None:
+        bases = bases.filter(F.col("base") < upto)
+    latest = bases.groupBy(F.col("recordered_date").alias("_bd")).agg(F.max("base").alias("_base"))
+    after = versions.join(latest, F.col("recordered_date") == F.col("_bd"), "left").filter(
+        F.col("_base").isNull() | (F.col("batch_id") > F.col("_base"))
+    ).drop("_bd", "_base")
+    snaps = _read(spark, snapshots_path, schema)
+    in_force = snaps.join(latest, (F.col("recordered_date") == F.col("_bd")) & (F.col("batch_id") == F.col("_base")), "left_semi")
+    return after.unionByName(in_force)
+
+
+def _compact(spark: SparkSession, store: ViewStore, dates: list, batch_id: int) -> None:
+    """Snapshot the touched dates as of this batch so later batches read one snapshot plus newer versions."""
+    rollup_now = current_rollup(
+        _live(spark, store, store.rollup_versions, store.rollup_snapshots, ROLLUP_VERSION_SCHEMA, batch_id).filter(F.col("recordered_date").isin(dates))
+    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _overwrite_batch(rollup_now, store.rollup_snapshots, ["recordered_date", "batch_id"])
+    control_now = current_control(
+        _live(spark, store, store.control_versions, store.control_snapshots, CONTROL_VERSION_SCHEMA, batch_id).filter(F.col("recordered_date").isin(dates))
+    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    _overwrite_batch(control_now, store.control_snapshots, ["recordered_date", "batch_id"])
+    # Record the new bases last: until then readers keep using the previous snapshots.
+    bases = spark.createDataFrame([(d, batch_id) for d in dates], "recordered_date date, base bigint")
+    _overwrite_batch(bases, store.snapshot_bases, ["base"])
+
+
+def process_rollup_batch(updated: DataFrame, batch_id: int, store: ViewStore, compact_every: int = 100) -> None:
     """Store revised rollup rows, recompute touched control minutes, publish their changes."""
     spark = updated.sparkSession
     rows = updated.filter(F.col("_valid") > 0).select(
@@ -172,24 +245,26 @@ def process_rollup_batch(updated: DataFrame, batch_id: int, store: ViewStore) ->
         "total_iterruption_count",
     ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     _overwrite_batch(rows, store.rollup_versions, ["recordered_date", "batch_id"])
-    if not _exists(spark, store.rollup_versions):
-        return
-    written = spark.read.parquet(store.rollup_versions).filter(F.col("batch_id") == batch_id)
+    written = _read(spark, store.rollup_versions, ROLLUP_VERSION_SCHEMA).filter(F.col("batch_id") == batch_id)
     touched = _touched_minutes(written)
     # The days a batch touches: a short list, used to prune the version folders.
     dates = [r[0] for r in touched.select("recordered_date").distinct().collect()]
     if not dates:
         return
-    versions = spark.read.parquet(store.rollup_versions).filter(
-        F.col("recordered_date").isin(dates) & (F.col("batch_id") <= batch_id)
+    versions = _live(spark, store, store.rollup_versions, store.rollup_snapshots, ROLLUP_VERSION_SCHEMA, batch_id).filter(
+        F.col("recordered_date").isin(dates)
     )
     rollup_now = current_rollup(_semi_on_minutes(versions, touched))
     control_now = align.control_table(rollup_now).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     _overwrite_batch(control_now, store.control_versions, ["recordered_date", "batch_id"])
-    stored = spark.read.parquet(store.control_versions).filter(F.col("recordered_date").isin(dates))
+    stored = _live(spark, store, store.control_versions, store.control_snapshots, CONTROL_VERSION_SCHEMA, batch_id).filter(
+        F.col("recordered_date").isin(dates)
+    )
     before_rows = current_control(_semi_on_minutes(stored.filter(F.col("batch_id") < batch_id), touched))
     after_rows = stored.filter(F.col("batch_id") == batch_id).select(*CONTROL_COLUMNS)
     _overwrite_batch(_changes(before_rows, after_rows, batch_id), store.changes, ["batch_id"])
+    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+        _compact(spark, store, dates, batch_id)
 
 
 def _changes(before_rows: DataFrame, after_rows: DataFrame, batch_id: int) -> DataFrame:
@@ -207,36 +282,40 @@ def _changes(before_rows: DataFrame, after_rows: DataFrame, batch_id: int) -> Da
     return joined.filter(~F.col("before").eqNullSafe(F.col("after")))
 
 
-def start_views(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None) -> StreamingQuery:
-    """Maintain rollup, control table and change feed from a stream of topic records."""
+def start_views(
+    messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None, compact_every: int = 100
+) -> StreamingQuery:
+    """Maintain rollup, control table and change feed from a stream of topic records.
+
+    Every ``compact_every`` batches the days a batch touched are snapshotted,
+    which bounds what later batches read to one snapshot plus newer versions.
+    """
     configure_streaming(messages.sparkSession)
     records = ingest.parse_records(messages.dropDuplicates(COORDINATES), positions)
     updated = streaming_rollup(records)
     writer = (
         updated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: process_rollup_batch(df, batch_id, store))
+        .foreachBatch(lambda df, batch_id: process_rollup_batch(df, batch_id, store, compact_every))
         .option("checkpointLocation", store.checkpoint("views"))
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def rollup_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return current_rollup(spark.read.parquet(store.rollup_versions))
+    return current_rollup(_live(spark, store, store.rollup_versions, store.rollup_snapshots, ROLLUP_VERSION_SCHEMA))
 
 
 def control_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return current_control(spark.read.parquet(store.control_versions))
+    return current_control(_live(spark, store, store.control_versions, store.control_snapshots, CONTROL_VERSION_SCHEMA))
 
 
 def change_feed(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return spark.read.parquet(store.changes).select(F.col("batch_id").cast("bigint"), "before", "after")
+    return _read(spark, store.changes, CHANGES_SCHEMA).select("batch_id", "before", "after")
 
 
 def register_views(spark: SparkSession, store: ViewStore) -> None:
     """Name the maintained tables so they can be queried while the streams run."""
     if _exists(spark, store.ingest):
         detail_table(spark, store).createOrReplaceTempView("servo_detail")
-    if _exists(spark, store.rollup_versions):
-        rollup_table(spark, store).createOrReplaceTempView("servo_rollup")
-    if _exists(spark, store.control_versions):
-        control_table(spark, store).createOrReplaceTempView("servo_sys_info_agg")
+    rollup_table(spark, store).createOrReplaceTempView("servo_rollup")
+    control_table(spark, store).createOrReplaceTempView("servo_sys_info_agg")

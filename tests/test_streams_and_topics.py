@@ -48,6 +48,14 @@ def test_control_stream_equals_batch_control(spark, tiny):
     assert _rows(streamed, CONTROL_COLUMNS) == _rows(batch, CONTROL_COLUMNS)
 
 
+def test_views_with_frequent_snapshots_equal_batch(spark, tiny):
+    readings = telemetry.readings(spark, tiny)
+    streamed = streams.control_table_stream(spark, tiny, compact_every=1)
+    assert _rows(streamed, CONTROL_COLUMNS) == _rows(telemetry.control_of(readings), CONTROL_COLUMNS)
+    rolled = streams.minute_rollup_stream(spark, tiny, compact_every=1)
+    assert _rows(rolled, ROLLUP_COLUMNS) == _rows(telemetry.rollup_of(readings), ROLLUP_COLUMNS)
+
+
 def test_change_feed_laws(spark, tiny):
     feed = streams.control_change_feed(spark, tiny).orderBy("batch_id").collect()
     key = ["vehicle", "recordered_date", "recordered_hour", "recordered_minute", "bl_id", "br_id", "fl_id", "fr_id"]
@@ -116,3 +124,49 @@ def test_text_subscribe_starts_at_commit(spark, tiny):
     for r in read.collect():
         assert r.offset >= latest.get(r.partition, -1)
         assert (r.text is None) == (r.error is not None)
+
+
+def _reading(position, offset, vid, ts, count, speed, momentum):
+    # A made-up sensor reading in the wire format, for this test only.
+    payload = json.dumps(
+        {"id": vid, "timestamp": ts, "iterruptionCount": count, "averageAngleSpeed": speed, "averageAngleMomentum": momentum}
+    ).encode()
+    import datetime as dt
+
+    return (f"servo_sys_info_{position}", 0, offset, dt.datetime(2024, 1, 1, 12), b"drone-a", payload)
+
+
+def test_views_when_first_batches_complete_no_minute(spark, tmp_path):
+    from servoscope.schemas import MESSAGE_SCHEMA
+    from servoscope.sources import topics
+    from servoscope.streaming import servo
+
+    first = [
+        _reading("back_left", 0, "bl-1", "2024-01-01 10:00:00+00:00", 1, 60.0, 1.0),
+        _reading("back_left", 1, "bl-1", "2024-01-01 10:00:59.999999+00:00", 2, 61.0, 1.5),
+    ]
+    second = [
+        _reading("back_right", 0, "br-1", "2024-01-01 10:00:03.250000+00:00", 3, 62.5, 1.5),
+        _reading("front_left", 0, "fl-1", "2024-01-01 10:00:06.500000+00:00", 0, 55.0, 1.75),
+        _reading("front_right", 0, "fr-1", "2024-01-01 10:00:09.750000+00:00", 10, 70.25, 2.0),
+    ]
+    third = [_reading("back_right", 1, "br-1", "2024-01-01 10:00:30+00:00", 4, 63.5, 1.0)]
+    positions = spark.createDataFrame(
+        [(name, f"servo_sys_info_{name}") for name in ("back_left", "back_right", "front_left", "front_right")],
+        "position string, topic string",
+    )
+    landing = str(tmp_path / "landing")
+    store = servo.ViewStore(str(tmp_path / "views"))
+    for batch in (first, second, third):
+        spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        q = servo.start_views(topics.read_folder_stream(spark, landing, files_per_trigger=1), positions, store, compact_every=2)
+        q.awaitTermination()
+    rows = servo.control_table(spark, store).collect()
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.total_iterruption_count == 20
+    assert [str(r[f"{p}_avg_angle_speed_diff"]) for p in ("bl_br", "bl_fr", "bl_fl", "br_fl", "br_fr", "fr_fl")] == [
+        "2.50", "9.75", "5.50", "8.00", "7.25", "15.25"
+    ]
+    feed = servo.change_feed(spark, store).orderBy("batch_id").collect()
+    assert [m.before is None for m in feed] == [True, False]
