@@ -21,17 +21,20 @@ from ..schemas import COORDINATES, MINUTE_KEYS, ROLLUP_COLUMNS, ROLLUP_KEY
 MINUTE_PARTITIONING = ["vehicle", *MINUTE_KEYS]
 
 
-def rounded_mean(values: Column) -> Column:
-    """Mean rounded half away from zero to two places; null when not finite.
+def round_mean(mean: Column) -> Column:
+    """A mean rounded half away from zero to two places; null when not finite.
 
-    ``avg`` skips nulls and is null for no values. A mean too large for
-    decimal(10,2) also gives null instead of failing the job.
+    A mean too large for decimal(10,2) also gives null instead of failing the job.
     """
-    mean = F.avg(values)
     finite = ~F.isnan(mean) & (F.abs(mean) != F.lit(float("inf")))
     return F.when(finite, mean.try_cast("decimal(10,2)"))
 
 
+def rounded_mean(values: Column) -> Column:
+    """Rounded mean of a group's values; ``avg`` skips nulls and is null for no values."""
+    return round_mean(F.avg(values))
+
+
 def with_minute_keys(rows: DataFrame) -> DataFrame:
     return rows.select("*", *minute_keys(F.col("timestamp")))
 

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.timebuckets import minute_keys
 from ..operators import ingest
+from ..operators.rollup import round_mean
 from ..schemas import COORDINATES, MESSAGE_SCHEMA
 from ..sources import tables, topics
 from ..streaming import servo
@@ -121,8 +122,8 @@ def watermarked_rollup(records: DataFrame, delay: str = "10 minutes") -> DataFra
         "id",
         *minute_keys(F.col("w.start")),
         F.col("w.start").alias("window_start"),
-        servo._round("_m").alias("recordered_avg_angle_momentum"),
-        servo._round("_s").alias("recordered_avg_angle_speed"),
+        round_mean(F.col("_m")).alias("recordered_avg_angle_momentum"),
+        round_mean(F.col("_s")).alias("recordered_avg_angle_speed"),
         "total_iterruption_count",
         "_valid",
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import align, ingest, rollup
-from ..schemas import POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, TOPIC_PREFIX
+from ..schemas import CONTROL_COLUMNS, POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, TOPIC_PREFIX
 from ..sources import tables
 
 
@@ -122,14 +122,15 @@ def control_table(spark: SparkSession, root: str) -> DataFrame:
 
     Ingest, rollup and alignment run as one Spark plan with a single shuffle
     (on vehicle and minute); the control table is written and returned, and
-    the per-position views and the control view are registered by name.
+    the per-position views and the control view are registered by name. The
+    control table is partitioned by date, so daily readers prune to their days.
     """
     records = parsed_records(spark, root)
     readings_df = ingest.valid_readings(ingest.distinct_records(records))
     rollup_df = rollup.minute_rollup_from_records(records)
     control_df = align.control_table(rollup_df)
     path = os.path.join(config.work_dir(spark, "control_table"), "control")
-    control_df.write.mode("overwrite").parquet(path)
-    written = spark.read.parquet(path)
+    control_df.write.mode("overwrite").partitionBy("recordered_date").parquet(path)
+    written = spark.read.parquet(path).select(*CONTROL_COLUMNS)
     register_views(readings_df, rollup_df, written)
     return written

@@ -34,6 +34,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import configure_streaming
 from ..functions.timebuckets import minute_keys
 from ..operators import align, ingest
+from ..operators.rollup import round_mean
 from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, COORDINATES, MINUTE_KEYS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_KEY
 
 
@@ -151,12 +152,6 @@ def streaming_rollup(records: DataFrame) -> DataFrame:
     return agg
 
 
-def _round(mean_col: str) -> F.Column:
-    mean = F.col(mean_col)
-    finite = ~F.isnan(mean) & (F.abs(mean) != F.lit(float("inf")))
-    return F.when(finite, mean.try_cast("decimal(10,2)"))
-
-
 def current_rollup(versions: DataFrame) -> DataFrame:
     """Latest stored version of each rollup row."""
     latest = versions.groupBy(*ROLLUP_KEY).agg(F.max("batch_id").alias("_latest"))
@@ -240,8 +235,8 @@ def process_rollup_batch(updated: DataFrame, batch_id: int, store: ViewStore, co
     spark = updated.sparkSession
     rows = updated.filter(F.col("_valid") > 0).select(
         "vehicle", "position", "id", *MINUTE_KEYS,
-        _round("_m").alias("recordered_avg_angle_momentum"),
-        _round("_s").alias("recordered_avg_angle_speed"),
+        round_mean(F.col("_m")).alias("recordered_avg_angle_momentum"),
+        round_mean(F.col("_s")).alias("recordered_avg_angle_speed"),
         "total_iterruption_count",
     ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
     _overwrite_batch(rows, store.rollup_versions, ["recordered_date", "batch_id"])

@@ -373,3 +373,14 @@ def _files(root):
     for d, _, names in os.walk(root):
         out += [os.path.join(d, n) for n in names if n.endswith(".parquet")]
     return out
+
+
+def test_fault_risk_ranks_every_servo_once(spark, odd):
+    drones = pd.read_parquet(os.path.join(odd, "drones.parquet"))
+    in_service = drones[drones["retired_at"].isna()]
+    rows = models.fault_risk_scoring(spark, odd).collect()
+    assert len(rows) == 4 * len(in_service)
+    assert sorted(r.risk_rank for r in rows) == list(range(1, len(rows) + 1))
+    assert all(0.0 <= r.fault_probability <= 1.0 for r in rows)
+    ordered = sorted(rows, key=lambda r: r.risk_rank)
+    assert all(a.fault_probability >= b.fault_probability for a, b in zip(ordered, ordered[1:]))
