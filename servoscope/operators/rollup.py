@@ -1,12 +1,9 @@
 """Per-minute rollup of readings: one row per vehicle, position, sensor id and UTC minute.
 
-Plan shape: readings are hash-partitioned once on (vehicle, minute). Every
-later step groups on a superset of those columns, so removing record copies,
-the rollup itself and the alignment of the four positions
-(``operators.align``) all run in that one shuffle's partitions without
-another exchange. A hot vehicle is spread over its minutes; a minute holds
-only the readings of the sensors of one vehicle, so no task receives a
-group that grows with the data.
+Plan shape: the rollup is a hash aggregation with a map-side partial step,
+so a sensor minute that receives a flood of readings reaches its reducer as
+one partial row per map task. The alignment (``operators.align``) groups the
+rollup rows, a few per vehicle minute, once more.
 """
 
 from __future__ import annotations
@@ -16,9 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.timebuckets import minute_keys
 from . import ingest
-from ..schemas import COORDINATES, MINUTE_KEYS, ROLLUP_COLUMNS, ROLLUP_KEY
-
-MINUTE_PARTITIONING = ["vehicle", *MINUTE_KEYS]
+from ..schemas import MINUTE_KEYS, ROLLUP_COLUMNS, ROLLUP_KEY
 
 
 def round_mean(mean: Column) -> Column:
@@ -60,23 +55,13 @@ def minute_rollup(readings: DataFrame) -> DataFrame:
 def minute_rollup_from_records(records: DataFrame) -> DataFrame:
     """Minute rollup straight from parsed records (``ingest.parse_records``).
 
-    One shuffle on (vehicle, minute) serves three steps: collapsing record
-    copies, dropping invalid records, and the rollup. The result stays
-    partitioned on (vehicle, minute) for ``align.control_table``.
+    Three aggregations, each combined map-side before its shuffle, so no
+    hot key reaches one task whole: record copies collapse on their
+    coordinates (a record copied a million times leaves each map task once),
+    then the rollup's partial sums travel per sensor minute. Only the valid
+    readings of distinct records reach the rollup.
     """
-    rows = records.select(
-        *COORDINATES,
-        "position",
-        "vehicle",
-        "id",
-        "status",
-        "iterruption_count",
-        "average_angle_speed",
-        "average_angle_momentum",
-        *minute_keys(F.col("timestamp")),
-    ).repartition(*MINUTE_PARTITIONING)
-    distinct = ingest.distinct_records(rows, keys=MINUTE_PARTITIONING)
-    return rollup_groups(distinct.filter(F.col("status") == 0))
+    return minute_rollup(ingest.valid_readings(ingest.distinct_records(records)))
 
 
 def newest_first(rollup: DataFrame) -> DataFrame:

@@ -88,7 +88,7 @@ def payload_quarantine(spark: SparkSession, root: str) -> DataFrame:
 
 
 def combined_rollup(spark: SparkSession, root: str) -> DataFrame:
-    """Minute rollup of all four positions, partitioned on (vehicle, minute)."""
+    """Minute rollup of all four positions, straight from the raw records."""
     return rollup.minute_rollup_from_records(parsed_records(spark, root))
 
 
@@ -120,8 +120,10 @@ def register_views(readings_df: DataFrame, rollup_df: DataFrame, control_df: Dat
 def control_table(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: how far apart the four servos of each vehicle were in each minute.
 
-    Ingest, rollup and alignment run as one Spark plan with a single shuffle
-    (on vehicle and minute); the control table is written and returned, and
+    Ingest, rollup and alignment run as one Spark plan: copies collapse on
+    record coordinates, the rollup's partial sums travel per sensor minute and
+    the alignment groups rollup rows per vehicle minute, each aggregation
+    combined map-side first; the control table is written and returned, and
     the per-position views and the control view are registered by name. The
     control table is partitioned by date, so daily readers prune to their days.
     """
