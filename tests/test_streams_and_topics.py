@@ -170,3 +170,22 @@ def test_views_when_first_batches_complete_no_minute(spark, tmp_path):
     ]
     feed = servo.change_feed(spark, store).orderBy("batch_id").collect()
     assert [m.before is None for m in feed] == [True, False]
+
+
+def test_sliding_windows_same_on_a_stream(spark, tiny, tmp_path):
+    from servoscope.plans import sensors
+
+    batch = sensors.sliding_speed_windows(spark, tiny)
+    detail = telemetry.readings(spark, tiny).filter(F.col("timestamp").isNotNull())
+    folder = str(tmp_path / "detail")
+    detail.write.parquet(folder)
+    stream = spark.readStream.schema(detail.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+    q = sensors.sliding_windows(stream).writeStream.outputMode("complete").format("memory").queryName("sliding_check").start()
+    q.processAllAvailable()
+    q.stop()
+    cols = ["vehicle", "position", "window_start", "window_end", "readings", "mean_speed", "max_iterruption_count"]
+    # Means may differ in the last bits with the summation order.
+    rounded = F.round("mean_speed", 9).alias("mean_speed")
+    assert _rows(spark.table("sliding_check").withColumn("mean_speed", rounded), cols) == _rows(
+        batch.withColumn("mean_speed", rounded), cols
+    )
