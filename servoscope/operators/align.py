@@ -5,10 +5,10 @@ and minute (null vehicle matching null vehicle). It is computed in one pass
 over the combined rollup: group by (vehicle, minute), gather each
 position's rollup rows of that minute, and expand the four lists. An empty
 list drops the minute and several ids in a position multiply the rows,
-exactly as the four-way inner join does, but the rollup is read once and,
-coming from ``operators.rollup``, is already partitioned on (vehicle,
-minute), so no further shuffle is needed. A group holds only the rollup
-rows of one vehicle minute.
+exactly as the four-way inner join does, but the rollup is read and
+shuffled once instead of four times, and the lists are combined map-side
+first. A group holds only the rollup rows of one vehicle minute: a few per
+position, however many readings the minute received.
 """
 
 from __future__ import annotations
