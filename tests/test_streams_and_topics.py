@@ -189,3 +189,35 @@ def test_sliding_windows_same_on_a_stream(spark, tiny, tmp_path):
     assert _rows(spark.table("sliding_check").withColumn("mean_speed", rounded), cols) == _rows(
         batch.withColumn("mean_speed", rounded), cols
     )
+
+
+def test_repeating_a_batch_leaves_views_unchanged(spark, tmp_path):
+    from servoscope.schemas import MESSAGE_SCHEMA
+    from servoscope.streaming import servo
+
+    rows = [
+        _reading("back_left", 0, "bl-1", "2024-01-01 10:00:00+00:00", 1, 60.0, 1.0),
+        _reading("back_right", 0, "br-1", "2024-01-01 10:00:03+00:00", 3, 62.5, 1.5),
+        _reading("front_left", 0, "fl-1", "2024-01-01 10:00:06+00:00", 0, 55.0, 1.75),
+        _reading("front_right", 0, "fr-1", "2024-01-01 10:00:09+00:00", 10, 70.25, 2.0),
+    ]
+    positions = spark.createDataFrame(
+        [(name, f"servo_sys_info_{name}") for name in ("back_left", "back_right", "front_left", "front_right")],
+        "position string, topic string",
+    )
+    records = ingest.parse_records(spark.createDataFrame(rows, MESSAGE_SCHEMA), positions)
+    updated = servo.streaming_rollup(records)
+    store = servo.ViewStore(str(tmp_path / "views"))
+
+    def snapshot():
+        return (
+            sorted(map(tuple, servo.control_table(spark, store).collect()), key=repr),
+            sorted(map(tuple, servo.rollup_table(spark, store).collect()), key=repr),
+            sorted(map(tuple, servo.change_feed(spark, store).collect()), key=repr),
+        )
+
+    servo.process_rollup_batch(updated, 0, store)
+    first = snapshot()
+    servo.process_rollup_batch(updated, 0, store)
+    assert snapshot() == first
+    assert len(first[0]) == 1 and len(first[2]) == 1
