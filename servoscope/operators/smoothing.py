@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..config import checkpoint_root
+
 
 def _local_maps(alpha: float, order: list[str], value: str):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -51,7 +53,12 @@ def ewma(df: DataFrame, key: list[str], order: list[str], bucket, value: str, al
     rows = df.withColumn("_bucket", bucket)
     pass_through = [c for c in rows.columns if c != value]
     local_schema = rows.select(*pass_through).schema.add("_a", "double").add("_b", "double").add("_first_x", "double")
-    local = rows.groupBy(*key, "_bucket").applyInPandas(_local_maps(alpha, order, value), schema=local_schema)
+    # Checkpointed (to the shared checkpoint folder) because both the bucket
+    # summaries and the final rows read it; otherwise the pandas step would run twice.
+    checkpoint_root(df.sparkSession)
+    local = rows.groupBy(*key, "_bucket").applyInPandas(_local_maps(alpha, order, value), schema=local_schema).checkpoint(
+        eager=True
+    )
     last = local.groupBy(*key, "_bucket").agg(
         F.max_by(F.struct("_a", "_b"), F.struct(*order)).alias("_last"), F.min_by("_first_x", F.struct(*order)).alias("_first_x")
     ).select(*key, "_bucket", F.col("_last._a").alias("_last_a"), F.col("_last._b").alias("_last_b"), "_first_x")

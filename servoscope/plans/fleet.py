@@ -202,7 +202,7 @@ def inspection_features(spark: SparkSession, root: str) -> DataFrame:
     """Per inspection: statistics of the inspected servo's readings before the inspection time.
 
     Readings are joined to the (few) inspections of their servo and cut at
-    the inspection time; the inspections side is small enough to broadcast,
+    the inspection time; the planner may broadcast the small inspections side,
     and otherwise a servo with a large share of the readings is split by
     adaptive execution's skew handling rather than sent to one task.
     """
