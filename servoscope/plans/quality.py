@@ -179,3 +179,34 @@ def heavy_hitter_vehicles(spark: SparkSession, root: str, share: float = HEAVY_S
     total = per_vehicle.agg(F.sum("est_records")).scalar()
     threshold = (share + HEAVY_FLOOR) / 2
     return per_vehicle.filter(F.col("est_records") >= total * F.lit(threshold)).select("vehicle", "est_records")
+
+
+def sensor_health_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Per vehicle, position and arrival day: records, valid readings, quarantine share, out-of-range readings, ids.
+
+    Days are UTC dates of the broker time, the only time every record has,
+    so valid and quarantined records of a day add up to all its records.
+    One pass over the written ingest table, one aggregation per servo day.
+    """
+    from .sensors import COUNT_RANGE, MOMENTUM_RANGE, SPEED_RANGE, _out_of_range
+
+    path = os.path.join(config.work_dir(spark, "sensor_health_daily"), "ingest")
+    telemetry.write_ingest(telemetry.parsed_records(spark, root), path)
+    records = spark.read.parquet(path)
+    valid = F.col("outcome") == "valid"
+    out_of_range = (
+        _out_of_range(F.col("iterruption_count"), *COUNT_RANGE)
+        | _out_of_range(F.col("average_angle_speed"), *SPEED_RANGE)
+        | _out_of_range(F.col("average_angle_momentum"), *MOMENTUM_RANGE)
+    )
+    per_day = records.groupBy("vehicle", "position", utc_date(F.col("broker_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("records"),
+        F.count(F.when(valid, 1)).alias("valid_readings"),
+        F.count(F.when(~valid, 1)).alias("quarantined"),
+        F.count(F.when(valid & out_of_range, 1)).alias("out_of_range_readings"),
+        F.countDistinct(F.when(valid, F.col("id"))).alias("sensor_ids"),
+    )
+    return per_day.withColumn("quarantine_share", F.col("quarantined") / F.col("records")).select(
+        "vehicle", "position", "day", "records", "valid_readings", "quarantined", "quarantine_share",
+        "out_of_range_readings", "sensor_ids",
+    )

@@ -384,3 +384,31 @@ def test_fault_risk_ranks_every_servo_once(spark, odd):
     assert all(0.0 <= r.fault_probability <= 1.0 for r in rows)
     ordered = sorted(rows, key=lambda r: r.risk_rank)
     assert all(a.fault_probability >= b.fault_probability for a, b in zip(ordered, ordered[1:]))
+
+
+def test_sensor_health_daily(spark, odd):
+    messages = pd.read_parquet(os.path.join(odd, "servo_messages.parquet"))
+    positions = pd.read_parquet(os.path.join(odd, "servo_positions.parquet"))
+    table = parse_table(messages, positions)
+
+    def out(v, lo, hi):
+        return v is not None and (not _finite(float(v)) or v < lo or v > hi)
+
+    want = defaultdict(lambda: [0, 0, 0, 0, set()])
+    for r in table.itertuples(index=False):
+        k = (r.vehicle, r.position, pd.Timestamp(r.broker_time).tz_convert("UTC").date())
+        w = want[k]
+        w[0] += 1
+        if r.reason is None:
+            w[1] += 1
+            if out(r.iterruption_count, 0, 10) or out(r.average_angle_speed, 50, 75) or out(r.average_angle_momentum, 1, 2):
+                w[3] += 1
+            if r.id is not None:
+                w[4].add(r.id)
+        else:
+            w[2] += 1
+    got = {
+        (r.vehicle, r.position, r.day): (r.records, r.valid_readings, r.quarantined, r.out_of_range_readings, r.sensor_ids, r.quarantine_share)
+        for r in quality.sensor_health_daily(spark, odd).collect()
+    }
+    assert got == {k: (a, b, c, d, len(e), pytest.approx(c / a)) for k, (a, b, c, d, e) in want.items()}
