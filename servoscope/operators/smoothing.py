@@ -1,12 +1,14 @@
 """Exponentially weighted moving average over long per-key series, exact and distributed.
 
 The recurrence e_k = a * x_k + (1 - a) * e_(k-1), e_1 = x_1, is a chain of
-affine maps e -> A * e + B. The series of a key is cut into time buckets;
-inside each bucket (a bounded group, such as one sensor day) the zero-start average
-B_i and the factor A_i = (1 - a)^i are computed with pandas; the buckets'
-own maps are then chained in order per key (one small row per bucket) to get
-the average entering each bucket; finally e_i = A_i * e_in + B_i. No task
-ever holds a key's whole history.
+affine maps e -> A * e + B. The series of a key is cut into time buckets
+(such as one sensor day). Rows are hash-partitioned on (key, bucket) and
+sorted; pandas then computes, batch by batch and vectorised, each row's
+zero-start average B_i and factor A_i = (1 - a)^i within its bucket, the
+state of a bucket carried across Arrow batches. The buckets' own maps are
+chained in order per key (one small row per bucket) to get the average
+entering each bucket; finally e_i = A_i * e_in + B_i. No task ever holds a
+key's whole history, and memory is bounded by an Arrow batch.
 """
 
 from __future__ import annotations
@@ -19,17 +21,47 @@ from pyspark.sql import functions as F
 from ..config import checkpoint_root
 
 
-def _local_maps(alpha: float, order: list[str], value: str):
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort")
-        x = pdf[value].to_numpy(dtype="float64")
-        # Zero-start average: a leading 0 makes pandas' recursive form start from e_0 = 0.
-        b = pd.Series(np.concatenate([[0.0], x])).ewm(alpha=alpha, adjust=False).mean().to_numpy()[1:]
-        out = pdf.drop(columns=[value]).copy()
-        out["_a"] = (1.0 - alpha) ** np.arange(1, len(x) + 1, dtype="float64")
-        out["_b"] = b
-        out["_first_x"] = x[0]
-        return out
+def _local_maps_sorted(alpha: float, key: list[str], value: str, string_keys: list[str]):
+    """Zero-start average B and factor exponent per row, for rows sorted by (key, bucket, order).
+
+    A (key, bucket) group may span Arrow batches; the state of the group a
+    batch ends in (its length, zero-start average and first value) is
+    carried into the next batch.
+    """
+    decay = 1.0 - alpha
+    group_cols = [*key, "_bucket"]
+
+    def run(batches):
+        carry = None
+        for pdf in batches:
+            if pdf.empty:
+                continue
+            pdf = pdf.reset_index(drop=True)
+            ident = pdf[group_cols].copy()
+            for c in string_keys:
+                ident[c] = ident[c].fillna("\u0000null")
+            change = (ident != ident.shift()).any(axis=1)
+            change.iloc[0] = True
+            seg = change.cumsum()
+            x = pdf[value].astype("float64")
+            y = x.groupby(seg).ewm(alpha=alpha, adjust=False).mean().reset_index(level=0, drop=True).sort_index()
+            j = (pdf.groupby(seg).cumcount() + 1).astype("float64")
+            first = x.groupby(seg).transform("first")
+            b = y - decay**j * first
+            n = j
+            first_x = first
+            head = tuple(ident.iloc[0])
+            if carry is not None and carry[0] == head:
+                cont = seg == seg.iloc[0]
+                b = b + (decay**j) * carry[2] * cont
+                n = j + carry[1] * cont
+                first_x = first.where(~cont, carry[3])
+            out = pdf.drop(columns=[value])
+            out["_a"] = decay**n
+            out["_b"] = b
+            out["_first_x"] = first_x
+            carry = (tuple(ident.iloc[-1]), float(n.iloc[-1]), float(b.iloc[-1]), float(first_x.iloc[-1]))
+            yield out
 
     return run
 
@@ -56,7 +88,9 @@ def ewma(df: DataFrame, key: list[str], order: list[str], bucket, value: str, al
     # Checkpointed (to the shared checkpoint folder) because both the bucket
     # summaries and the final rows read it; otherwise the pandas step would run twice.
     checkpoint_root(df.sparkSession)
-    local = rows.groupBy(*key, "_bucket").applyInPandas(_local_maps(alpha, order, value), schema=local_schema).checkpoint(
+    string_keys = [f.name for f in rows.schema.fields if f.name in key and f.dataType.typeName() == "string"]
+    sorted_rows = rows.repartition(*key, "_bucket").sortWithinPartitions(*key, "_bucket", *order)
+    local = sorted_rows.mapInPandas(_local_maps_sorted(alpha, key, value, string_keys), schema=local_schema).checkpoint(
         eager=True
     )
     last = local.groupBy(*key, "_bucket").agg(

@@ -338,7 +338,20 @@ def test_readings_outside_service(spark, odd, ref):
     assert got == want
 
 
-def test_ewma_matches_recurrence(spark, odd, ref):
+@pytest.mark.parametrize("batch_rows", [None, 7])
+def test_ewma_matches_recurrence(spark, odd, ref, batch_rows):
+    # Tiny Arrow batches make sensor days span batches, exercising the carried state.
+    conf = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    previous = spark.conf.get(conf)
+    if batch_rows:
+        spark.conf.set(conf, str(batch_rows))
+    try:
+        _check_ewma(spark, odd, ref)
+    finally:
+        spark.conf.set(conf, previous)
+
+
+def _check_ewma(spark, odd, ref):
     rows = ref[ref["id"].notna() & ref["ts"].notna() & ref["average_angle_speed"].map(_finite)].copy()
     rows["vkey"] = rows["vehicle"].map(lambda v: "\x00null" if v is None else v)
     rows = rows.sort_values(["vkey", "position", "id", "ts", "topic", "partition", "offset"], kind="mergesort")
