@@ -90,3 +90,9 @@ def drop_repeated_chunks(docs: DataFrame, spacing: int = 3) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its repeated multi-line chunks removed, and where they were."""
     return drop_repeated_chunks(tables.read(spark, folder, "documents").select("doc_id", "text"))
+
+
+def with_clean_text(docs: DataFrame, spacing: int = 3) -> DataFrame:
+    """The documents with the columns they had: repeated chunks are gone from ``text``, and ``n_chars`` counts what is left."""
+    clean = drop_repeated_chunks(docs, spacing).select(docs.columns)
+    return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean
