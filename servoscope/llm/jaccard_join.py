@@ -24,7 +24,7 @@ of all documents in ``COUNTERS`` hashed counters, 4 MB at any corpus size.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -34,25 +34,22 @@ from pyspark.sql import functions as F
 from . import tables
 from .components import components
 from .tables import stored
-from .texts import shingle_sets
+from .texts import mix, shingle_sets
 
 COUNTERS = 1 << 20
 _PARTS = 64
 
 
-def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
-    """In how many documents the shingles of each of ``COUNTERS`` hash classes occur."""
+def class_counts(rows: DataFrame, hashes: Callable[[pa.RecordBatch], Iterable[np.ndarray]]) -> np.ndarray:
+    """How many of the values in ``hashes`` fall in each of ``COUNTERS`` classes, over all rows."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(COUNTERS, dtype=np.int64)
         for batch in batches:
-            for shingles in shingle_sets(batch.column("text"), words):
-                np.add.at(total, (shingles % np.uint64(COUNTERS)).astype(np.int64), 1)
-        yield packed(total)
-
-    def packed(total: np.ndarray) -> pa.RecordBatch:
+            for values in hashes(batch):
+                np.add.at(total, (values % np.uint64(COUNTERS)).astype(np.int64), 1)
         parts = [p.tobytes() for p in total.astype(np.int32 if total.max(initial=0) < 2**31 else np.int64).reshape(_PARTS, -1)]
-        return pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
+        yield pa.RecordBatch.from_arrays([pa.array(range(_PARTS), pa.int32()), pa.array(parts, pa.binary())], ["part", "counts"])
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         size, total, part = COUNTERS // _PARTS, None, None
@@ -63,9 +60,14 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
         if total is not None:
             yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([total.tobytes()], pa.binary())], ["part", "counts"])
 
-    each = docs.select("text").mapInArrow(count, "part int, counts binary")
-    rows = each.groupBy("part").applyInArrow(add, "part int, counts binary").orderBy("part").collect()
-    return np.concatenate([np.frombuffer(r.counts, dtype=np.int64) for r in rows]) if rows else np.zeros(COUNTERS, dtype=np.int64)
+    each = rows.mapInArrow(count, "part int, counts binary")
+    found = each.groupBy("part").applyInArrow(add, "part int, counts binary").orderBy("part").collect()
+    return np.concatenate([np.frombuffer(r.counts, dtype=np.int64) for r in found]) if found else np.zeros(COUNTERS, dtype=np.int64)
+
+
+def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
+    """In how many documents the shingles of each class occur."""
+    return class_counts(docs.select("text"), lambda batch: shingle_sets(batch.column("text"), words))
 
 
 def profiles(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
@@ -91,8 +93,18 @@ def profiles(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> D
     return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, digest binary, prefix array<bigint>")
 
 
-def full_sets(docs: DataFrame, words: int) -> DataFrame:
-    """(doc, shingles) with the whole set of each document."""
+def full_sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
+    """(doc, shingles) with the whole set of each document in ``wanted`` (doc).
+
+    A filter of ``COUNTERS`` hash classes passes over the texts first, so that
+    only wanted ones, and few others, are shuffled to the exact join.
+    """
+    identity = lambda batch, name: mix(batch.column(name).to_numpy().view(np.uint64))
+    shared = docs.sparkSession.sparkContext.broadcast(class_counts(wanted, lambda batch: [identity(batch, "doc")]) > 0)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(shared.value[(identity(batch, "doc_id") % np.uint64(COUNTERS)).astype(np.int64)]))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -101,7 +113,8 @@ def full_sets(docs: DataFrame, words: int) -> DataFrame:
             values = pa.array(np.concatenate(sets).view(np.int64) if sets else [], pa.int64())
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), values)], ["doc", "shingles"])
 
-    return docs.select("doc_id", "text").mapInArrow(gather, "doc bigint, shingles array<bigint>")
+    chosen = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(choose, "doc_id bigint, text string")
+    return chosen.join(wanted.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi").mapInArrow(gather, "doc bigint, shingles array<bigint>")
 
 
 def may_link(percent: int, n: str, place: str, other_least: str, other_reach: str) -> Column:
@@ -115,8 +128,10 @@ def may_link(percent: int, n: str, place: str, other_least: str, other_reach: st
     return common * (100 + percent) >= percent * (F.col(n) + F.col(other_least))
 
 
-def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs (a, b) whose whole sets are similar enough."""
+    pairs = stored(pairs, "candidate-pairs")
+    sets = stored(full_sets(docs, words, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()), "shingle-sets")
     one, two = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
     common = F.size(F.array_intersect("set_a", "set_b"))
     joined = pairs.join(one, "a").join(two, "b").select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both"))
@@ -139,20 +154,17 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     places = kept.select(F.col("doc_id").alias("doc"), "n", F.posexplode("prefix").alias("place", "shingle"))
 
     # Only shingles in several sets can link; their leader has the fewest rarer shingles of its own.
+    common = places.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    places = stored(places.join(common, "shingle", "left_semi"), "shared-shingles")
     order = F.struct((F.col("place") / F.col("n")).alias("share"), "doc", "n", "place")
-    leads = places.groupBy("shingle").agg(F.min(order).alias("lead"), F.count("*").alias("sets")).where("sets > 1")
-    places = stored(
-        places.join(leads, "shingle").select("shingle", "doc", "n", "place", F.col("lead.doc").alias("lead"), F.col("lead.n").alias("lead_n"), (F.col("lead.n") - F.col("lead.place")).alias("lead_reach"), F.col("lead.share").alias("lead_share")),
-        "shared-shingles",
-    )
-    sets = stored(full_sets(docs.join(places.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi"), words), "shingle-sets")
-
-    likely = places.where((F.col("doc") != F.col("lead")) & may_link(percent, "n", "place", "lead_n", "lead_reach"))
-    likely = likely.groupBy("doc").agg(F.min(F.struct("lead_share", "lead")).alias("best")).select(F.col("doc").alias("a"), F.col("best.lead").alias("b"))
-    star = stored(verified(likely, sets, percent), "group-links")
+    leads = places.groupBy("shingle").agg(F.min(order).alias("lead"))
+    leads = leads.select("shingle", F.col("lead.doc").alias("lead"), F.col("lead.share").alias("share"), F.col("lead.n").alias("lead_n"), (F.col("lead.n") - F.col("lead.place")).alias("reach"))
+    likely = places.join(leads, "shingle").where((F.col("doc") != F.col("lead")) & may_link(percent, "n", "place", "lead_n", "reach"))
+    likely = likely.groupBy("doc").agg(F.min(F.struct("share", "lead")).alias("best")).select(F.col("doc").alias("a"), F.col("best.lead").alias("b"))
+    star = stored(verified(likely, docs, words, percent), "group-links")
 
     groups = components(star).toDF("doc", "group")
-    matrix_rows = stored(places.select("shingle", "doc", "n", "place").join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")), "shingle-groups")
+    matrix_rows = stored(places.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")), "shingle-groups")
     matrix = matrix_rows.groupBy("shingle", "group").agg(F.min("n").alias("least_n"), F.max(F.col("n") - F.col("place")).alias("reach"))
     opened = (
         matrix_rows.join(matrix.withColumnRenamed("group", "other"), "shingle")
@@ -162,7 +174,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     inside = matrix_rows.select("shingle", "group", F.col("doc").alias("b"), F.col("n").alias("b_n"), (F.col("n") - F.col("place")).alias("b_reach"))
     sizes = (F.least("n", "b_n") * 100) >= (F.greatest("n", "b_n") * percent)
     pairs = opened.join(inside, ["shingle", "group"]).where(may_link(percent, "n", "place", "b_n", "b_reach") & sizes).select("a", "b").distinct()
-    links = star.union(verified(pairs, sets, percent))
+    links = star.union(verified(pairs, docs, words, percent))
 
     found = components(links).toDF("first", "component_id")
     return (
