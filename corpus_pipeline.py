@@ -13,31 +13,33 @@ before the next stage reads it. All stages but the last keep the columns of
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
-from servoscope.config import configure
 from servoscope.llm import bpe, decontamination, jaccard_join, language_id, line_dedup, tables
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    tables.prepare(spark)
     return language_id.keep_identified(docs)
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    tables.prepare(spark)
     return line_dedup.with_clean_text(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    tables.prepare(spark)
     return jaccard_join.keep_first_of_similar(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    tables.prepare(spark)
     return decontamination.drop_contaminated(docs, tables.read(spark, folder, "benchmark"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    tables.prepare(spark)
     return bpe.tokenized(docs, bpe.tokenizer_file("byte_bpe_50k.json"))
 
 
@@ -52,8 +54,7 @@ STAGES = [
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the documents table of ``folder``; each result is written to shared storage."""
-    configure(spark)
-    docs = spark.read.parquet(os.path.join(folder, "documents.parquet"))
+    docs = tables.read(spark, folder, "documents")
     for name, stage in STAGES:
         docs = tables.stored(stage(spark, docs, folder), f"pipeline-{name.replace(' ', '-').lower()}")
     return docs

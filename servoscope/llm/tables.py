@@ -9,10 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from ..config import configure, work_dir
 
 
+def prepare(spark: SparkSession) -> SparkSession:
+    """Session settings for jobs over long texts: Python workers get them in batches of at most 1,000."""
+    configure(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+    return spark
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A stored table of the data folder, which may lie in any store that Spark reads."""
-    configure(spark)
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
+    return prepare(spark).read.parquet(os.path.join(folder, f"{name}.parquet"))
 
 
 def stored(df: DataFrame, job: str, **options: str) -> DataFrame:

@@ -120,7 +120,7 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
             yield np.unique(shingle_hashes(words[a:b], size))
 
 
-def slices(column: pa.Array, most: int = 4 * SLICE_BYTES) -> Iterator[pa.Array]:
+def slices(column: pa.Array, most: int = SLICE_BYTES) -> Iterator[pa.Array]:
     """The column in consecutive parts of at most ``most`` bytes, or one row if that is longer."""
     _, offsets = column_bytes(column)
     first, n = 0, len(column)
