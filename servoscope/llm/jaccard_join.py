@@ -10,8 +10,8 @@ all members of a group:
    must share a shingle among the first few of each (prefix filter), and the
    place of a shared shingle bounds how much two sets can have in common.
 3. Similar documents are partitioned into groups: each document is compared
-   with one likely partner, the one that leads a shared shingle, and verified
-   links are joined into groups.
+   with one likely partner, the leader of most of its shared shingles, and
+   verified links are joined into groups.
 4. The token-group matrix keeps, for each shingle and group, which set sizes
    and places occur in the group. A document opens another group only if
    this bound allows a link; only there it meets single documents, and only
@@ -160,7 +160,8 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     leads = places.groupBy("shingle").agg(F.min(order).alias("lead"))
     leads = leads.select("shingle", F.col("lead.doc").alias("lead"), F.col("lead.share").alias("share"), F.col("lead.n").alias("lead_n"), (F.col("lead.n") - F.col("lead.place")).alias("reach"))
     likely = places.join(leads, "shingle").where((F.col("doc") != F.col("lead")) & may_link(percent, "n", "place", "lead_n", "reach"))
-    likely = likely.groupBy("doc").agg(F.min(F.struct("share", "lead")).alias("best")).select(F.col("doc").alias("a"), F.col("best.lead").alias("b"))
+    likely = likely.groupBy("doc", "lead").agg(F.struct(F.count("*").alias("shared"), -F.min("share"), -F.col("lead")).alias("order"))
+    likely = likely.groupBy("doc").agg(F.max_by("lead", "order").alias("b")).withColumnRenamed("doc", "a")
     star = stored(verified(likely, docs, words, percent), "group-links")
 
     groups = components(star).toDF("doc", "group")
@@ -173,7 +174,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     )
     inside = matrix_rows.select("shingle", "group", F.col("doc").alias("b"), F.col("n").alias("b_n"), (F.col("n") - F.col("place")).alias("b_reach"))
     sizes = (F.least("n", "b_n") * 100) >= (F.greatest("n", "b_n") * percent)
-    pairs = opened.join(inside, ["shingle", "group"]).where(may_link(percent, "n", "place", "b_n", "b_reach") & sizes).select("a", "b").distinct()
+    pairs = opened.join(inside, ["shingle", "group"]).where(may_link(percent, "n", "place", "b_n", "b_reach") & sizes)
+    # What two sets share is at most the shingles met so far and what is left of the shorter rest.
+    pairs = pairs.groupBy("a", "b", "n", "b_n").agg(F.count("*").alias("shared"), F.least(F.col("n") - F.max("place"), F.min("b_reach")).alias("rest"))
+    pairs = pairs.where((F.col("shared") + F.col("rest") - 1) * (100 + percent) >= percent * (F.col("n") + F.col("b_n"))).select("a", "b")
     links = star.union(verified(pairs, docs, words, percent))
 
     found = components(links).toDF("first", "component_id")
