@@ -57,14 +57,23 @@ class WordEncoder:
     def encode(self, text: str) -> bytes:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
-        if new := list(set(words).difference(self.words)):
+        if new := set(words).difference(self.words):
             if len(self.words) + len(new) > 2 * REMEMBERED:
                 self.words = {"": b""}
-                new = list(set(words).difference(self.words))
-            for word, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+                new = set(words)
+            self._learn(new)
         return b"".join(map(self.words.__getitem__, words))
 
+    def _learn(self, new: set[str]) -> None:
+        """Encode words not seen lately. A comma or full stop after letters is a token of its own, and case is ignored."""
+        stems = {word: word[:-1] if word[-1:] in (",", ".") and word[:-1].isalpha() else word for word in new}
+        plain = {stem: stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems.values()}
+        missing = list({*plain.values(), ",", "."}.difference(self.words))
+        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, stem in stems.items():
+            self.words[word] = self.words[plain[stem]] + (self.words[word[-1]] if stem != word else b"")
+
 
 _LOADED: dict[str, WordEncoder] = {}
 
