@@ -12,6 +12,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..config import configure
 from ..schemas import MESSAGE_SCHEMA
 
 
@@ -21,7 +22,7 @@ def table_path(root: str, name: str) -> str:
 
 def read_messages(spark: SparkSession, path: str) -> DataFrame:
     """Topic records (topic, partition, offset, timestamp, key, value)."""
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(path)
+    return configure(spark).read.schema(MESSAGE_SCHEMA).parquet(path)
 
 
 def servo_messages(spark: SparkSession, root: str) -> DataFrame:
