@@ -32,7 +32,7 @@ from . import tables
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
 BLOCK = 1 << 18
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def byte_letters() -> dict[str, int]:

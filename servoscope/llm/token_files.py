@@ -58,7 +58,7 @@ class WordEncoder:
         """Ids as little-endian unsigned 32-bit integers."""
         words = text.replace("\n", " ").split(" ")
         if new := set(words).difference(self.words):
-            if len(self.words) + len(new) > 2 * REMEMBERED:
+            if len(self.words) + len(new) > 4 * REMEMBERED:
                 self.words = {"": b""}
                 new = set(words)
             self._learn(new)
