@@ -15,7 +15,8 @@ all members of a group:
 4. The token-group matrix keeps, for each shingle and group, which set sizes
    and places occur in the group. A document opens another group only if
    this bound allows a link; only there it meets single documents, and only
-   those pairs are verified.
+   those pairs are verified: first by small parity vectors, which bound from
+   below in how many shingles two sets differ, then by their texts.
 
 The order of shingles only steers the cost, never the result. It uses counts
 of all documents in ``COUNTERS`` hashed counters, 4 MB at any corpus size.
@@ -70,51 +71,61 @@ def shingle_counts(docs: DataFrame, words: int) -> np.ndarray:
     return class_counts(docs.select("text"), lambda batch: shingle_sets(batch.column("text"), words))
 
 
+def parities(shingles: np.ndarray) -> bytes:
+    """For each class of hashes, whether the set has an odd number in it; about one class for each shingle.
+
+    Sets differ in at least as many shingles as they have classes of different parity.
+    """
+    classes = 1 << max(6, (len(shingles) - 1).bit_length())
+    counts = np.bincount((shingles & np.uint64(classes - 1)).astype(np.int64), minlength=classes)
+    return np.packbits((counts & 1).astype(bool)).tobytes()
+
+
+def differing(one: bytes, other: bytes) -> int:
+    """In how many classes two results of :func:`parities` differ; the longer is folded to the other's classes."""
+    a, b = sorted((np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)), key=len)
+    return int(np.bitwise_count(a ^ np.bitwise_xor.reduce(b.reshape(-1, len(a)), axis=0)).sum())
+
+
 def profiles(docs: DataFrame, words: int, percent: int, counts: np.ndarray) -> DataFrame:
-    """Per document: doc_id, the set's size n, its 128-bit digest, and its first shingles in the global order."""
+    """Per document: doc_id, the set's size n, its 128-bit digest, its parities, and its first shingles in the global order."""
     shared = docs.sparkSession.sparkContext.broadcast(np.minimum(counts, 2**31 - 1).astype(np.int32))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counted = shared.value
         for batch in batches:
-            sizes, digests, firsts = [], [], []
+            sizes, digests, odd, firsts = [], [], [], []
             for s in shingle_sets(batch.column("text"), words):
                 length = len(s) - -(-percent * len(s) // 100) + 1 if len(s) else 0
                 often = counted[(s % np.uint64(COUNTERS)).astype(np.int64)]
                 sizes.append(len(s))
                 digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest())
+                odd.append(parities(s))
                 firsts.append(s[np.lexsort((s, often))[:length]].view(np.int64))
             at = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
             prefix = pa.ListArray.from_arrays(pa.array(at), pa.array(np.concatenate(firsts) if firsts else [], pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), prefix], ["doc_id", "n", "digest", "prefix"]
+                [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(odd, pa.binary()), prefix],
+                ["doc_id", "n", "digest", "parities", "prefix"],
             )
 
-    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, digest binary, prefix array<bigint>")
+    return docs.select("doc_id", "text").mapInArrow(describe, "doc_id bigint, n bigint, digest binary, parities binary, prefix array<bigint>")
 
 
-def full_sets(docs: DataFrame, words: int, wanted: DataFrame) -> DataFrame:
-    """(doc, shingles) with the whole set of each document in ``wanted`` (doc).
+def texts_of(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """(doc, text) of the documents in ``wanted`` (doc), and of few others.
 
-    A filter of ``COUNTERS`` hash classes passes over the texts first, so that
-    only wanted ones, and few others, are shuffled to the exact join.
+    A filter of ``COUNTERS`` hash classes passes over the ids, so that hardly
+    any text is shuffled that the exact join would drop.
     """
     identity = lambda batch, name: mix(batch.column(name).to_numpy().view(np.uint64))
     shared = docs.sparkSession.sparkContext.broadcast(class_counts(wanted, lambda batch: [identity(batch, "doc")]) > 0)
 
     def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield batch.filter(pa.array(shared.value[(identity(batch, "doc_id") % np.uint64(COUNTERS)).astype(np.int64)]))
-
-    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = list(shingle_sets(batch.column("text"), words))
-            at = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            values = pa.array(np.concatenate(sets).view(np.int64) if sets else [], pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.ListArray.from_arrays(pa.array(at), values)], ["doc", "shingles"])
+            yield batch.filter(pa.array(shared.value[(identity(batch, "doc") % np.uint64(COUNTERS)).astype(np.int64)]))
 
-    chosen = docs.where("doc_id is not null").select("doc_id", "text").mapInArrow(choose, "doc_id bigint, text string")
-    return chosen.join(wanted.withColumnRenamed("doc", "doc_id"), "doc_id", "left_semi").mapInArrow(gather, "doc bigint, shingles array<bigint>")
+    return docs.where("doc_id is not null").select(F.col("doc_id").alias("doc"), "text").mapInArrow(choose, "doc bigint, text string")
 
 
 def may_link(percent: int, n: str, place: str, other_least: str, other_reach: str) -> Column:
@@ -128,14 +139,43 @@ def may_link(percent: int, n: str, place: str, other_least: str, other_reach: st
     return common * (100 + percent) >= percent * (F.col(n) + F.col(other_least))
 
 
-def verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs (a, b) whose whole sets are similar enough."""
-    pairs = stored(pairs, "candidate-pairs")
-    sets = stored(full_sets(docs, words, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct()), "shingle-sets")
-    one, two = sets.toDF("a", "set_a"), sets.toDF("b", "set_b")
-    common = F.size(F.array_intersect("set_a", "set_b"))
-    joined = pairs.join(one, "a").join(two, "b").select("a", "b", common.alias("common"), (F.size("set_a") + F.size("set_b")).alias("both"))
-    return joined.where(F.col("common") * 100 >= percent * (F.col("both") - F.col("common"))).select("a", "b")
+def promising(pairs: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) that the parities of their sets do not rule out."""
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = batch.column("most").to_pylist()
+            near = [differing(a.as_py(), b.as_py()) * (100 + percent) <= m for a, b, m in zip(batch.column("odd_a"), batch.column("odd_b"), most)]
+            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
+
+    one, two = (known.select(F.col("doc_id").alias(x), F.col("n").alias(f"n_{x}"), F.col("parities").alias(f"odd_{x}")) for x in "ab")
+    most = (F.col("n_a") + F.col("n_b")) * (100 - percent)
+    return pairs.join(one, "a").join(two, "b").select("a", "b", "odd_a", "odd_b", most.alias("most")).mapInArrow(choose, "a bigint, b bigint").distinct()
+
+
+def verified(pairs: DataFrame, known: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar enough.
+
+    Texts are joined to the pairs, not sets, since the hashes of a text's
+    shingles take more room than the text.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        text, known = None, None
+        for batch in batches:
+            similar = []
+            for one, other in zip(shingle_sets(batch.column("text_a"), words), batch.column("text_b")):
+                # Pairs arrive ordered by b where both sides were sorted for the join, so its set often serves again.
+                if known is None or other != text:
+                    text, known = other, next(shingle_sets(pa.array([other.as_py()], pa.string()), words))
+                common = len(np.intersect1d(one, known, assume_unique=True))
+                similar.append(100 * common >= percent * (len(one) + len(known) - common))
+            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+
+    pairs = stored(promising(pairs, known, percent), "candidate-pairs")
+    texts = texts_of(docs, pairs.select(F.col("a").alias("doc")).union(pairs.select("b")).distinct())
+    joined = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+    return joined.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a bigint, b bigint")
 
 
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -162,7 +202,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     likely = places.join(leads, "shingle").where((F.col("doc") != F.col("lead")) & may_link(percent, "n", "place", "lead_n", "reach"))
     likely = likely.groupBy("doc", "lead").agg(F.struct(F.count("*").alias("shared"), -F.min("share"), -F.col("lead")).alias("order"))
     likely = likely.groupBy("doc").agg(F.max_by("lead", "order").alias("b")).withColumnRenamed("doc", "a")
-    star = stored(verified(likely, docs, words, percent), "group-links")
+    star = stored(verified(likely, known, docs, words, percent), "group-links")
 
     groups = components(star).toDF("doc", "group")
     matrix_rows = stored(places.join(groups, "doc", "left").withColumn("group", F.coalesce("group", "doc")), "shingle-groups")
@@ -178,7 +218,7 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # What two sets share is at most the shingles met so far and what is left of the shorter rest.
     pairs = pairs.groupBy("a", "b", "n", "b_n").agg(F.count("*").alias("shared"), F.least(F.col("n") - F.max("place"), F.min("b_reach")).alias("rest"))
     pairs = pairs.where((F.col("shared") + F.col("rest") - 1) * (100 + percent) >= percent * (F.col("n") + F.col("b_n"))).select("a", "b")
-    links = star.union(verified(pairs, docs, words, percent))
+    links = star.union(verified(pairs, known, docs, words, percent))
 
     found = components(links).toDF("first", "component_id")
     return (

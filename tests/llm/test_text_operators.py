@@ -65,6 +65,16 @@ def test_similar_documents_match_all_pairs(docs, size, percent):
     assert found == {(k, len(s), group[k]) for k, s in enumerate(sets)}
 
 
+def test_parities_never_overstate_the_difference():
+    rng = np.random.default_rng(5)
+    for size, other, common in [(1, 1, 1), (1, 900, 0), (70, 64, 60), (3000, 2900, 2850), (5, 0, 0)]:
+        values = rng.integers(0, 2**63, size + other - common, dtype=np.uint64)
+        one, two = values[:size], values[size - common :]
+        found = jaccard_join.differing(jaccard_join.parities(one), jaccard_join.parities(two))
+        assert found <= size + other - 2 * common
+        assert found > 0 or size == other == common
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(k, k + 1) for k in range(40)] + [(100, k) for k in range(101, 130)] + [(5, 5), (100, 101)]
     found = dict(map(tuple, components.components(spark.createDataFrame(links, "a long, b long")).collect()))
