@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from . import tables
+from .texts import slices
 
 WORDS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 SAFE_CUT = regex.compile(r"(?<=\S) (?=\S)")
@@ -240,9 +241,10 @@ def tokenized(docs: DataFrame, spec: str) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coder = loaded(shared.value)
         for batch in batches:
-            for k in range(0, len(batch), 256):
-                part = batch.slice(k, 256)
-                texts = [t or "" for t in part.column("text").to_pylist()]
+            first = 0
+            for column in slices(batch.column("text")):
+                part, first = batch.slice(first, len(column)), first + len(column)
+                texts = [t or "" for t in column.to_pylist()]
                 ids = [np.concatenate([np.empty(0, "<u4"), *coder.encode(t)]).astype(np.int32) for t in texts]
                 exact = ["".join(coder.decode(iter([i]))) == t for i, t in zip(ids, texts)]
                 columns = [part.column("doc_id"), pa.array(ids, pa.list_(pa.int32())), pa.array([len(i) for i in ids], pa.int64()), pa.array(exact, pa.bool_())]
