@@ -6,7 +6,8 @@ small shuffle partitions and splits skewed ones.
 
 Tables a job writes go under :func:`work_dir`, which lives in the shared
 folder named by ``spark.checkpoint.dir``. A session without that setting
-(a local test, say) gets a fresh folder of its own.
+on one machine (a local test, say) gets a fresh folder of its own; on a
+cluster it is an error.
 """
 
 from __future__ import annotations
@@ -57,6 +58,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
+        if not sc.master.startswith("local"):
+            raise ValueError("spark.checkpoint.dir must name a folder that all machines of the cluster share")
         root = tempfile.mkdtemp(prefix="servoscope-")
         sc.setCheckpointDir(root)
         return sc.getCheckpointDir() or root

@@ -183,7 +183,6 @@ def unknown_vehicle_keys(spark: SparkSession, root: str) -> DataFrame:
     from ..functions.payload import utf8_or_replaced
 
     m = tables.servo_messages(spark, root).filter(F.col("key").isNotNull())
-    m = m.join(tables.servo_positions(spark, root).select("topic"), "topic", "left_semi")
     keyed = m.select("topic", "partition", "offset", "timestamp", utf8_or_replaced(F.col("key")).alias("vehicle"))
     unknown = keyed.join(tables.drones(spark, root).select("drone_key"), F.col("vehicle") == F.col("drone_key"), "left_anti")
     records = unknown.groupBy("vehicle", "topic", "partition", "offset").agg(F.min("timestamp").alias("timestamp"))

@@ -3,9 +3,8 @@
 The stored rollup is a Parquet table partitioned by date and by version.
 A merge writes new versions of exactly the groups its records touch, so
 rows of untouched groups are never rewritten; readers take the latest
-version of each group. A merge's version id is derived from the records it
-adds, so running the same merge again replaces its own output and leaves
-the table as it was. A backfill recomputes whole dates from all records and
+version of each group. Versions rise with each merge, and a log of merged
+records' fingerprints lets the same merge, run again, leave the table as it was. A backfill recomputes whole dates from all records and
 overwrites only those date partitions.
 """
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 from .. import config
 from ..operators import rollup
 from ..schemas import ROLLUP_COLUMNS, ROLLUP_KEY
+from ..sources.tables import read_or_empty
 from ..streaming.servo import current_rollup
 from . import telemetry
 
@@ -51,6 +51,18 @@ def merge_readings(spark: SparkSession, table: str, all_readings: DataFrame, new
     write_version(rollup.rollup_groups(affected), table, version)
 
 
+def merge_new(spark: SparkSession, table: str, all_readings: DataFrame, new_readings: DataFrame) -> None:
+    """Merge ``new_readings`` as the next version; a merge of the same records that ended before changes nothing."""
+    log = f"{table}_merges"
+    done = read_or_empty(spark, log, "fingerprint string, version bigint")
+    record = F.xxhash64("topic", "partition", "offset").cast("decimal(38,0)")
+    fingerprint = new_readings.agg(F.concat_ws(":", F.count("*"), F.sum(record))).first()[0]
+    if done.where(F.col("fingerprint") == fingerprint).isEmpty():
+        version = 1 + (done.agg(F.max("version")).first()[0] or 0)
+        merge_readings(spark, table, all_readings, new_readings, version)
+        spark.range(1).select(F.lit(fingerprint).alias("fingerprint"), F.lit(version).cast("bigint").alias("version")).write.mode("append").parquet(log)
+
+
 def read_current(spark: SparkSession, table: str) -> DataFrame:
     return current_rollup(spark.read.parquet(table).withColumn("batch_id", F.col("batch_id").cast("bigint"))).select(
         *ROLLUP_COLUMNS
@@ -64,11 +76,7 @@ def rollup_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -
     table = os.path.join(config.work_dir(spark, "rollup_upsert"), "rollup")
     before = F.col("broker_time") < F.lit(cutoff).cast("timestamp")
     write_version(rollup.minute_rollup(readings.filter(before)), table, 0)
-    new = readings.filter(~before)
-    # The version of a merge is a fingerprint of the records it adds, so the same merge run twice is one version.
-    version = new.agg(F.coalesce(F.sum(F.xxhash64(*["topic", "partition", "offset"]) % 1_000_003), F.lit(0))).first()[0]
-    version = abs(int(version)) + 1
-    merge_readings(spark, table, readings, new, version)
+    merge_new(spark, table, readings, readings.filter(~before))
     return read_current(spark, table)
 
 

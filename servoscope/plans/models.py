@@ -2,12 +2,11 @@
 
 Features are computed with Spark aggregations over the detail table; the
 models are Spark ML estimators, so training and scoring are distributed.
-Pandas runs only inside bounded groups (one sensor hour) for the EWMA.
+Pandas runs only inside bounded groups (one sensor day) for the EWMA.
 """
 
 from __future__ import annotations
 
-import json
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -199,6 +198,14 @@ def _cast_features(df: DataFrame) -> DataFrame:
     return df.select(*[c for c in df.columns if c not in FEATURES], *[F.col(c).cast("double").alias(c) for c in FEATURES])
 
 
+def _saved_features(df: DataFrame, path: str) -> DataFrame:
+    """Write features once for all later passes. One without any value is 0, since it has no median to fill in."""
+    df.write.parquet(path)
+    saved = df.sparkSession.read.schema(df.schema).parquet(path)
+    known = saved.agg(*[F.count(c).alias(c) for c in FEATURES]).first()
+    return saved.fillna(0.0, [c for c in FEATURES if not known[c]])
+
+
 def servo_fault_classifier(spark: SparkSession, root: str) -> DataFrame:
     """Learn fault risk from labelled inspections; score the held-out inspections.
 
@@ -212,8 +219,9 @@ def servo_fault_classifier(spark: SparkSession, root: str) -> DataFrame:
         "label", F.col("servo_fault").cast("double")
     )
     test = (F.col("inspection_id") % 5) == 0
-    model = _fault_pipeline().fit(feats.filter(~test))
     base = config.work_dir(spark, "servo_fault_classifier")
+    feats = _saved_features(feats, os.path.join(base, "features"))
+    model = _fault_pipeline().fit(feats.filter(~test))
     model.write().overwrite().save(os.path.join(base, "model"))
     scored = model.transform(feats.filter(test)).select(
         "inspection_id", "label", "readings", vector_to_array("probability")[1].alias("fault_probability")
@@ -224,8 +232,7 @@ def servo_fault_classifier(spark: SparkSession, root: str) -> DataFrame:
     auc = BinaryClassificationEvaluator(rawPredictionCol="fault_probability", labelCol="label").evaluate(
         result.filter(F.col("readings") >= 50)
     )
-    with open(os.path.join(base, "metrics.json"), "w") as fh:
-        json.dump({"test_roc_auc_50_readings": auc}, fh)
+    spark.range(1).select(F.lit(auc).alias("test_roc_auc_50_readings")).write.json(os.path.join(base, "metrics"))
     return result.select("inspection_id", "fault_probability")
 
 
@@ -240,9 +247,10 @@ def fault_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
     labelled = _cast_features(servo_features(readings, inspection_servos(spark, root), ["inspection_id"])).withColumn(
         "label", F.col("servo_fault").cast("double")
     )
+    labelled = _saved_features(labelled, os.path.join(config.work_dir(spark, "fault_risk_scoring"), "features"))
     model: PipelineModel = _fault_pipeline().fit(labelled)
     end = readings.agg(F.max("timestamp")).scalar()
-    drones = tables.drones(spark, root).filter(F.col("retired_at").isNull())
+    drones = tables.drones(spark, root)
     servos = drones.select(
         "drone_id", F.col("drone_key").alias("vehicle"), F.explode(F.array(*[F.lit(name) for name, _ in POSITIONS])).alias("position_norm")
     )

@@ -19,6 +19,12 @@ from ..schemas import CONTROL_COLUMNS, POSITIONS, QUARANTINE_COLUMNS, READING_CO
 from ..sources import tables
 
 
+INGEST_SCHEMA = (
+    "topic string, partition int, offset bigint, broker_time timestamp, position string, vehicle string, id string, value binary, status int, "
+    "iterruption_count int, average_angle_speed double, average_angle_momentum double, timestamp timestamp, reason string, outcome string"
+)
+
+
 def parsed_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record row on the four servo topics, decoded, with its reason if invalid."""
     config.configure(spark)
@@ -63,11 +69,11 @@ def write_ingest(records: DataFrame, path: str, mode: str = "overwrite") -> None
 
 
 def read_detail(spark: SparkSession, path: str, extra: tuple[str, ...] = ()) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("outcome") == "valid").select(*READING_COLUMNS, *extra)
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).filter(F.col("outcome") == "valid").select(*READING_COLUMNS, *extra)
 
 
 def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).filter(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
+    return spark.read.schema(INGEST_SCHEMA).parquet(path).filter(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
 def servo_topic_ingest(spark: SparkSession, root: str) -> DataFrame:

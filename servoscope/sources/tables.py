@@ -51,3 +51,16 @@ def inspections(spark: SparkSession, root: str) -> DataFrame:
 
 def group_offsets(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "group_offsets")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a folder exists, in any store that Spark reads."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+
+
+def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table with a fixed schema; empty when nothing was written yet."""
+    if not exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)

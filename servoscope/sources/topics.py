@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..operators import ranking
 from ..schemas import MESSAGE_SCHEMA
+from .tables import read_or_empty
 
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "committed_at"]
 
@@ -91,6 +92,12 @@ def next_commits(read: DataFrame, group: str) -> DataFrame:
     )
 
 
+def read_commits(spark: SparkSession, path: str) -> DataFrame:
+    """The commits appended to ``path`` so far; none before the first run."""
+    schema = "group_id string, topic string, partition int, committed_offset bigint, committed_at timestamp"
+    return read_or_empty(spark, path, schema)
+
+
 def append_commits(commits: DataFrame, path: str) -> None:
     commits.select(*COMMIT_COLUMNS).write.mode("append").parquet(path)
 

@@ -36,6 +36,8 @@ from ..functions.timebuckets import minute_keys
 from ..operators import align, ingest
 from ..operators.rollup import round_mean
 from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, COORDINATES, MINUTE_KEYS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_KEY
+from ..sources.tables import exists as _exists
+from ..sources.tables import read_or_empty as _read
 
 
 @dataclass(frozen=True)
@@ -95,20 +97,6 @@ BASES_SCHEMA = "recordered_date date, base bigint"
 CHANGES_SCHEMA = "before string, after string, batch_id bigint"
 
 
-def _read(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """A stored table with a fixed schema; empty when nothing was written yet."""
-    if not _exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hpath)
-
-
 # ---------------------------------------------------------------- detail
 
 

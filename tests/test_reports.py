@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from servoscope.plans import alignment, fleet, maintenance, messaging, models, quality, sensors
+from servoscope.plans import alignment, fleet, maintenance, messaging, models, quality, sensors, telemetry
 
 from . import brute
 from .plain_parse import parse_table
@@ -300,6 +300,24 @@ def test_resume_ingest_reads_from_commit(spark, odd):
     assert out.count() == int(table["reason"].isna().sum())
 
 
+def test_consumers_go_on_after_their_own_commits(spark, odd, tmp_path):
+    first = messaging.servo_resume_ingest(spark, odd, state=str(tmp_path / "servo")).count()
+    assert first > 0
+    assert messaging.servo_resume_ingest(spark, odd, state=str(tmp_path / "servo")).count() == first
+    assert messaging.text_subscribe(spark, odd, state=str(tmp_path / "text")).count() > 0
+    assert messaging.text_subscribe(spark, odd, state=str(tmp_path / "text")).count() == 0
+
+
+def test_merges_in_a_row_with_one_repeated(spark, odd, tmp_path):
+    readings = telemetry.readings(spark, odd)
+    table, part = str(tmp_path / "rollup"), F.pmod("offset", F.lit(4))
+    maintenance.write_version(maintenance.rollup.minute_rollup(readings.filter(part == 0)), table, 0)
+    for last in (1, 2, 2, 3):
+        maintenance.merge_new(spark, table, readings.filter(part <= last), readings.filter(part == last))
+    got, want = maintenance.read_current(spark, table), telemetry.rollup_of(readings)
+    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).isEmpty()
+
+
 def test_model_jobs_are_well_formed(spark, odd):
     scores = models.servo_anomaly_scores(spark, odd)
     assert scores.filter("anomaly_score < 0").count() == 0
@@ -377,9 +395,8 @@ def _files(root):
 
 def test_fault_risk_ranks_every_servo_once(spark, odd):
     drones = pd.read_parquet(os.path.join(odd, "drones.parquet"))
-    in_service = drones[drones["retired_at"].isna()]
     rows = models.fault_risk_scoring(spark, odd).collect()
-    assert len(rows) == 4 * len(in_service)
+    assert len(rows) == 4 * len(drones)
     assert sorted(r.risk_rank for r in rows) == list(range(1, len(rows) + 1))
     assert all(0.0 <= r.fault_probability <= 1.0 for r in rows)
     ordered = sorted(rows, key=lambda r: r.risk_rank)
