@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,7 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#first": "false",
     "parquet.enable.dictionary#n_tokens": "false",
 }
+LAST_LATIN = "\u024f"
 FILE_SCHEMA = "part int, doc_id bigint, first bigint, n_tokens bigint, token_ids array<int>"
 
 
@@ -65,14 +67,26 @@ class WordEncoder:
         return b"".join(map(self.words.__getitem__, words))
 
     def _learn(self, new: set[str]) -> None:
-        """Encode words not seen lately. A comma or full stop after letters is a token of its own, and case is ignored."""
-        stems = {word: word[:-1] if word[-1:] in (",", ".") and word[:-1].isalpha() else word for word in new}
-        plain = {stem: stem.lower() if stem.isascii() and stem.isalpha() else stem for stem in stems.values()}
-        missing = list({*plain.values(), ",", "."}.difference(self.words))
-        for word, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.words[word] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, stem in stems.items():
-            self.words[word] = self.words[plain[stem]] + (self.words[word[-1]] if stem != word else b"")
+        """Encode words not seen lately.
+
+        Marks after Latin letters are a token run of their own, and case is
+        ignored, so most new words only combine known letters and marks. Other
+        words are encoded whole: normalising can end their letters in a mark,
+        which then joins the marks that follow.
+        """
+        parts = {}
+        for word in new:
+            letters = word.rstrip(punctuation)
+            small = letters.lower()
+            if small.isalpha() and (letters.isascii() or max(letters) <= LAST_LATIN):
+                parts[word] = small, word[len(letters) :]
+            else:
+                parts[word] = word, ""
+        missing = list({part for both in parts.values() for part in both}.difference(self.words))
+        for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
+            self.words[part] = np.array(found.ids, dtype="<u4").tobytes()
+        for word, (letters, marks) in parts.items():
+            self.words[word] = self.words[letters] + self.words[marks]
 
 
 _LOADED: dict[str, WordEncoder] = {}

@@ -148,6 +148,18 @@ def test_token_files_hold_every_document_in_order(spark, docs, tmp_path):
     assert sorted(map(tuple, token_files.checksums(token_files.read_tokens(spark, str(tmp_path / "ids"))).collect())) == expected
 
 
+def test_word_ids_equal_the_tokenizer_library():
+    from tokenizers import Tokenizer
+
+    spec = bpe.tokenizer_file("word_bpe_49k.json")
+    known, own = Tokenizer.from_str(spec), token_files.WordEncoder(spec)
+    rng = random.Random(2)
+    letters = "aAéÉİſŉßΣσк\u0958'.,!s<T1 \u0301\u0338\u212a"
+    words = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 7))) for _ in range(20_000)]
+    for text in ["İstanbul İ!! İ. ΣΑΣ, x<|endoftext|>. DON'S''", *(" ".join(words[k : k + 20]) for k in range(0, len(words), 20))]:
+        assert np.frombuffer(own.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+
+
 def test_conversations_come_back_from_their_tokens(spark):
     # Made up for the test: texts that spell control strings.
     odd = r"<|end|><|\text|> \### Assistant: </turn> ok <|"
