@@ -80,28 +80,17 @@ def fanout_minutes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def control_coverage_daily(spark: SparkSession, root: str) -> DataFrame:
-    """Per vehicle and day: minutes with any reading against minutes reaching the control table."""
-    readings = telemetry.readings(spark, root)
-    roll = _timed(rollup.minute_rollup(readings))
-    active = roll.groupBy("vehicle", "recordered_date").agg(
-        F.countDistinct("recordered_hour", "recordered_minute").alias("active_minutes")
-    )
-    control = telemetry.control_of(readings)
-    aligned = control.groupBy("vehicle", "recordered_date").agg(
-        F.countDistinct("recordered_hour", "recordered_minute").alias("control_minutes")
-    )
-    joined = active.join(
-        aligned,
-        (active["vehicle"].eqNullSafe(aligned["vehicle"])) & (active["recordered_date"] == aligned["recordered_date"]),
-        "left",
-    )
-    control_minutes = F.coalesce(aligned["control_minutes"], F.lit(0)).cast("bigint")
-    return joined.select(
-        active["vehicle"],
-        active["recordered_date"],
-        active["active_minutes"],
-        control_minutes.alias("control_minutes"),
-        (control_minutes / active["active_minutes"]).alias("coverage"),
+    """Per vehicle and day: minutes with any reading against minutes reaching the control table.
+
+    A minute reaches the control table when all four positions have a rollup
+    row in it, so the table's id combinations need not be built.
+    """
+    present = [F.bool_or(F.col("position") == name).cast("int") for name, _ in POSITIONS]
+    minutes = _timed(_rollup(spark, root)).groupBy("vehicle", *MINUTE_KEYS).agg(F.least(*present).alias("complete"))
+    return (
+        minutes.groupBy("vehicle", "recordered_date")
+        .agg(F.count("*").alias("active_minutes"), F.sum("complete").alias("control_minutes"))
+        .withColumn("coverage", F.col("control_minutes") / F.col("active_minutes"))
     )
 
 
