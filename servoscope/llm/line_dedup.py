@@ -1,14 +1,15 @@
 """Removal of repeated multi-line chunks, in DataFrame functions only.
 
-A text is cut into chunks of whole lines. A chunk ends after a line when a
-rolling hash over the last two lines' hashes falls in one of ``spacing``
-classes, so boundaries depend on nearby lines alone: lines put in or taken out
-elsewhere leave them where they are, and a passage copied into another
-document is cut at the same places there.
-
-Chunks of at least two lines that occur more than once in the whole table are
-found by their 64-bit hash, then compared byte for byte with the earliest
-occurrence (smallest doc_id, then line). That one stays, equal ones go.
+A hash rolls over the lines of each text, two at a time: every line that is
+not blank, the next such line, and blank ones between them. So a passage
+copied into another document gives the same pairs there, whatever stands
+around it, and each run of two or more repeated lines is covered by its pairs
+from end to end.
+
+Pairs that occur more than once in the whole table are found by their 64-bit
+hash, then compared byte for byte with the earliest occurrence (smallest
+doc_id, then line). Equal ones go, and those that meet or overlap go as one
+chunk. Of every line, the first place in the table stays.
 """
 
 from __future__ import annotations
@@ -26,50 +27,52 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def chunks(text: Column, spacing: int = 3) -> Column:
-    """Array of the text's chunks: first line (from 0), number of lines, and the chunk's text."""
+def line_pairs(text: Column) -> Column:
+    """Array of each two neighbouring lines that are not blank: first line (from 0), number of lines with blank ones between, and hash."""
 
-    def ends(hashes: Column) -> Column:
-        last = F.size(hashes) - 1
-        rolled = lambda i: F.xxhash64(F.get(hashes, i - 1), F.get(hashes, i))
-        return F.filter(F.sequence(F.lit(0), last), lambda i: (i == last) | (F.pmod(rolled(i), F.lit(spacing)) == 0))
+    def pairs(lines: Column, at: Column) -> Column:
+        def pair(first: Column, k: Column) -> Column:
+            count = F.get(at, k + 1) - first + 1
+            return F.struct(first.alias("line"), count.alias("lines"), F.xxhash64(F.slice(lines, first + 1, count)).alias("key"))
 
-    def cut(lines: Column, at: Column) -> Column:
-        def chunk(end: Column, k: Column) -> Column:
-            first = F.coalesce(F.get(at, k - 1) + 1, F.lit(0))
-            count = end - first + 1
-            return F.struct(first.alias("line"), count.alias("lines"), F.array_join(F.slice(lines, first + 1, count), "\n").alias("chunk"))
+        return F.filter(F.transform(at, pair), lambda p: p["lines"].isNotNull())
 
-        return F.transform(at, chunk)
+    filled = lambda lines: F.filter(F.sequence(F.lit(0), F.size(lines) - 1), lambda i: F.get(lines, i).rlike(r"\S"))
+    return _let(F.split(F.coalesce(text, F.lit("")), "\n", -1), lambda lines: _let(filled(lines), lambda at: pairs(lines, at)))
 
-    return _let(
-        F.split(F.coalesce(text, F.lit("")), "\n", -1),
-        lambda lines: _let(_let(F.transform(lines, lambda line: F.xxhash64(line)), ends), lambda at: cut(lines, at)),
-    )
 
-
-def repeated_chunks(docs: DataFrame, spacing: int = 3) -> DataFrame:
-    """(doc_id, line, lines) of every chunk that repeats an earlier one byte for byte."""
-    places = docs.select("doc_id", F.explode_outer(chunks(F.col("text"), spacing)).alias("c")).select("doc_id", "c.line", "c.lines", F.xxhash64("c.chunk").alias("key"))
-    places = places.where("lines > 1")
+def repeated_pairs(docs: DataFrame) -> DataFrame:
+    """(doc_id, line, lines) of every pair of lines that repeats an earlier one byte for byte, without sharing a line with it."""
+    places = docs.select("doc_id", F.explode(line_pairs(F.col("text"))).alias("p")).select("doc_id", "p.*")
     lead = places.groupBy("key").agg(F.min(F.struct("doc_id", "line")).alias("lead"), F.count("*").alias("n")).where("n > 1").select("key", "lead")
-    marks = places.join(lead, "key").groupBy("doc_id").agg(F.collect_list(F.struct("line", "key", "lead")).alias("marks"))
-
-    marked = docs.select("doc_id", "text").join(marks, "doc_id")
-    wanted = F.transform(
-        "marks", lambda m: F.struct(m["line"].alias("line"), m["key"].alias("key"), (m["lead"] == F.struct(F.col("doc_id"), m["line"])).alias("leads"))
-    )
-    found = marked.select("doc_id", wanted.alias("marks"), chunks(F.col("text"), spacing).alias("chunks"))
-    by_line = F.map_from_entries(F.array_distinct(F.transform("marks", lambda m: F.struct(m["line"], m))))
-    found = found.select("doc_id", by_line.alias("marks"), F.explode_outer("chunks").alias("c"))
-    found = found.select("doc_id", "c.line", "c.lines", "c.chunk", F.try_element_at("marks", F.col("c.line")).alias("m")).where("m is not null")
-    found = tables.stored(found.select("doc_id", "line", "lines", "chunk", "m.key", "m.leads"), "repeated-chunks")
+    marks = places.join(lead, "key").where(F.col("lead") != F.struct("doc_id", F.col("line") - F.col("lines") + 1))
+    marks = marks.select("doc_id", F.struct("line", "lines", "key", (F.col("lead") == F.struct("doc_id", "line")).alias("leads")).alias("mark"))
+    marks = marks.groupBy("doc_id").agg(F.collect_set("mark").alias("marks"))
+
+    def with_text(lines: Column) -> Column:
+        return F.transform("marks", lambda m: F.struct(m.alias("m"), F.array_join(F.slice(lines, m["line"] + 1, m["lines"]), "\n").alias("chunk")))
+
+    found = docs.select("doc_id", "text").join(marks, "doc_id").select("doc_id", F.explode(_let(F.split("text", "\n", -1), with_text)).alias("c"))
+    found = tables.stored(found.select("doc_id", "c.m.*", "c.chunk"), "repeated-chunks")
     firsts = found.where("leads").select("key", F.col("chunk").alias("first_chunk")).distinct()
     others = found.where("not leads").select("doc_id", "line", "lines", "chunk", "key")
     return others.join(firsts, "key").where("chunk = first_chunk").select("doc_id", "line", "lines")
 
 
-def drop_repeated_chunks(docs: DataFrame, spacing: int = 3) -> DataFrame:
+def repeated_chunks(docs: DataFrame) -> DataFrame:
+    """(doc_id, removed): sorted (line, lines) of the chunks that repeated pairs of lines make up."""
+
+    def runs(gone: Column) -> Column:
+        firsts = F.filter(gone, lambda x, i: (i == 0) | (F.get(gone, i - 1) != x - 1))
+        lasts = F.filter(gone, lambda x, i: (i == F.size(gone) - 1) | (F.get(gone, i + 1) != x + 1))
+        return F.zip_with(firsts, lasts, lambda a, b: F.struct(a.alias("line"), (b - a + 1).alias("lines")))
+
+    gone = repeated_pairs(docs).select("doc_id", F.explode(F.sequence("line", F.col("line") + F.col("lines") - 1)).alias("gone"))
+    gone = gone.groupBy("doc_id").agg(F.sort_array(F.collect_set("gone")).alias("gone"))
+    return gone.select("doc_id", _let(F.col("gone"), runs).alias("removed"))
+
+
+def drop_repeated_chunks(docs: DataFrame) -> DataFrame:
     """The documents with all their columns, ``text`` without its repeated chunks, plus ``removed``.
 
     ``removed`` lists the first line and the number of lines of each chunk
@@ -79,8 +82,7 @@ def drop_repeated_chunks(docs: DataFrame, spacing: int = 3) -> DataFrame:
     A column of the input named ``removed`` is replaced.
     """
     docs = docs.drop("removed")
-    cuts = repeated_chunks(docs.where("doc_id is not null"), spacing)
-    cuts = cuts.groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("line", "lines"))).alias("removed"))
+    cuts = repeated_chunks(docs.where("doc_id is not null"))
     kept = F.filter(F.split("text", "\n", -1), lambda line, i: ~F.exists("removed", lambda r: (i >= r["line"]) & (i < r["line"] + r["lines"])))
     text = F.when(F.size("removed") > 0, F.array_join(kept, "\n")).otherwise(F.col("text"))
     joined = docs.join(cuts, "doc_id", "left").withColumn("removed", F.coalesce("removed", F.expr("array()").cast("array<struct<line:int,lines:int>>")))
@@ -92,7 +94,7 @@ def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return drop_repeated_chunks(tables.read(spark, folder, "documents").select("doc_id", "text"))
 
 
-def with_clean_text(docs: DataFrame, spacing: int = 3) -> DataFrame:
+def with_clean_text(docs: DataFrame) -> DataFrame:
     """The documents with the columns they had: repeated chunks are gone from ``text``, and ``n_chars`` counts what is left."""
-    clean = drop_repeated_chunks(docs, spacing).select(docs.columns)
+    clean = drop_repeated_chunks(docs).select(docs.columns)
     return clean.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)) if "n_chars" in docs.columns else clean

@@ -93,6 +93,20 @@ def test_repeated_chunks_go_and_the_first_stays(docs):
     assert line_dedup.with_clean_text(docs).columns == docs.columns
 
 
+def test_copied_runs_of_lines_go_whole_and_single_lines_stay(spark):
+    rng = random.Random(8)
+    line = lambda: sentence(rng, 9)
+    given, expected = [], []
+    for size in (1, 2, 3, 4, 7) * 6:
+        run, around = [line() for _ in range(size)], [line() for _ in range(4)]
+        given += ["\n".join([around[0], *run, around[1]]), "\n".join([around[2], *run, around[3]]), "\n".join(run)]
+        expected += [[], [(1, size)], [(0, size)]] if size > 1 else [[], [], []]
+    given += ["a\n \n\nb", "c\na\n \n\nb\n\nd", "e\n\nf", "g\n\nf\n\nh", "x\nx\nx\nx\nx"]
+    expected += [[], [(1, 4)], [], [], [(2, 3)]]
+    found = line_dedup.drop_repeated_chunks(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")).collect()
+    assert [[tuple(r) for r in row.removed] for row in sorted(found)] == expected
+
+
 def test_repeated_passages_keep_their_offsets(docs):
     rows = {r.doc_id: r for r in passage_dedup.drop_repeated_passages(docs).collect()}
     given = texts()
