@@ -2,10 +2,14 @@
 
 A text is cut into units: lines, and long lines further after each sentence,
 as a copied passage seldom starts where a line does. Units are normalised
-(lower case, white space as single blanks) and reduced to a 128-bit digest.
-Digests are grouped over the whole table; of each, the occurrence with the
-smallest doc_id and then the earliest place stays and all others go. Units of
-fewer than ``least_words`` words are left alone, as short ones repeat by chance.
+(lower case, white space as single blanks). Units of fewer than ``least_words``
+words repeat by chance, so they are joined to those after them, and also to
+those before them, until they have that many words. Every unit of a repeated
+passage of that length is then part of a stretch that lies within the passage.
+
+Stretches are reduced to a 128-bit digest and grouped over the whole table; of
+each, the occurrence with the smallest doc_id and then the earliest place stays
+and all others go. A short unit that repeats without its neighbours stays.
 
 Removed stretches are reported with their offsets in the original text.
 """
@@ -23,41 +27,53 @@ from pyspark.sql import functions as F
 from . import tables
 
 UNIT = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+")
-_UNITS = "doc_id bigint, start int, end int, digest binary"
+_STRETCHES = "doc_id bigint, start int, end int, digest binary"
+
+
+def joined_units(sizes: list[int], least_words: int) -> Iterator[tuple[int, int]]:
+    """(first, last) of the shortest stretch with enough words from each unit on, and of that up to each unit."""
+    first = words = 0
+    for last, size in enumerate(sizes):
+        words += size
+        if words < least_words and first:
+            yield first - 1, last
+        while words >= least_words and first <= last:
+            yield first, last
+            words -= sizes[first]
+            first += 1
 
 
-def units(docs: DataFrame, least_words: int) -> DataFrame:
-    """(doc_id, start, end, digest) of every unit long enough; offsets count code points."""
+def stretches(docs: DataFrame, least_words: int) -> DataFrame:
+    """(doc_id, start, end, digest) of every unit long enough, and of short ones joined; offsets count code points."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 256):
                 part, rows, starts, ends, digests = batch.slice(k, 256), [], [], [], []
                 for row, text in enumerate(part.column("text")):
-                    for m in UNIT.finditer(text.as_py() or ""):
-                        words = m[0].lower().split()
-                        if len(words) >= least_words:
-                            rows.append(row)
-                            starts.append(m.start() + len(m[0]) - len(m[0].lstrip()))
-                            ends.append(m.end())
-                            digests.append(hashlib.blake2b(" ".join(words).encode(), digest_size=16).digest())
+                    found = [(m, normal) for m in UNIT.finditer(text.as_py() or "") if (normal := " ".join(m[0].lower().split()))]
+                    for first, last in joined_units([normal.count(" ") + 1 for _, normal in found], least_words):
+                        m = found[first][0]
+                        rows.append(row)
+                        starts.append(m.start() + len(m[0]) - len(m[0].lstrip()))
+                        ends.append(found[last][0].end())
+                        digests.append(hashlib.blake2b(" ".join([normal for _, normal in found[first : last + 1]]).encode(), digest_size=16).digest())
                 columns = [part.column("doc_id").take(pa.array(rows, pa.int64())), pa.array(starts, pa.int32()), pa.array(ends, pa.int32()), pa.array(digests, pa.binary())]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "end", "digest"])
 
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _UNITS)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(cut, _STRETCHES)
 
 
-def repeated_units(docs: DataFrame, least_words: int = 8) -> DataFrame:
-    """(doc_id, removed): sorted (start, end) of the units that an earlier place has too."""
-    found = tables.stored(units(docs, least_words), "text-units")
-    place = F.struct("doc_id", "start")
-    first = found.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
-    later = found.join(first, "digest").where(place != F.col("first"))
+def repeated_stretches(docs: DataFrame, least_words: int = 8) -> DataFrame:
+    """(doc_id, removed): sorted (start, end) of the stretches that an earlier place has too, without overlapping it. They may overlap each other."""
+    found = tables.stored(stretches(docs, least_words), "text-stretches")
+    first = found.groupBy("digest").agg(F.min(F.struct("doc_id", "start", "end")).alias("first"), F.count("*").alias("n")).where("n > 1").select("digest", "first")
+    later = found.join(first, "digest").where("doc_id != first.doc_id or start >= first.end")
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
 def drop_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame:
-    """One row per document: doc_id, its text without repeated units, and ``removed``, their original offsets.
+    """One row per document: doc_id, its text without repeated passages, and ``removed``, their original offsets.
 
     A null text stays null and an empty one empty; both have nothing to remove.
     Rows with equal doc_id are one document. Rows without a doc_id keep their text.
@@ -65,17 +81,23 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame:
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
+            texts, removed = [], []
             for text, spans in zip(batch.column("text"), batch.column("removed")):
-                text, at, kept = text.as_py(), 0, []
+                text, at, kept, gone = text.as_py(), 0, [], []
                 for span in spans.as_py() if text else ():
-                    kept.append(text[at : span["start"]])
-                    at = span["end"]
+                    if span["start"] < at:
+                        at = gone[-1]["end"] = max(at, span["end"])
+                    else:
+                        kept.append(text[at : span["start"]])
+                        gone.append(span)
+                        at = span["end"]
                 texts.append(text if not at else "".join(kept) + text[at:])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(texts, pa.string()), batch.column("removed")], ["doc_id", "text", "removed"])
+                removed.append(gone)
+            columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, batch.schema.field("removed").type)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "removed"])
 
     known = docs.select(F.col("doc_id").cast("bigint"), "text")
-    cuts = repeated_units(known.where("doc_id is not null"), least_words)
+    cuts = repeated_stretches(known.where("doc_id is not null"), least_words)
     none = F.expr("array()").cast("array<struct<start:int,end:int>>")
     marked = known.join(cuts, "doc_id", "left").withColumn("removed", F.coalesce("removed", none))
     return marked.mapInArrow(cut, "doc_id bigint, text string, removed array<struct<start:int,end:int>>")

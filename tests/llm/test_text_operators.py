@@ -116,6 +116,26 @@ def test_repeated_passages_keep_their_offsets(docs):
     assert rows[8].text == "" and rows[7].text == given[7]
 
 
+def test_short_sentences_go_with_the_passage_they_repeat_in(spark):
+    rng = random.Random(12)
+    given, expected = [], []
+    for sizes in ([3, 2, 4], [4, 2, 4], [9, 2], [2, 9], [1] * 9, [3, 12, 1, 1, 10, 2], [7], [3, 4]):
+        for gap in (" ", "\n"):
+            passage = gap.join(sentence(rng, n) for n in sizes)
+            around = [sentence(rng, n) for n in (3, 11, 2, 5)]
+            given += [f"{around[0]} {passage} {around[1]}", f"{around[2]}\n{passage}\n{around[3]}"]
+            expected.append([around[2], around[3]] if sum(sizes) >= 8 else [around[2], passage, around[3]])
+    given.append("No. " * 20)
+    rows = sorted(passage_dedup.drop_repeated_passages(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")).collect())
+    plain = lambda text: "".join(text.split())
+    assert [plain(r.text) for r in rows[1:-1:2]] == [plain("".join(e)) for e in expected]
+    assert all(r.text == given[r.doc_id] for r in rows[:-1:2])
+    assert rows[-1].text.split() == ["No."] * 8
+    for r in rows:
+        spans = [(0, 0), *r.removed, (len(given[r.doc_id]),) * 2]
+        assert r.text == "".join(given[r.doc_id][a[1] : b[0]] for a, b in zip(spans, spans[1:]))
+
+
 def test_benchmark_items_are_found_inside_documents(spark):
     rng = random.Random(9)
     items = [sentence(rng, 12) + " " + sentence(rng, 9) for _ in range(40)] + [sentence(rng, 150)]
