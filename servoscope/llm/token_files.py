@@ -13,9 +13,9 @@ a reader sums from the ``n_tokens`` column; no pass over the ids is needed.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
-from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 
 from ..config import work_dir
 from . import tables
-from .bpe import REMEMBERED, tokenizer_file
+from .bpe import tokenizer_file
+from .texts import slices
 
 FILE_OPTIONS = {
     "parquet.writer.version": "v2",
@@ -36,15 +37,20 @@ FILE_OPTIONS = {
     "parquet.enable.dictionary#first": "false",
     "parquet.enable.dictionary#n_tokens": "false",
 }
-LAST_LATIN = "\u024f"
+_LETTERS = r"a-z\u00df-\u00f6\u00f8-\u024f"
+_MARKS = r"!-/:-@\[-`{-~"
+PLAIN = re.compile(rf"[\t\n\r 0-9{_LETTERS}{_MARKS}]*")
+WORDS = re.compile(rf"'(?:s|t|re|ve|m|ll|d)|[{_LETTERS}]+|[0-9]|[{_MARKS}]+")
+REMEMBERED = 800_000
 FILE_SCHEMA = "part int, doc_id bigint, first bigint, n_tokens bigint, token_ids array<int>"
 
 
 class WordEncoder:
-    """A tokenizer whose pre-tokenizer drops white space, with the ids of recent words kept.
+    """A tokenizer that ignores case and white space, with the ids of recent words kept.
 
-    No token spans a blank or a line feed, so a text's ids are those of its
-    blank-separated words in a row, and each word is encoded once.
+    Texts of Latin letters, digits and ASCII marks are cut into words as the
+    tokenizer does, and only new words are given to it, all in one text. Other
+    texts, and those with special tokens, go to it whole.
     """
 
     def __init__(self, spec: str) -> None:
@@ -54,39 +60,34 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(spec)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words: dict[str, bytes] = {"": b""}
-
-    def encode(self, text: str) -> bytes:
-        """Ids as little-endian unsigned 32-bit integers."""
-        words = text.replace("\n", " ").split(" ")
-        if new := set(words).difference(self.words):
-            if len(self.words) + len(new) > 4 * REMEMBERED:
-                self.words = {"": b""}
-                new = set(words)
-            self._learn(new)
-        return b"".join(map(self.words.__getitem__, words))
-
-    def _learn(self, new: set[str]) -> None:
-        """Encode words not seen lately.
-
-        Marks after Latin letters are a token run of their own, and case is
-        ignored, so most new words only combine known letters and marks. Other
-        words are encoded whole: normalising can end their letters in a mark,
-        which then joins the marks that follow.
-        """
-        parts = {}
-        for word in new:
-            letters = word.rstrip(punctuation)
-            small = letters.lower()
-            if small.isalpha() and (letters.isascii() or max(letters) <= LAST_LATIN):
-                parts[word] = small, word[len(letters) :]
-            else:
-                parts[word] = word, ""
-        missing = list({part for both in parts.values() for part in both}.difference(self.words))
-        for part, found in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False)):
-            self.words[part] = np.array(found.ids, dtype="<u4").tobytes()
-        for word, (letters, marks) in parts.items():
-            self.words[word] = self.words[letters] + self.words[marks]
+        self.words: dict[str, bytes] = {}
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(1 + max(vocabulary.values()), dtype=bool)
+        self.ends_word[[number for token, number in vocabulary.items() if token.endswith("</w>")]] = True
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of each text as little-endian unsigned 32-bit integers."""
+        small = [text.lower() for text in texts]
+        words = [WORDS.findall(text) if PLAIN.fullmatch(text) and "<|" not in text else None for text in small]
+        plain = [own for own in words if own is not None]
+        if new := set().union(*plain).difference(self.words):
+            if len(self.words) + len(new) > REMEMBERED:
+                self.words.clear()
+                new = set().union(*plain)
+            self._learn(list(new))
+        return [self._whole(text) if own is None else b"".join(map(self.words.__getitem__, own)) for text, own in zip(texts, words)]
+
+    def _whole(self, text: str) -> bytes:
+        return self._ids(text).tobytes()
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, dtype="<u4")
+
+    def _learn(self, words: list[str]) -> None:
+        """Encode new words in one text; the ids of each end with the next token that ends a word."""
+        found = self._ids(" ".join(words))
+        ids, ends = found.tobytes(), (4 * np.flatnonzero(self.ends_word[found]) + 4).tolist()
+        self.words.update(zip(words, [ids[a:b] for a, b in zip([0, *ends], ends)], strict=True))
 
 
 _LOADED: dict[str, WordEncoder] = {}
@@ -111,9 +112,10 @@ def write_tokens(docs: DataFrame, spec: str, end_id: int, path: str) -> None:
         encoder, part, before = _encoder(shared.value), TaskContext.get().partitionId(), 0
         last = np.array([end_id], dtype="<u4").tobytes()
         for whole in batches:
-            for k in range(0, len(whole), 256):
-                batch = whole.slice(k, 256)
-                ids = [encoder.encode(text.as_py() or "") + last for text in batch.column("text")]
+            row = 0
+            for texts in slices(whole.column("text")):
+                batch, row = whole.slice(row, len(texts)), row + len(texts)
+                ids = [found + last for found in encoder.encode([text or "" for text in texts.to_pylist()])]
                 counts = np.array([len(i) // 4 for i in ids], dtype=np.int64)
                 at = np.concatenate([[0], np.cumsum(counts)])
                 lists = pa.ListArray.from_arrays(pa.array(at.astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), dtype=np.int32)))

@@ -191,7 +191,7 @@ def test_word_ids_equal_the_tokenizer_library():
     letters = "aAéÉİſŉßΣσк\u0958'.,!s<T1 \u0301\u0338\u212a"
     words = ["".join(rng.choice(letters) for _ in range(rng.randint(1, 7))) for _ in range(20_000)]
     for text in ["İstanbul İ!! İ. ΣΑΣ, x<|endoftext|>. DON'S''", *(" ".join(words[k : k + 20]) for k in range(0, len(words), 20))]:
-        assert np.frombuffer(own.encode(text), "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(own.encode([text])[0], "<u4").tolist() == known.encode(text, add_special_tokens=False).ids
 
 
 def test_conversations_come_back_from_their_tokens(spark):
