@@ -52,6 +52,44 @@ def minute_rollup(readings: DataFrame) -> DataFrame:
     return rollup_groups(with_minute_keys(readings))
 
 
+# What is kept of a sensor minute so that later readings can be added without the earlier ones.
+SUMS_SCHEMA = (
+    "vehicle string, position string, id string, recordered_date date, recordered_hour int, recordered_minute int, "
+    "readings bigint, momentum_count bigint, momentum_sum double, speed_count bigint, speed_sum double, interruptions bigint, removed bigint"
+)
+_SUMS = ["readings", "momentum_count", "momentum_sum", "speed_count", "speed_sum", "interruptions"]
+
+
+def minute_sums(readings: DataFrame) -> DataFrame:
+    """Counts and sums per sensor minute, from which the rollup follows (:func:`rollup_from_sums`)."""
+    return with_minute_keys(readings).groupBy(*ROLLUP_KEY).agg(
+        F.count(F.lit(1)).alias("readings"),
+        F.count("average_angle_momentum").alias("momentum_count"),
+        F.sum("average_angle_momentum").alias("momentum_sum"),
+        F.count("average_angle_speed").alias("speed_count"),
+        F.sum("average_angle_speed").alias("speed_sum"),
+        F.sum("iterruption_count").alias("interruptions"),
+        F.lit(0).cast("bigint").alias("removed"),
+    )
+
+
+def merged_sums(parts: DataFrame) -> DataFrame:
+    """One row per sensor minute from rows that each hold some of its readings; ``removed`` tells how many others it replaces."""
+    return parts.groupBy(*ROLLUP_KEY).agg(*[F.sum(c).alias(c) for c in _SUMS], (F.count(F.lit(1)) - 1).alias("removed"))
+
+
+def rollup_from_sums(sums: DataFrame, *extra: str) -> DataFrame:
+    """Rollup rows of merged sums, with the columns ``extra`` after them."""
+    mean = lambda name: round_mean(F.try_divide(f"{name}_sum", f"{name}_count"))
+    return sums.select(
+        *ROLLUP_KEY,
+        mean("momentum").alias("recordered_avg_angle_momentum"),
+        mean("speed").alias("recordered_avg_angle_speed"),
+        F.col("interruptions").alias("total_iterruption_count"),
+        *extra,
+    )
+
+
 def minute_rollup_from_records(records: DataFrame) -> DataFrame:
     """Minute rollup straight from parsed records (``ingest.parse_records``).
 

@@ -1,11 +1,11 @@
-"""Maintenance of the stored minute rollup: merging new records and backfilling dates.
-
-The stored rollup is a Parquet table partitioned by date and by version.
-A merge writes new versions of exactly the groups its records touch, so
-rows of untouched groups are never rewritten; readers take the latest
-version of each group. Versions rise with each merge, and a log of merged
-records' fingerprints lets the same merge, run again, leave the table as it was. A backfill recomputes whole dates from all records and
-overwrites only those date partitions.
+"""Maintenance of the stored minute rollup: merging new records, compacting, backfilling dates.
+
+The stored rollup keeps counts and sums per sensor minute, one version per
+merge (``streaming.servo``). A merge reads and writes only what its records
+touch, and finds records it has had before by their offsets, so running it
+again changes nothing. Compaction keeps one version per sensor minute. A
+backfill recomputes whole dates from all records and overwrites only those
+date partitions.
 """
 
 from __future__ import annotations
@@ -16,10 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
+from ..functions.timebuckets import on_utc_day, utc_date
 from ..operators import rollup
-from ..schemas import ROLLUP_COLUMNS, ROLLUP_KEY
-from ..sources.tables import read_or_empty
-from ..streaming.servo import current_rollup
+from ..schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
+from ..sources import tables
+from ..streaming import servo
+from ..streaming.store import ViewStore
 from . import telemetry
 
 UPSERT_CUTOFF = "2026-03-09 00:00:00"
@@ -27,57 +29,45 @@ BACKFILL_FIRST = "2026-03-05"
 BACKFILL_LAST = "2026-03-07"
 
 
-def _null_safe_semi(df: DataFrame, keys_df: DataFrame, keys: list[str]) -> DataFrame:
-    k = keys_df.select(*[F.col(c).alias(f"_k_{c}") for c in keys]).distinct()
-    cond = None
-    for c in keys:
-        e = F.col(c).eqNullSafe(F.col(f"_k_{c}"))
-        cond = e if cond is None else cond & e
-    return df.join(k, cond, "left_semi")
+def broker_days(messages: DataFrame) -> list:
+    """The UTC dates on which the broker took records, in order."""
+    return [r[0] for r in messages.select(utc_date(F.col("timestamp")).alias("day")).distinct().orderBy("day").collect()]
 
 
-def write_version(rollup_rows: DataFrame, table: str, version: int) -> None:
-    """Store rollup rows as one version, replacing only that version's partitions."""
-    rollup_rows.withColumn("batch_id", F.lit(version).cast("bigint")).write.mode("overwrite").option(
-        "partitionOverwriteMode", "dynamic"
-    ).partitionBy("recordered_date", "batch_id").parquet(table)
+def merge_records(spark: SparkSession, store: ViewStore, messages: DataFrame, positions: DataFrame, merge_every: int = servo.MERGE_EVERY) -> None:
+    """Add the readings of topic records to the stored rollup. Records that were merged before change nothing."""
+    batch = 1 + max((v.batch for v in store.versions(spark)), default=-1)
+    servo.add_readings(messages, positions, batch, store, merge_every)
 
 
-def merge_readings(spark: SparkSession, table: str, all_readings: DataFrame, new_readings: DataFrame, version: int) -> None:
-    """Upsert: recompute the groups touched by ``new_readings`` over all readings and store them as ``version``."""
-    keyed_new = rollup.with_minute_keys(new_readings).select(*ROLLUP_KEY)
-    touched_minutes = rollup.with_minute_keys(all_readings)
-    affected = _null_safe_semi(touched_minutes, keyed_new, ROLLUP_KEY)
-    write_version(rollup.rollup_groups(affected), table, version)
-
-
-def merge_new(spark: SparkSession, table: str, all_readings: DataFrame, new_readings: DataFrame) -> None:
-    """Merge ``new_readings`` as the next version; a merge of the same records that ended before changes nothing."""
-    log = f"{table}_merges"
-    done = read_or_empty(spark, log, "fingerprint string, version bigint")
-    record = F.xxhash64("topic", "partition", "offset").cast("decimal(38,0)")
-    fingerprint = new_readings.agg(F.concat_ws(":", F.count("*"), F.sum(record))).first()[0]
-    if done.where(F.col("fingerprint") == fingerprint).isEmpty():
-        version = 1 + (done.agg(F.max("version")).first()[0] or 0)
-        merge_readings(spark, table, all_readings, new_readings, version)
-        spark.range(1).select(F.lit(fingerprint).alias("fingerprint"), F.lit(version).cast("bigint").alias("version")).write.mode("append").parquet(log)
-
+def rollup_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
+    """Build the stored rollup from records before ``cutoff`` (broker time), then merge in the rest."""
+    config.configure(spark)
+    store = ViewStore(config.work_dir(spark, "rollup_upsert"))
+    messages, positions = tables.servo_messages(spark, root), tables.servo_positions(spark, root)
+    before = F.col("timestamp") < F.lit(cutoff).cast("timestamp")
+    merge_records(spark, store, messages.filter(before), positions)
+    merge_records(spark, store, messages.filter(~before), positions)
+    return servo.rollup_table(spark, store)
 
-def read_current(spark: SparkSession, table: str) -> DataFrame:
-    return current_rollup(spark.read.parquet(table).withColumn("batch_id", F.col("batch_id").cast("bigint"))).select(
-        *ROLLUP_COLUMNS
-    )
 
+def rollup_compaction(spark: SparkSession, root: str) -> DataFrame:
+    """Build the rollup in one merge per broker day, then compact it.
 
-def rollup_upsert(spark: SparkSession, root: str, cutoff: str = UPSERT_CUTOFF) -> DataFrame:
-    """Build the stored rollup from records before ``cutoff`` (broker time), then merge in the rest."""
+    Returns the compacted rollup with ``removed``, the number of earlier
+    versions of each row that compaction dropped. The view ``servo_rollup``
+    serves the same rows before, during and after.
+    """
     config.configure(spark)
-    readings = telemetry.readings(spark, root, with_broker_time=True)
-    table = os.path.join(config.work_dir(spark, "rollup_upsert"), "rollup")
-    before = F.col("broker_time") < F.lit(cutoff).cast("timestamp")
-    write_version(rollup.minute_rollup(readings.filter(before)), table, 0)
-    merge_new(spark, table, readings, readings.filter(~before))
-    return read_current(spark, table)
+    store = ViewStore(config.work_dir(spark, "rollup_compaction"))
+    messages, positions = tables.servo_messages(spark, root), tables.servo_positions(spark, root)
+    for date in broker_days(messages):
+        # All versions stay until the compaction.
+        merge_records(spark, store, messages.filter(on_utc_day(F.col("timestamp"), date)), positions, merge_every=1 << 30)
+        servo.register_views(spark, store)
+    compacted = servo.compact_rollup(spark, store)
+    servo.register_views(spark, store)
+    return compacted
 
 
 def rollup_date_backfill(spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
@@ -95,4 +85,4 @@ def rollup_date_backfill(spark: SparkSession, root: str, first: str = BACKFILL_F
     in_range = F.col("recordered_date").between(F.lit(first).cast("date"), F.lit(last).cast("date"))
     fresh = rollup.minute_rollup(readings).filter(in_range)
     fresh.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("recordered_date").parquet(table)
-    return spark.read.parquet(table).filter(in_range).select(*ROLLUP_COLUMNS)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(table).filter(in_range).select(*ROLLUP_COLUMNS)

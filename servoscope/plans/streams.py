@@ -1,76 +1,83 @@
 """Streaming jobs run end to end over a table of topic records.
 
-Each job replays the table's records into a landing folder in deliveries
-(offset order per topic partition, as a broker serves them), runs its
-standing query over the first half, stops it, delivers the rest and
-restarts the query from its checkpoint. The result is read from the table
-the query maintains, so it shows exactly what survived the restart.
+Each job lets the table's records arrive in a landing folder in deliveries
+(offset order per topic partition, as a broker serves them) while its standing
+query runs, stops the query halfway and restarts it from its checkpoint. The
+result is read from the table the query maintains, so it shows exactly what
+survived the restart.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from .. import config
-from ..functions.timebuckets import minute_keys
+from ..functions.timebuckets import minute_keys, utc_date
 from ..operators import ingest
 from ..operators.rollup import round_mean
-from ..schemas import COORDINATES, MESSAGE_SCHEMA
+from ..schemas import COORDINATES
 from ..sources import tables, topics
 from ..streaming import servo
+from ..streaming.store import ViewStore
 
 DELIVERIES = 4
-FILES_PER_DELIVERY = 2
 
 
-def _run_in_two_sessions(spark: SparkSession, root: str, job: str, start) -> str:
-    """Replay servo_messages into a landing folder, running ``start(stream, base)`` before and after a stop."""
-    config.configure_streaming(spark)
-    base = config.work_dir(spark, job)
-    landing = os.path.join(base, "landing")
-    tagged = topics.replay_deliveries(tables.servo_messages(spark, root), DELIVERIES)
-    half = DELIVERIES // 2
-    for phase in (range(0, half), range(half, DELIVERIES)):
-        for d in phase:
-            topics.deliver(tagged, landing, d, FILES_PER_DELIVERY)
-        stream = topics.read_folder_stream(spark, landing, files_per_trigger=FILES_PER_DELIVERY)
-        query = start(stream, base)
-        query.awaitTermination()
-    return base
+def replay(spark: SparkSession, landing: topics.Landing, deliveries: list, start: Callable[[DataFrame], StreamingQuery], after: Callable[[object], None] | None = None) -> None:
+    """Let ``deliveries`` arrive one by one before a running query, which is stopped and restarted halfway.
+
+    ``after`` is called with each delivery once all its records were processed.
+    """
+    half = len(deliveries) // 2
+    for part in (deliveries[:half], deliveries[half:]):
+        query = start(landing.stream())
+        try:
+            for delivery in part:
+                landing.deliver(delivery)
+                query.processAllAvailable()
+                if after:
+                    after(delivery)
+        finally:
+            query.stop()
+
+
+def _replayed(spark: SparkSession, root: str, job: str, start: Callable[[DataFrame, ViewStore], StreamingQuery]) -> ViewStore:
+    """The store of a query that read all of servo_messages in four deliveries."""
+    config.configure(spark)
+    store = ViewStore(config.work_dir(spark, job))
+    landing = topics.Landing(spark, topics.in_deliveries(tables.servo_messages(spark, root), DELIVERIES), store.root)
+    replay(spark, landing, list(range(DELIVERIES)), lambda stream: start(stream, store))
+    return store
+
+
+AT_ONCE = {"processingTime": "0 seconds"}
 
 
 def servo_detail_stream(spark: SparkSession, root: str) -> DataFrame:
     """Keep the detail table current from the reading topics as a stream, across a stop and restart."""
     positions = tables.servo_positions(spark, root)
-    base = _run_in_two_sessions(
-        spark, root, "servo_detail_stream", lambda s, b: servo.start_detail(s, positions, servo.ViewStore(b))
-    )
-    store = servo.ViewStore(base)
-    servo.register_views(spark, store)
+    store = _replayed(spark, root, "servo_detail_stream", lambda stream, s: servo.start_detail(stream, positions, s, AT_ONCE))
     return servo.detail_table(spark, store)
 
 
-def _views(spark: SparkSession, root: str, job: str, compact_every: int = 100) -> servo.ViewStore:
+def _views(spark: SparkSession, root: str, job: str, merge_every: int = servo.MERGE_EVERY) -> ViewStore:
     positions = tables.servo_positions(spark, root)
-    base = _run_in_two_sessions(
-        spark, root, job, lambda s, b: servo.start_views(s, positions, servo.ViewStore(b), compact_every=compact_every)
-    )
-    store = servo.ViewStore(base)
-    servo.register_views(spark, store)
-    return store
+    return _replayed(spark, root, job, lambda stream, s: servo.start_views(stream, positions, s, AT_ONCE, merge_every))
 
 
-def minute_rollup_stream(spark: SparkSession, root: str, compact_every: int = 100) -> DataFrame:
+def minute_rollup_stream(spark: SparkSession, root: str, merge_every: int = servo.MERGE_EVERY) -> DataFrame:
     """Maintain the minute rollup from the streaming topics; late readings revise their minute."""
-    return servo.rollup_table(spark, _views(spark, root, "minute_rollup_stream", compact_every))
+    return servo.rollup_table(spark, _views(spark, root, "minute_rollup_stream", merge_every))
 
 
-def control_table_stream(spark: SparkSession, root: str, compact_every: int = 100) -> DataFrame:
+def control_table_stream(spark: SparkSession, root: str, merge_every: int = servo.MERGE_EVERY) -> DataFrame:
     """Maintain the control table from the streaming topics, recomputing only touched minutes."""
-    return servo.control_table(spark, _views(spark, root, "control_table_stream", compact_every))
+    return servo.control_table(spark, _views(spark, root, "control_table_stream", merge_every))
 
 
 def control_change_feed(spark: SparkSession, root: str) -> DataFrame:
@@ -79,24 +86,15 @@ def control_change_feed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_record_dedup(spark: SparkSession, root: str) -> DataFrame:
-    """Stream the topic records onward with each (topic, partition, offset) delivered once, across a restart.
+    """Stream the topic records onward with each (topic, partition, offset) delivered once, across a restart."""
+    store = _replayed(spark, root, "stream_record_dedup", lambda stream, s: servo.start_records(stream, s, AT_ONCE))
+    return servo.stored(spark, store, "records")
 
-    The seen coordinates are the query's state, kept in the checkpoint; the
-    file sink commits each micro-batch exactly once.
-    """
-    def start(stream: DataFrame, base: str):
-        out = os.path.join(base, "deduplicated")
-        return (
-            stream.dropDuplicates(COORDINATES)
-            .writeStream.format("parquet")
-            .option("path", out)
-            .option("checkpointLocation", os.path.join(base, "_checkpoints", "dedup"))
-            .trigger(availableNow=True)
-            .start()
-        )
 
-    base = _run_in_two_sessions(spark, root, "stream_record_dedup", start)
-    return spark.read.schema(MESSAGE_SCHEMA).parquet(os.path.join(base, "deduplicated"))
+CLOSED_SCHEMA = (
+    "vehicle string, position string, id string, recordered_date date, recordered_hour int, recordered_minute int, window_start timestamp, "
+    "recordered_avg_angle_momentum decimal(10,2), recordered_avg_angle_speed decimal(10,2), total_iterruption_count bigint, _valid bigint"
+)
 
 
 def watermarked_rollup(records: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -133,17 +131,19 @@ def watermarked_rollup_append(spark: SparkSession, root: str, delay: str = "10 m
     """Emit each minute's rollup once, after a ten-minute event-time watermark closes it."""
     positions = tables.servo_positions(spark, root)
 
-    def start(stream: DataFrame, base: str):
+    config.configure_streaming(spark)
+
+    def start(stream: DataFrame, store: ViewStore) -> StreamingQuery:
         records = ingest.parse_records(stream.dropDuplicates(COORDINATES), positions)
         return (
             watermarked_rollup(records, delay)
             .writeStream.outputMode("append")
             .format("parquet")
-            .option("path", os.path.join(base, "closed_minutes"))
-            .option("checkpointLocation", os.path.join(base, "_checkpoints", "watermarked"))
-            .trigger(availableNow=True)
+            .option("path", os.path.join(store.root, "closed_minutes"))
+            .option("checkpointLocation", store.checkpoint("watermarked"))
             .start()
         )
 
-    base = _run_in_two_sessions(spark, root, "watermarked_rollup_append", start)
-    return spark.read.parquet(os.path.join(base, "closed_minutes")).filter(F.col("_valid") > 0).drop("_valid")
+    store = _replayed(spark, root, "watermarked_rollup_append", start)
+    closed = spark.read.schema(CLOSED_SCHEMA).parquet(os.path.join(store.root, "closed_minutes"))
+    return closed.filter(F.col("_valid") > 0).drop("_valid")

@@ -15,16 +15,10 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..operators import align, ingest, rollup
-from ..schemas import CONTROL_COLUMNS, POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, TOPIC_PREFIX
+from ..schemas import CONTROL_COLUMNS, CONTROL_SCHEMA, INGEST_SCHEMA, POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_SCHEMA, TOPIC_PREFIX
 from ..sources import tables
 
 
-INGEST_SCHEMA = (
-    "topic string, partition int, offset bigint, broker_time timestamp, position string, vehicle string, id string, value binary, status int, "
-    "iterruption_count int, average_angle_speed double, average_angle_momentum double, timestamp timestamp, reason string, outcome string"
-)
-
-
 def parsed_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record row on the four servo topics, decoded, with its reason if invalid."""
     config.configure(spark)
@@ -105,7 +99,7 @@ def minute_rollup(spark: SparkSession, root: str) -> DataFrame:
     """
     path = os.path.join(config.work_dir(spark, "minute_rollup"), "rollup")
     combined_rollup(spark, root).write.mode("overwrite").partitionBy("recordered_date").parquet(path)
-    return spark.read.parquet(path).select(*ROLLUP_COLUMNS)
+    return spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*ROLLUP_COLUMNS)
 
 
 def register_views(readings_df: DataFrame, rollup_df: DataFrame, control_df: DataFrame) -> None:
@@ -139,6 +133,6 @@ def control_table(spark: SparkSession, root: str) -> DataFrame:
     control_df = align.control_table(rollup_df)
     path = os.path.join(config.work_dir(spark, "control_table"), "control")
     control_df.write.mode("overwrite").partitionBy("recordered_date").parquet(path)
-    written = spark.read.parquet(path).select(*CONTROL_COLUMNS)
+    written = spark.read.schema(CONTROL_SCHEMA).parquet(path).select(*CONTROL_COLUMNS)
     register_views(readings_df, rollup_df, written)
     return written

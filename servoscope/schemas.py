@@ -70,6 +70,12 @@ READING_COLUMNS = [
 
 QUARANTINE_COLUMNS = ["topic", "partition", "offset", "reason", "value"]
 
+# Stored ingest table: decoded records, split into outcome=valid and outcome=quarantine.
+INGEST_SCHEMA = (
+    "topic string, partition int, offset bigint, broker_time timestamp, position string, vehicle string, id string, value binary, status int, "
+    "iterruption_count int, average_angle_speed double, average_angle_momentum double, timestamp timestamp, reason string, outcome string"
+)
+
 MINUTE_KEYS = ["recordered_date", "recordered_hour", "recordered_minute"]
 
 ROLLUP_COLUMNS = [
@@ -87,6 +93,12 @@ ROLLUP_KEY = ["vehicle", "position", "id", *MINUTE_KEYS]
 ID_COLUMNS = [f"{code}_id" for _, code in POSITIONS]
 
 
+ROLLUP_SCHEMA = (
+    "vehicle string, position string, id string, recordered_date date, recordered_hour int, recordered_minute int, "
+    "recordered_avg_angle_momentum decimal(10,2), recordered_avg_angle_speed decimal(10,2), total_iterruption_count bigint"
+)
+
+
 def gap_column(pair: str, metric: str) -> str:
     """Name of a control-table gap column, metric being momentum or speed."""
     return f"{pair}_avg_angle_{metric}_diff"
@@ -105,3 +117,12 @@ CONTROL_COLUMNS = [
 ]
 
 CONTROL_KEY = ["vehicle", *MINUTE_KEYS, *ID_COLUMNS]
+
+CONTROL_SCHEMA = ", ".join(
+    [
+        "vehicle string, recordered_date date, recordered_hour int, recordered_minute int",
+        *[f"{c} decimal(11,2)" for c in [*MOMENTUM_GAPS, *SPEED_GAPS]],
+        "total_iterruption_count bigint",
+        *[f"{c} string" for c in ID_COLUMNS],
+    ]
+)

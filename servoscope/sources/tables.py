@@ -53,10 +53,16 @@ def group_offsets(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "group_offsets")
 
 
+def filesystem(spark: SparkSession, path: str):
+    """The file system of a path, in any store that Spark reads, and the path in its terms."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), folder
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a folder exists, in any store that Spark reads."""
-    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    return folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(folder)
+    fs, folder = filesystem(spark, path)
+    return fs.exists(folder)
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: str) -> DataFrame:

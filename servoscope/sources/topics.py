@@ -10,12 +10,14 @@ partition, the latest time winning and the larger offset breaking ties.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import ranking
 from ..schemas import MESSAGE_SCHEMA
-from .tables import read_or_empty
+from .tables import filesystem, read_or_empty
 
 COMMIT_COLUMNS = ["group_id", "topic", "partition", "committed_offset", "committed_at"]
 
@@ -102,7 +104,7 @@ def append_commits(commits: DataFrame, path: str) -> None:
     commits.select(*COMMIT_COLUMNS).write.mode("append").parquet(path)
 
 
-def replay_deliveries(messages: DataFrame, deliveries: int) -> DataFrame:
+def in_deliveries(messages: DataFrame, deliveries: int) -> DataFrame:
     """Tag records with a delivery number 0..deliveries-1 in offset order per topic partition.
 
     Each topic partition is cut into ``deliveries`` contiguous offset ranges,
@@ -118,9 +120,29 @@ def replay_deliveries(messages: DataFrame, deliveries: int) -> DataFrame:
     return joined.withColumn("delivery", delivery).drop("_t", "_p", "_lo", "_hi")
 
 
-def deliver(tagged: DataFrame, folder: str, delivery: int, files: int | None = None) -> None:
-    """Append one delivery of replayed records to a message folder (a landing folder for a stream)."""
-    rows = tagged.filter(F.col("delivery") == delivery).drop("delivery")
-    if files:
-        rows = rows.repartition(files)
-    rows.select(*[f.name for f in MESSAGE_SCHEMA.fields]).write.mode("append").parquet(folder)
+class Landing:
+    """A landing folder that a stream watches, filled delivery by delivery.
+
+    All records are written in one pass to a folder beside it, split by their
+    column ``delivery`` and ordered, in files of at most ``file_rows``. A
+    delivery then arrives by a rename, complete at once and without a copy.
+    """
+
+    def __init__(self, spark: SparkSession, tagged: DataFrame, base: str, file_rows: int = 1_000_000) -> None:
+        self.spark, self.waiting, self.folder = spark, os.path.join(base, "waiting"), os.path.join(base, "landing")
+        columns = [f.name for f in MESSAGE_SCHEMA.fields]
+        ordered = tagged.select("delivery", *columns).repartitionByRange("delivery", "topic", "partition", "offset").sortWithinPartitions("delivery", "topic", "partition", "offset")
+        ordered.write.option("maxRecordsPerFile", file_rows).partitionBy("delivery").parquet(self.waiting)
+        fs, folder = filesystem(spark, self.folder)
+        fs.mkdirs(folder)
+
+    def deliver(self, delivery: object) -> None:
+        """Let a delivery arrive; nothing happens if it has no records."""
+        name = f"delivery={delivery}"
+        fs, source = filesystem(self.spark, os.path.join(self.waiting, name))
+        if fs.exists(source):
+            fs.rename(source, filesystem(self.spark, os.path.join(self.folder, name))[1])
+
+    def stream(self) -> DataFrame:
+        """The folder as a stream; the deliveries' folders are no partitions of it."""
+        return self.spark.readStream.schema(MESSAGE_SCHEMA).option("recursiveFileLookup", "true").parquet(self.folder)

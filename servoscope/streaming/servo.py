@@ -1,253 +1,151 @@
 """Maintained views over the streaming reading topics: detail, rollup, control table, change feed.
 
-Two standing queries, both on the raw topic records:
-
-* ``start_detail``: removes record copies (state: the coordinates seen),
-  decodes each record and appends valid readings and quarantined records,
-  per micro-batch, to the ingest table.
-* ``start_views``: removes record copies, decodes, and keeps the minute
-  rollup as an update-mode streaming aggregation **without a watermark**,
-  so a reading of any age revises its own minute. Validity is folded into
-  the aggregate functions (a group exists once it holds a valid reading),
-  so no filter is pushed back into the payload parse. Each micro-batch's
-  revised rollup rows are stored as a new version, and the control rows of
-  the vehicle minutes they touch are recomputed from the current rollup of
-  just those minutes and stored as a new version of those minutes; the
-  difference to the previous version is published as change messages.
-
-Every per-batch write replaces the partition of its own batch id, so a
-retried batch leaves the tables as one run would; progress and state live
-in the checkpoint, so a restart resumes with no lost or repeated record.
-Stored versions are partitioned by date, so recomputing a minute reads only
-the versions of its day.
+Standing queries on the raw topic records:
+
+* ``start_detail`` decodes each new record and appends it to the ingest table,
+  as a valid reading or with the reason why it is none.
+* ``start_views`` keeps the minute rollup, the control table and the feed of
+  control changes. A batch stores counts and sums of its own readings per
+  sensor minute; readers add them up, so nothing read before is read again and
+  a reading of any age revises its own minute. The control rows of the vehicle
+  minutes touched are then computed anew and compared with the previous ones.
+* ``start_records`` passes each record on once.
+
+Records seen before are known from ranges of offsets (``operators.offsets``),
+so copies are dropped however late they come, and what has to be remembered
+grows with the gaps between records, not with the records.
+
+All tables live in a :class:`~servoscope.streaming.store.ViewStore`. After each
+batch the named views are pointed at the new state, so queries by name see
+current rows while the stream runs. Small versions are merged as they gather.
 """
 
 from __future__ import annotations
 
-import os
-from dataclasses import dataclass
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..config import configure_streaming
-from ..functions.timebuckets import minute_keys
-from ..operators import align, ingest
-from ..operators.rollup import round_mean
-from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, COORDINATES, MINUTE_KEYS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_KEY
-from ..sources.tables import exists as _exists
-from ..sources.tables import read_or_empty as _read
+from ..config import configure
+from ..operators import align, ingest, offsets, rollup
+from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, COORDINATES, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS
+from .store import Version, ViewStore, newest
 
+MERGE_EVERY = 20
+CONTROL_VERSIONS = f"{CONTROL_SCHEMA}, batch_id bigint"
+CHANGES_SCHEMA = "batch_id bigint, before string, after string"
+RECORDS_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
-@dataclass(frozen=True)
-class ViewStore:
-    """Folders of the maintained tables, all under one root on shared storage."""
 
-    root: str
+def newest_control(rows: DataFrame) -> DataFrame:
+    """Each control row as last stored; rows are revised but never removed."""
+    return newest(rows, CONTROL_KEY, [c for c in CONTROL_COLUMNS if c not in CONTROL_KEY])
 
-    @property
-    def ingest(self) -> str:
-        return os.path.join(self.root, "ingest")
 
-    @property
-    def rollup_versions(self) -> str:
-        return os.path.join(self.root, "rollup_versions")
+# Stored tables: schema, partition column, and how several versions are merged into one.
+TABLES: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
+    "sums": (rollup.SUMS_SCHEMA, ["recordered_date"], rollup.merged_sums),
+    "control": (CONTROL_VERSIONS, ["recordered_date"], newest_control),
+    "changes": (CHANGES_SCHEMA, [], lambda rows: rows),
+    "ingest": (INGEST_SCHEMA, ["outcome"], lambda rows: rows),
+    "records": (RECORDS_SCHEMA, [], lambda rows: rows),
+    "seen": (offsets.RANGES_SCHEMA, [], offsets.joined_up),
+}
 
-    @property
-    def control_versions(self) -> str:
-        return os.path.join(self.root, "control_versions")
 
-    @property
-    def changes(self) -> str:
-        return os.path.join(self.root, "servo_sys_info_agg")
+def stored(spark: SparkSession, store: ViewStore, table: str, versions: list[Version] | None = None) -> DataFrame:
+    """All stored rows of a table, versions not merged."""
+    schema, _, _ = TABLES[table]
+    return store.read(spark, table, schema, store.versions(spark) if versions is None else versions).drop("version")
 
-    @property
-    def rollup_snapshots(self) -> str:
-        return os.path.join(self.root, "rollup_snapshots")
 
-    @property
-    def control_snapshots(self) -> str:
-        return os.path.join(self.root, "control_snapshots")
-
-    @property
-    def snapshot_bases(self) -> str:
-        return os.path.join(self.root, "snapshot_bases")
-
-    def checkpoint(self, name: str) -> str:
-        return os.path.join(self.root, "_checkpoints", name)
-
-
-def _overwrite_batch(df: DataFrame, path: str, partitions: list[str]) -> None:
-    """Write a batch's rows replacing only the partitions they fall in."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*partitions).parquet(path)
+def merged(spark: SparkSession, store: ViewStore, versions: list[Version], table: str, level: int) -> list[Version]:
+    """The versions with those of one table and level, or lower, merged into one of the next level."""
+    chosen = [v for v in versions if v.table == table and v.level <= level]
+    if len(chosen) < 2:
+        return versions
+    _, partitions, merge = TABLES[table]
+    made = store.write(merge(stored(spark, store, table, chosen)), table, max(v.batch for v in chosen), *partitions, level=level + 1)
+    return [v for v in versions if v not in chosen] + [made]
 
 
-ROLLUP_VERSION_SCHEMA = (
-    "vehicle string, position string, id string, recordered_date date, recordered_hour int, "
-    "recordered_minute int, recordered_avg_angle_momentum decimal(10,2), "
-    "recordered_avg_angle_speed decimal(10,2), total_iterruption_count bigint, batch_id bigint"
-)
-CONTROL_VERSION_SCHEMA = (
-    "vehicle string, recordered_date date, recordered_hour int, recordered_minute int, "
-    + ", ".join(f"{c} decimal(11,2)" for c in CONTROL_COLUMNS if c.endswith("_diff"))
-    + ", total_iterruption_count bigint, bl_id string, br_id string, fl_id string, fr_id string, batch_id bigint"
-)
-BASES_SCHEMA = "recordered_date date, base bigint"
-CHANGES_SCHEMA = "before string, after string, batch_id bigint"
+def _tidied(spark: SparkSession, store: ViewStore, versions: list[Version], merge_every: int) -> list[Version]:
+    """Merge a table's versions of one level once ``merge_every`` have gathered, so a row is rewritten a few times at most."""
+    for table in {v.table for v in versions}:
+        level = 0
+        while sum(v.table == table and v.level == level for v in versions) >= max(2, merge_every):
+            versions = merged(spark, store, versions, table, level)
+            level += 1
+    return versions
 
 
-# ---------------------------------------------------------------- detail
+def _begin(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: int) -> tuple[list[Version], DataFrame]:
+    """Versions to go on from, with the batch's offsets among the seen ones, and the batch's records that are new."""
+    spark = messages.sparkSession
+    before = _tidied(spark, store, store.versions(spark, before=batch_id), merge_every)
+    known = [v for v in before if v.table == "seen"]
+    own = offsets.ranges_of(messages)
+    if known:
+        ranges = stored(spark, store, "seen", known)
+        messages = offsets.outside(messages, ranges, own)
+        own = offsets.joined_up(ranges.unionByName(own))
+    return [v for v in before if v.table != "seen"] + [store.write(own, "seen", batch_id)], messages
 
 
-def start_detail(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None) -> StreamingQuery:
-    """Keep the detail and quarantine tables current from a stream of topic records."""
-    configure_streaming(messages.sparkSession)
-    distinct = messages.dropDuplicates(COORDINATES)
-    records = ingest.parse_records(distinct, positions)
+# ---------------------------------------------------------------- detail and plain records
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        outcome = F.when(F.col("status") == 0, "valid").otherwise("quarantine")
-        rows = batch.withColumn("reason", ingest.reason(F.col("status"))).withColumn("outcome", outcome)
-        _overwrite_batch(rows.withColumn("batch_id", F.lit(batch_id)), store.ingest, ["outcome", "batch_id"])
 
-    writer = records.writeStream.foreachBatch(write).option("checkpointLocation", store.checkpoint("detail"))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def add_detail(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
+    """Decode the new records of a batch and append them to the ingest table."""
+    versions, fresh = _begin(messages, batch_id, store, merge_every)
+    records = ingest.distinct_records(ingest.parse_records(fresh, positions))
+    outcome = F.when(F.col("status") == 0, "valid").otherwise("quarantine")
+    rows = records.withColumn("reason", ingest.reason(F.col("status"))).withColumn("outcome", outcome)
+    store.publish(messages.sparkSession, [*versions, store.write(rows, "ingest", batch_id, "outcome")])
 
 
 def detail_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return spark.read.parquet(store.ingest).filter(F.col("outcome") == "valid").select(*READING_COLUMNS)
+    return stored(spark, store, "ingest").filter(F.col("outcome") == "valid").select(*READING_COLUMNS)
 
 
 def quarantine_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return spark.read.parquet(store.ingest).filter(F.col("outcome") == "quarantine").select("topic", "partition", "offset", "reason", "value")
-
-
-# ---------------------------------------------------------------- rollup, control, changes
-
-
-def streaming_rollup(records: DataFrame) -> DataFrame:
-    """Update-mode rollup of parsed records; only valid readings contribute."""
-    valid = F.col("status") == 0
-    keyed = records.select("vehicle", "position", "id", "status", *minute_keys(F.col("timestamp")),
-                           "iterruption_count", "average_angle_speed", "average_angle_momentum")
-    agg = keyed.groupBy(*ROLLUP_KEY).agg(
-        F.count(F.when(valid, 1)).alias("_valid"),
-        F.avg(F.when(valid, F.col("average_angle_momentum"))).alias("_m"),
-        F.avg(F.when(valid, F.col("average_angle_speed"))).alias("_s"),
-        F.sum(F.when(valid, F.col("iterruption_count"))).alias("total_iterruption_count"),
-    )
-    return agg
+    return stored(spark, store, "ingest").filter(F.col("outcome") == "quarantine").select(*QUARANTINE_COLUMNS)
 
 
-def current_rollup(versions: DataFrame) -> DataFrame:
-    """Latest stored version of each rollup row."""
-    latest = versions.groupBy(*ROLLUP_KEY).agg(F.max("batch_id").alias("_latest"))
-    cond = None
-    for k in ROLLUP_KEY:
-        c = F.col(k).eqNullSafe(F.col(f"_l_{k}"))
-        cond = c if cond is None else cond & c
-    latest = latest.select(*[F.col(k).alias(f"_l_{k}") for k in ROLLUP_KEY], "_latest")
-    joined = versions.join(latest, cond & (F.col("batch_id") == F.col("_latest")), "inner")
-    return joined.select(*ROLLUP_COLUMNS)
+def add_records(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
+    """Pass the new records of a batch on, each once."""
+    versions, fresh = _begin(messages, batch_id, store, merge_every)
+    store.publish(messages.sparkSession, [*versions, store.write(fresh.dropDuplicates(COORDINATES), "records", batch_id)])
 
 
-def current_control(versions: DataFrame) -> DataFrame:
-    """Rows of the latest stored version of each vehicle minute."""
-    w = Window.partitionBy("vehicle", *MINUTE_KEYS)
-    return versions.withColumn("_latest", F.max("batch_id").over(w)).filter(F.col("batch_id") == F.col("_latest")).select(
-        *CONTROL_COLUMNS
-    )
+# ---------------------------------------------------------------- rollup, control, changes
 
 
-def _control_json(prefix: str) -> F.Column:
-    cols = [F.col(f"{prefix}{c}").alias(c) for c in CONTROL_COLUMNS]
-    present = F.col(f"{prefix}_present")
-    return F.when(present, F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}))
+def _sums(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int) -> list[Version]:
+    """Versions with the sums of the batch's new readings as the last one."""
+    versions, fresh = _begin(messages, batch_id, store, merge_every)
+    readings = ingest.valid_readings(ingest.distinct_records(ingest.parse_records(fresh, positions)))
+    return [*versions, store.write(rollup.minute_sums(readings), "sums", batch_id, "recordered_date")]
 
 
-def _touched_minutes(updated: DataFrame) -> DataFrame:
-    return updated.filter(F.col("recordered_date").isNotNull()).select("vehicle", *MINUTE_KEYS).distinct()
+def add_readings(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
+    """Add the new readings of a batch to the stored rollup; earlier records are not read."""
+    store.publish(messages.sparkSession, _sums(messages, positions, batch_id, store, merge_every))
 
 
-def _semi_on_minutes(df: DataFrame, minutes: DataFrame) -> DataFrame:
+def _on_minutes(rows: DataFrame, minutes: DataFrame) -> DataFrame:
     m = minutes.select(*[F.col(c).alias(f"_t_{c}") for c in ["vehicle", *MINUTE_KEYS]])
     cond = F.col("vehicle").eqNullSafe(F.col("_t_vehicle"))
     for c in MINUTE_KEYS:
         cond = cond & (F.col(c) == F.col(f"_t_{c}"))
-    return df.join(m, cond, "left_semi")
-
+    return rows.join(m, cond, "left_semi")
 
-def _live(
-    spark: SparkSession, store: ViewStore, versions_path: str, snapshots_path: str, schema: str, upto: int | None = None
-) -> DataFrame:
-    """Stored versions still in force: each date's latest snapshot plus the versions written after it.
 
-    ``upto`` limits the view to what batch ``upto`` may see: versions up to
-    it and snapshots taken before it (a retried batch ignores its own).
-    """
-    versions = _read(spark, versions_path, schema)
-    if upto is not None:
-        versions = versions.filter(F.col("batch_id") <= upto)
-    if not _exists(spark, store.snapshot_bases):
-        return versions
-    bases = _read(spark, store.snapshot_bases, BASES_SCHEMA)
-    if upto is not None:
-        bases = bases.filter(F.col("base") < upto)
-    latest = bases.groupBy(F.col("recordered_date").alias("_bd")).agg(F.max("base").alias("_base"))
-    after = versions.join(latest, F.col("recordered_date") == F.col("_bd"), "left").filter(
-        F.col("_base").isNull() | (F.col("batch_id") > F.col("_base"))
-    ).drop("_bd", "_base")
-    snaps = _read(spark, snapshots_path, schema)
-    in_force = snaps.join(latest, (F.col("recordered_date") == F.col("_bd")) & (F.col("batch_id") == F.col("_base")), "left_semi")
-    return after.unionByName(in_force)
-
-
-def _compact(spark: SparkSession, store: ViewStore, dates: list, batch_id: int) -> None:
-    """Snapshot the touched dates as of this batch so later batches read one snapshot plus newer versions."""
-    rollup_now = current_rollup(
-        _live(spark, store, store.rollup_versions, store.rollup_snapshots, ROLLUP_VERSION_SCHEMA, batch_id).filter(F.col("recordered_date").isin(dates))
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batch(rollup_now, store.rollup_snapshots, ["recordered_date", "batch_id"])
-    control_now = current_control(
-        _live(spark, store, store.control_versions, store.control_snapshots, CONTROL_VERSION_SCHEMA, batch_id).filter(F.col("recordered_date").isin(dates))
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batch(control_now, store.control_snapshots, ["recordered_date", "batch_id"])
-    # Record the new bases last: until then readers keep using the previous snapshots.
-    bases = spark.createDataFrame([(d, batch_id) for d in dates], "recordered_date date, base bigint")
-    _overwrite_batch(bases, store.snapshot_bases, ["base"])
-
-
-def process_rollup_batch(updated: DataFrame, batch_id: int, store: ViewStore, compact_every: int = 100) -> None:
-    """Store revised rollup rows, recompute touched control minutes, publish their changes."""
-    spark = updated.sparkSession
-    rows = updated.filter(F.col("_valid") > 0).select(
-        "vehicle", "position", "id", *MINUTE_KEYS,
-        round_mean(F.col("_m")).alias("recordered_avg_angle_momentum"),
-        round_mean(F.col("_s")).alias("recordered_avg_angle_speed"),
-        "total_iterruption_count",
-    ).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batch(rows, store.rollup_versions, ["recordered_date", "batch_id"])
-    written = _read(spark, store.rollup_versions, ROLLUP_VERSION_SCHEMA).filter(F.col("batch_id") == batch_id)
-    touched = _touched_minutes(written)
-    # The days a batch touches: a short list, used to prune the version folders.
-    dates = [r[0] for r in touched.select("recordered_date").distinct().collect()]
-    if not dates:
-        return
-    versions = _live(spark, store, store.rollup_versions, store.rollup_snapshots, ROLLUP_VERSION_SCHEMA, batch_id).filter(
-        F.col("recordered_date").isin(dates)
-    )
-    rollup_now = current_rollup(_semi_on_minutes(versions, touched))
-    control_now = align.control_table(rollup_now).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    _overwrite_batch(control_now, store.control_versions, ["recordered_date", "batch_id"])
-    stored = _live(spark, store, store.control_versions, store.control_snapshots, CONTROL_VERSION_SCHEMA, batch_id).filter(
-        F.col("recordered_date").isin(dates)
-    )
-    before_rows = current_control(_semi_on_minutes(stored.filter(F.col("batch_id") < batch_id), touched))
-    after_rows = stored.filter(F.col("batch_id") == batch_id).select(*CONTROL_COLUMNS)
-    _overwrite_batch(_changes(before_rows, after_rows, batch_id), store.changes, ["batch_id"])
-    if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-        _compact(spark, store, dates, batch_id)
+def _control_json(prefix: str) -> F.Column:
+    cols = [F.col(f"{prefix}{c}").alias(c) for c in CONTROL_COLUMNS]
+    return F.when(F.col(f"{prefix}_present"), F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}))
 
 
 def _changes(before_rows: DataFrame, after_rows: DataFrame, batch_id: int) -> DataFrame:
@@ -257,48 +155,93 @@ def _changes(before_rows: DataFrame, after_rows: DataFrame, batch_id: int) -> Da
     for k in CONTROL_KEY:
         c = F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}"))
         cond = c if cond is None else cond & c
-    joined = b.join(a, cond, "full_outer").select(
-        F.lit(batch_id).cast("bigint").alias("batch_id"),
-        _control_json("b_").alias("before"),
-        _control_json("a_").alias("after"),
-    )
+    joined = a.join(b, cond, "left").select(F.lit(batch_id).cast("bigint").alias("batch_id"), _control_json("b_").alias("before"), _control_json("a_").alias("after"))
     return joined.filter(~F.col("before").eqNullSafe(F.col("after")))
 
 
-def start_views(
-    messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None, compact_every: int = 100
-) -> StreamingQuery:
-    """Maintain rollup, control table and change feed from a stream of topic records.
-
-    Every ``compact_every`` batches the days a batch touched are snapshotted,
-    which bounds what later batches read to one snapshot plus newer versions.
-    """
-    configure_streaming(messages.sparkSession)
-    records = ingest.parse_records(messages.dropDuplicates(COORDINATES), positions)
-    updated = streaming_rollup(records)
-    writer = (
-        updated.writeStream.outputMode("update")
-        .foreachBatch(lambda df, batch_id: process_rollup_batch(df, batch_id, store, compact_every))
-        .option("checkpointLocation", store.checkpoint("views"))
-    )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+def update_views(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
+    """Add a batch of topic records to rollup, control table and change feed. A repeated batch changes nothing."""
+    spark = messages.sparkSession
+    versions = _sums(messages, positions, batch_id, store, merge_every)
+    touched = stored(spark, store, "sums", versions[-1:]).filter(F.col("recordered_date").isNotNull()).select("vehicle", *MINUTE_KEYS).distinct()
+    # The days a batch touches: a short list, which limits what is read of the stored tables.
+    dates = [r[0] for r in touched.select("recordered_date").distinct().collect()]
+    if dates:
+        in_days = F.col("recordered_date").isin(dates)
+        minutes = _on_minutes(stored(spark, store, "sums", versions).filter(in_days), touched)
+        control = align.control_table(rollup.rollup_from_sums(rollup.merged_sums(minutes)))
+        now = store.write(control.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "control", batch_id, "recordered_date")
+        before = newest_control(_on_minutes(stored(spark, store, "control", versions).filter(in_days), touched))
+        changes = store.write(_changes(before, stored(spark, store, "control", [now]), batch_id), "changes", batch_id)
+        versions = [*versions, now, changes]
+    store.publish(spark, versions)
 
 
-def rollup_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return current_rollup(_live(spark, store, store.rollup_versions, store.rollup_snapshots, ROLLUP_VERSION_SCHEMA))
+def rollup_table(spark: SparkSession, store: ViewStore, *extra: str) -> DataFrame:
+    """The minute rollup as of the last batch."""
+    return rollup.rollup_from_sums(rollup.merged_sums(stored(spark, store, "sums")), *extra)
 
 
 def control_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return current_control(_live(spark, store, store.control_versions, store.control_snapshots, CONTROL_VERSION_SCHEMA))
+    """The control table as of the last batch."""
+    return newest_control(stored(spark, store, "control")).select(*CONTROL_COLUMNS)
 
 
 def change_feed(spark: SparkSession, store: ViewStore) -> DataFrame:
-    return _read(spark, store.changes, CHANGES_SCHEMA).select("batch_id", "before", "after")
+    return stored(spark, store, "changes")
+
+
+def compact_rollup(spark: SparkSession, store: ViewStore) -> DataFrame:
+    """Rewrite the stored rollup with one version per sensor minute.
+
+    Readers see the same rows before and after. Returns the rollup with
+    ``removed``, the number of earlier versions of a row that were dropped.
+    """
+    versions = store.versions(spark)
+    compacted = merged(spark, store, versions, "sums", max((v.level for v in versions), default=0))
+    store.publish(spark, compacted)
+    rows = rollup.rollup_from_sums(stored(spark, store, "sums"), "removed")
+    return rows if compacted != versions else rows.withColumn("removed", F.lit(0).cast("bigint"))
 
 
 def register_views(spark: SparkSession, store: ViewStore) -> None:
-    """Name the maintained tables so they can be queried while the streams run."""
-    if _exists(spark, store.ingest):
-        detail_table(spark, store).createOrReplaceTempView("servo_detail")
+    """Point the views ``servo_rollup`` and ``servo_sys_info_agg`` at the current state."""
     rollup_table(spark, store).createOrReplaceTempView("servo_rollup")
     control_table(spark, store).createOrReplaceTempView("servo_sys_info_agg")
+
+
+def register_detail(spark: SparkSession, store: ViewStore) -> None:
+    """Point the views ``servo_detail`` and ``servo_quarantine`` at the current state."""
+    detail_table(spark, store).createOrReplaceTempView("servo_detail")
+    quarantine_table(spark, store).createOrReplaceTempView("servo_quarantine")
+
+
+# ---------------------------------------------------------------- standing queries
+
+
+def _start(messages: DataFrame, store: ViewStore, name: str, trigger: dict | None, update: Callable[[DataFrame, int], None], after: Callable[[], None]) -> StreamingQuery:
+    configure(messages.sparkSession)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        update(batch, batch_id)
+        after()
+
+    writer = messages.writeStream.foreachBatch(run).option("checkpointLocation", store.checkpoint(name))
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def start_detail(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Keep the detail and quarantine tables current from a stream of topic records."""
+    session = messages.sparkSession
+    return _start(messages, store, "detail", trigger, lambda batch, n: add_detail(batch, positions, n, store, merge_every), lambda: register_detail(session, store))
+
+
+def start_views(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Maintain rollup, control table and change feed from a stream of topic records, readable by name throughout."""
+    session = messages.sparkSession
+    return _start(messages, store, "views", trigger, lambda batch, n: update_views(batch, positions, n, store, merge_every), lambda: register_views(session, store))
+
+
+def start_records(messages: DataFrame, store: ViewStore, trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
+    """Pass a stream of topic records on without copies."""
+    return _start(messages, store, "records", trigger, lambda batch, n: add_records(batch, n, store, merge_every), lambda: None)

@@ -15,7 +15,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from servoscope.plans import alignment, fleet, maintenance, messaging, models, quality, sensors, telemetry
+from servoscope.plans import alignment, fleet, messaging, models, quality, sensors, telemetry
 
 from . import brute
 from .plain_parse import parse_table
@@ -308,16 +308,6 @@ def test_consumers_go_on_after_their_own_commits(spark, odd, tmp_path):
     assert messaging.text_subscribe(spark, odd, state=str(tmp_path / "text")).count() == 0
 
 
-def test_merges_in_a_row_with_one_repeated(spark, odd, tmp_path):
-    readings = telemetry.readings(spark, odd)
-    table, part = str(tmp_path / "rollup"), F.pmod("offset", F.lit(4))
-    maintenance.write_version(maintenance.rollup.minute_rollup(readings.filter(part == 0)), table, 0)
-    for last in (1, 2, 2, 3):
-        maintenance.merge_new(spark, table, readings.filter(part <= last), readings.filter(part == last))
-    got, want = maintenance.read_current(spark, table), telemetry.rollup_of(readings)
-    assert got.count() == want.count() and got.exceptAll(want.select(got.columns)).isEmpty()
-
-
 def test_model_jobs_are_well_formed(spark, odd):
     scores = models.servo_anomaly_scores(spark, odd)
     assert scores.filter("anomaly_score < 0").count() == 0
@@ -367,32 +357,6 @@ def test_flight_disagreement_summary(spark, odd, ref, ref_control):
         assert g.alert_rows == sum(1 for r in rows if any((r[f"{p}_avg_angle_speed_diff"] or 0) > Decimal("10.00") for p in PAIRS))
 
 
-def test_rollup_merge_is_idempotent(spark, odd):
-    import tempfile
-
-    from servoscope.plans import telemetry
-
-    readings = telemetry.readings(spark, odd, with_broker_time=True)
-    table = os.path.join(tempfile.mkdtemp(prefix="merge-"), "rollup")
-    cut = F.col("broker_time") < F.lit("2026-03-09 00:00:00").cast("timestamp")
-    maintenance.write_version(maintenance.rollup.minute_rollup(readings.filter(cut)), table, 0)
-    maintenance.merge_readings(spark, table, readings, readings.filter(~cut), 1)
-    once = sorted(map(tuple, maintenance.read_current(spark, table).collect()), key=repr)
-    files_before = sorted(p for p in _files(table) if "batch_id=0" in p)
-    maintenance.merge_readings(spark, table, readings, readings.filter(~cut), 1)
-    twice = sorted(map(tuple, maintenance.read_current(spark, table).collect()), key=repr)
-    assert once == twice
-    # Rows of untouched groups live in version 0 and are never rewritten.
-    assert sorted(p for p in _files(table) if "batch_id=0" in p) == files_before
-
-
-def _files(root):
-    out = []
-    for d, _, names in os.walk(root):
-        out += [os.path.join(d, n) for n in names if n.endswith(".parquet")]
-    return out
-
-
 def test_fault_risk_ranks_every_servo_once(spark, odd):
     drones = pd.read_parquet(os.path.join(odd, "drones.parquet"))
     rows = models.fault_risk_scoring(spark, odd).collect()

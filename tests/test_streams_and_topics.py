@@ -48,11 +48,11 @@ def test_control_stream_equals_batch_control(spark, tiny):
     assert _rows(streamed, CONTROL_COLUMNS) == _rows(batch, CONTROL_COLUMNS)
 
 
-def test_views_with_frequent_snapshots_equal_batch(spark, tiny):
+def test_views_with_frequent_merges_equal_batch(spark, tiny):
     readings = telemetry.readings(spark, tiny)
-    streamed = streams.control_table_stream(spark, tiny, compact_every=1)
+    streamed = streams.control_table_stream(spark, tiny, merge_every=2)
     assert _rows(streamed, CONTROL_COLUMNS) == _rows(telemetry.control_of(readings), CONTROL_COLUMNS)
-    rolled = streams.minute_rollup_stream(spark, tiny, compact_every=1)
+    rolled = streams.minute_rollup_stream(spark, tiny, merge_every=2)
     assert _rows(rolled, ROLLUP_COLUMNS) == _rows(telemetry.rollup_of(readings), ROLLUP_COLUMNS)
 
 
@@ -140,6 +140,7 @@ def test_views_when_first_batches_complete_no_minute(spark, tmp_path):
     from servoscope.schemas import MESSAGE_SCHEMA
     from servoscope.sources import topics
     from servoscope.streaming import servo
+    from servoscope.streaming.store import ViewStore
 
     first = [
         _reading("back_left", 0, "bl-1", "2024-01-01 10:00:00+00:00", 1, 60.0, 1.0),
@@ -156,10 +157,10 @@ def test_views_when_first_batches_complete_no_minute(spark, tmp_path):
         "position string, topic string",
     )
     landing = str(tmp_path / "landing")
-    store = servo.ViewStore(str(tmp_path / "views"))
+    store = ViewStore(str(tmp_path / "views"))
     for batch in (first, second, third):
         spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        q = servo.start_views(topics.read_folder_stream(spark, landing, files_per_trigger=1), positions, store, compact_every=2)
+        q = servo.start_views(topics.read_folder_stream(spark, landing, files_per_trigger=1), positions, store, merge_every=2)
         q.awaitTermination()
     rows = servo.control_table(spark, store).collect()
     assert len(rows) == 1
@@ -194,6 +195,7 @@ def test_sliding_windows_same_on_a_stream(spark, tiny, tmp_path):
 def test_repeating_a_batch_leaves_views_unchanged(spark, tmp_path):
     from servoscope.schemas import MESSAGE_SCHEMA
     from servoscope.streaming import servo
+    from servoscope.streaming.store import ViewStore
 
     rows = [
         _reading("back_left", 0, "bl-1", "2024-01-01 10:00:00+00:00", 1, 60.0, 1.0),
@@ -205,9 +207,8 @@ def test_repeating_a_batch_leaves_views_unchanged(spark, tmp_path):
         [(name, f"servo_sys_info_{name}") for name in ("back_left", "back_right", "front_left", "front_right")],
         "position string, topic string",
     )
-    records = ingest.parse_records(spark.createDataFrame(rows, MESSAGE_SCHEMA), positions)
-    updated = servo.streaming_rollup(records)
-    store = servo.ViewStore(str(tmp_path / "views"))
+    messages = spark.createDataFrame(rows, MESSAGE_SCHEMA)
+    store = ViewStore(str(tmp_path / "views"))
 
     def snapshot():
         return (
@@ -216,8 +217,8 @@ def test_repeating_a_batch_leaves_views_unchanged(spark, tmp_path):
             sorted(map(tuple, servo.change_feed(spark, store).collect()), key=repr),
         )
 
-    servo.process_rollup_batch(updated, 0, store)
+    servo.update_views(messages, positions, 0, store)
     first = snapshot()
-    servo.process_rollup_batch(updated, 0, store)
+    servo.update_views(messages, positions, 0, store)
     assert snapshot() == first
     assert len(first[0]) == 1 and len(first[2]) == 1
