@@ -102,10 +102,10 @@ def minute_rollup_from_records(records: DataFrame) -> DataFrame:
     return minute_rollup(ingest.valid_readings(ingest.distinct_records(records)))
 
 
+def newest_order() -> list[Column]:
+    """Newest minute first (nulls first), then vehicle and id."""
+    return [*[F.desc_nulls_first(c) for c in MINUTE_KEYS], F.asc_nulls_first("vehicle"), F.asc_nulls_first("id")]
+
+
 def newest_first(rollup: DataFrame) -> DataFrame:
-    """Order a rollup newest minute first (nulls first), then vehicle and id."""
-    return rollup.orderBy(
-        *[F.col(c).desc_nulls_first() for c in MINUTE_KEYS],
-        F.col("vehicle").asc_nulls_first(),
-        F.col("id").asc_nulls_first(),
-    )
+    return rollup.orderBy(*newest_order())

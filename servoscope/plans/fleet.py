@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from ..functions import gaps
 from ..functions.timebuckets import epoch_minute, start_of_bucket
-from ..operators import sequence
+from ..operators import history, sequence
 from ..schemas import CONTROL_KEY, ID_COLUMNS, MINUTE_KEYS, PAIR_NAMES, POSITIONS, gap_column
 from ..sources import tables
 from . import telemetry
@@ -197,41 +197,85 @@ def normalized_position(position) -> F.Column:
     return F.when(norm.isin(*[name for name, _ in POSITIONS]), norm)
 
 
-def inspection_features(spark: SparkSession, root: str) -> DataFrame:
-    """Per inspection: statistics of the inspected servo's readings before the inspection time.
+def finite_value(c: F.Column) -> F.Column:
+    """The value where it is a finite number, else null."""
+    return F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
 
-    Readings are joined to the (few) inspections of their servo and cut at
-    the inspection time; the planner may broadcast the small inspections side,
-    and otherwise a servo with a large share of the readings is split by
-    adaptive execution's skew handling rather than sent to one task.
-    """
-    insp = inspection_vehicles(tables.inspections(spark, root), tables.drones(spark, root)).select(
-        "inspection_id", "drone_id", normalized_position(F.col("position")).alias("position_norm"), "inspected_at", "vehicle"
-    )
-    r = telemetry.readings(spark, root).select(
-        F.col("vehicle").alias("_v"), F.col("position").alias("_p"), "timestamp", "iterruption_count",
-        "average_angle_speed", "average_angle_momentum",
-    )
-    cond = (F.col("vehicle") == F.col("_v")) & (F.col("position_norm") == F.col("_p")) & (F.col("timestamp") < F.col("inspected_at"))
-
-    def fin(c):
-        return F.when(c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf"))), c)
-
-    # Inner join, then aggregate, then attach to every inspection: the large,
-    # possibly skewed readings side stays on a side adaptive execution can split.
-    stats = insp.select("inspection_id", "vehicle", "position_norm", "inspected_at").join(r, cond, "inner").groupBy(
-        F.col("inspection_id").alias("_i")
-    ).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("iterruption_count").alias("mean_count"),
-        F.avg(fin(F.col("average_angle_speed"))).alias("mean_speed"),
-        F.stddev_samp(fin(F.col("average_angle_speed"))).alias("speed_stddev"),
-        F.avg(fin(F.col("average_angle_momentum"))).alias("mean_momentum"),
-        F.max("timestamp").alias("last_reading"),
-    )
-    joined = insp.join(stats, F.col("inspection_id") == F.col("_i"), "left")
+
+# Speeds are squared relative to a usual one, which keeps their spread exact.
+USUAL_SPEED = 60.0
+
+
+def reading_measures(readings: DataFrame) -> DataFrame:
+    """Per reading, the terms whose sums give counts, means and spread of a servo's history."""
+    speed, momentum, count = finite_value(F.col("average_angle_speed")), finite_value(F.col("average_angle_momentum")), F.col("iterruption_count")
+    known = lambda c: F.when(c.isNotNull(), 1).otherwise(0)
+    return readings.select(
+        "vehicle", F.col("position").alias("position_norm"), "timestamp", F.col("timestamp").alias("last_reading"),
+        F.lit(1).alias("readings"), known(count).alias("count_n"), count.cast("bigint").alias("count_sum"),
+        known(speed).alias("speed_n"), (speed - USUAL_SPEED).alias("speed_sum"), ((speed - USUAL_SPEED) * (speed - USUAL_SPEED)).alias("speed_squares"),
+        known(momentum).alias("momentum_n"), momentum.alias("momentum_sum"),
+    )
+
+
+MEASURES = ["readings", "count_n", "count_sum", "speed_n", "speed_sum", "speed_squares", "momentum_n", "momentum_sum"]
+
+
+def history_means(prefix: str = "") -> list[F.Column]:
+    """mean_count, mean_speed, speed_stddev (sample) and mean_momentum from summed measures; null without values."""
+    c = lambda name: F.col(prefix + name)
+    spread = F.greatest(c("speed_squares") - c("speed_sum") * c("speed_sum") / c("speed_n"), F.lit(0.0))
+    return [
+        F.try_divide(c("count_sum"), c("count_n")).alias("mean_count"),
+        (F.try_divide(c("speed_sum"), c("speed_n")) + USUAL_SPEED).alias("mean_speed"),
+        F.when(c("speed_n") > 1, F.sqrt(spread / (c("speed_n") - 1))).alias("speed_stddev"),
+        F.try_divide(c("momentum_sum"), c("momentum_n")).alias("mean_momentum"),
+    ]
+
+
+def inspection_features(spark: SparkSession, root: str) -> DataFrame:
+    """Per inspection: statistics of the inspected servo's readings before the inspection time, from running sums."""
+    insp = tables.inspections(spark, root).select("inspection_id", "drone_id", normalized_position(F.col("position")).alias("position_norm"), "inspected_at")
+    lookups = inspection_vehicles(insp, tables.drones(spark, root)).filter(F.col("vehicle").isNotNull() & F.col("position_norm").isNotNull())
+    totals = history.totals_before(
+        reading_measures(telemetry.readings(spark, root)), lookups, ["vehicle", "position_norm"], "timestamp", "inspected_at",
+        ["inspection_id", "vehicle"], MEASURES, ("last_reading",),
+    )
+    per_inspection = totals.groupBy(F.col("inspection_id").alias("_i")).agg(*[F.sum(c).alias(c) for c in MEASURES], F.max("last_reading").alias("last_reading"))
+    joined = insp.join(per_inspection, F.col("inspection_id") == F.col("_i"), "left")
     return joined.select(
         "inspection_id", "drone_id", "position_norm", "inspected_at",
-        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"),
-        "mean_count", "mean_speed", "speed_stddev", "mean_momentum", "last_reading",
+        F.coalesce(F.col("readings"), F.lit(0)).cast("bigint").alias("readings"), *history_means(), "last_reading",
+    )
+
+
+def gap_fault_evidence(spark: SparkSession, root: str, thresholds: int = 10) -> DataFrame:
+    """Does disagreement reveal faulty servos? Precision and recall of speed-gap thresholds 0.50, 1.00, ... against inspections.
+
+    An inspection's evidence is the mean speed gap between its servo and the
+    other three in all earlier minutes; inspections without any are left out.
+    """
+    control = telemetry.control_of(telemetry.readings(spark, root))
+    ended = start_of_bucket(*[F.col(c) for c in MINUTE_KEYS]) + F.expr("INTERVAL 1 MINUTE")
+    own = lambda code: F.array_compact(F.array(*[F.col(gap_column(p, "speed")) for p in PAIR_NAMES if code in p.split("_")]))
+    sides = [F.struct(F.lit(name).alias("position_norm"), own(code).alias("gaps")) for name, code in POSITIONS]
+    long = control.select("vehicle", ended.alias("ended"), F.inline(F.array(*sides)))
+    total = F.aggregate("gaps", F.lit(0).cast("decimal(18,2)"), lambda a, b: (a + b).cast("decimal(18,2)"))
+    measured = long.select("vehicle", "position_norm", "ended", total.alias("gap_sum"), F.size("gaps").alias("gap_count")).filter(F.col("gap_count") > 0)
+    insp = tables.inspections(spark, root).select("inspection_id", "drone_id", normalized_position(F.col("position")).alias("position_norm"), "inspected_at", "servo_fault")
+    lookups = inspection_vehicles(insp, tables.drones(spark, root).select("drone_id", "drone_key").distinct()).filter(F.col("vehicle").isNotNull() & F.col("position_norm").isNotNull())
+    totals = history.totals_before(measured, lookups, ["vehicle", "position_norm"], "ended", "inspected_at", ["inspection_id", "vehicle", "servo_fault"], ["gap_sum", "gap_count"], inclusive=True)
+    evidence = totals.groupBy("inspection_id", "servo_fault").agg(F.sum("gap_sum").alias("gap_sum"), F.sum("gap_count").alias("gap_count"))
+    faulty = F.col("servo_fault") == 1
+    limits = [f"{k / 2:.2f}" for k in range(1, thresholds + 1)]
+    above = lambda limit: F.col("gap_sum") > F.lit(limit).cast("decimal(11,2)") * F.col("gap_count").cast("decimal(20,0)")
+    counted = evidence.agg(
+        F.count(F.lit(1)).alias("inspections"), F.count(F.when(faulty, 1)).alias("faulty"),
+        *[F.count(F.when(above(x), 1)).alias(f"flagged_{k}") for k, x in enumerate(limits)],
+        *[F.count(F.when(above(x) & faulty, 1)).alias(f"hits_{k}") for k, x in enumerate(limits)],
+    )
+    rows = [F.struct(F.lit(x).cast("decimal(11,2)").alias("threshold"), F.col(f"flagged_{k}").alias("flagged"), F.col(f"hits_{k}").alias("hits")) for k, x in enumerate(limits)]
+    return counted.select("inspections", "faulty", F.inline(F.array(*rows))).select(
+        "threshold", "inspections", "faulty", "flagged", "hits",
+        F.try_divide("hits", "flagged").alias("precision"), F.try_divide("hits", "faulty").alias("recall"),
     )

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.timebuckets import epoch_minute
-from ..operators import ranking, smoothing
+from ..operators import history, ranking, smoothing
 from ..schemas import CONTROL_KEY, COORDINATES, MOMENTUM_GAPS, POSITIONS, ROLLUP_KEY, SPEED_GAPS
 from ..sources import tables
 from . import fleet, telemetry
@@ -142,29 +142,33 @@ def minute_profile_clusters(spark: SparkSession, root: str, k: int = PROFILES, s
 
 
 def servo_features(readings: DataFrame, servos: DataFrame, key: list[str], recent_hours: int = 24) -> DataFrame:
-    """Features of each servo (row of ``servos``: vehicle, position_norm, cut_time, unique ``key``) from its readings before cut_time."""
-    r = readings.select(
-        F.col("vehicle").alias("_v"), F.col("position").alias("_p"), "timestamp",
-        "iterruption_count", "average_angle_speed", "average_angle_momentum",
+    """Features of each servo (row of ``servos``: vehicle, position_norm, cut_time, unique ``key``) from its readings before cut_time.
+
+    They follow from running sums up to cut_time and up to ``recent_hours`` before it.
+    """
+    above = lambda c, limit: F.when(F.col(c) > limit, 1).otherwise(0)
+    measured = fleet.reading_measures(readings).select(
+        "*",
+        above("speed_sum", SPEED_RANGE[1] - fleet.USUAL_SPEED).alias("high_speed"),
+        above("momentum_sum", 2.0).alias("high_momentum"),
+        above("count_sum", 10).alias("high_count"),
+    )
+    measures = [*fleet.MEASURES, "high_speed", "high_momentum", "high_count"]
+    times = servos.select(*dict.fromkeys([*key, "vehicle", "position_norm"]), F.col("cut_time").alias("at"), F.lit(1).alias("whole")).unionByName(
+        servos.select(*dict.fromkeys([*key, "vehicle", "position_norm"]), (F.col("cut_time") - F.expr(f"INTERVAL {recent_hours} HOURS")).alias("at"), F.lit(0).alias("whole"))
+    )
+    totals = history.totals_before(measured, times, ["vehicle", "position_norm"], "timestamp", "at", [*key, "whole"], measures)
+    whole = F.col("whole") == 1
+    sums = totals.groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
+        *[F.sum(F.when(whole, F.col(c))).alias(c) for c in measures],
+        *[F.sum(F.when(whole, F.col(c)).otherwise(-F.col(c))).alias(f"recent_{c}") for c in measures],
     )
-    cond = (F.col("vehicle") == F.col("_v")) & (F.col("position_norm") == F.col("_p")) & (F.col("timestamp") < F.col("cut_time"))
-    speed = F.when(finite(F.col("average_angle_speed")), F.col("average_angle_speed"))
-    momentum = F.when(finite(F.col("average_angle_momentum")), F.col("average_angle_momentum"))
-    recent = F.col("timestamp") >= F.col("cut_time") - F.expr(f"INTERVAL {recent_hours} HOURS")
-    # Inner join and aggregate first, then attach to every servo, so the
-    # readings side of the join can be split if one servo is hot.
-    stats = servos.join(r, cond, "inner").groupBy(*[F.col(k).alias(f"_k_{k}") for k in key]).agg(
-        F.count(F.lit(1)).alias("readings"),
-        F.avg("iterruption_count").alias("mean_count"),
-        F.avg(speed).alias("mean_speed"),
-        F.stddev_samp(speed).alias("speed_stddev"),
-        F.avg(momentum).alias("mean_momentum"),
-        F.avg(F.when(speed.isNotNull(), (speed > SPEED_RANGE[1]).cast("double"))).alias("high_speed_share"),
-        F.avg(F.when(momentum.isNotNull(), (momentum > 2.0).cast("double"))).alias("high_momentum_share"),
-        F.avg(F.when(F.col("iterruption_count").isNotNull(), (F.col("iterruption_count") > 10).cast("double"))).alias("high_count_share"),
-        F.avg(F.when(recent, speed)).alias("recent_speed"),
-        F.avg(F.when(recent, momentum)).alias("recent_momentum"),
-        F.avg(F.when(recent, F.col("iterruption_count"))).alias("recent_count"),
+    stats = sums.select(
+        *[f"_k_{k}" for k in key], "readings", *fleet.history_means(),
+        *[F.try_divide(f"high_{c}", f"{c}_n").alias(f"high_{c}_share") for c in ("speed", "momentum", "count")],
+        (F.try_divide("recent_speed_sum", "recent_speed_n") + fleet.USUAL_SPEED).alias("recent_speed"),
+        F.try_divide("recent_momentum_sum", "recent_momentum_n").alias("recent_momentum"),
+        F.try_divide("recent_count_sum", "recent_count_n").alias("recent_count"),
     )
     match = None
     for k in key:

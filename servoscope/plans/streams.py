@@ -12,7 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -20,10 +20,11 @@ from .. import config
 from ..functions.timebuckets import minute_keys, utc_date
 from ..operators import ingest
 from ..operators.rollup import round_mean
-from ..schemas import COORDINATES
+from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, COORDINATES
 from ..sources import tables, topics
 from ..streaming import servo
 from ..streaming.store import ViewStore
+from .maintenance import broker_days
 
 DELIVERIES = 4
 
@@ -85,6 +86,60 @@ def control_change_feed(spark: SparkSession, root: str) -> DataFrame:
     return servo.change_feed(spark, _views(spark, root, "control_change_feed"))
 
 
+def rebuilt_control(messages: DataFrame) -> DataFrame:
+    """The control table from change messages alone, as a consumer of the feed keeps it.
+
+    Messages may come in any order and more than once: each control row takes
+    the values of its message with the largest ``batch_id``.
+    """
+    rows = messages.select("batch_id", F.from_json("after", CONTROL_SCHEMA).alias("row")).filter(F.col("row").isNotNull())
+    return servo.newest_control(rows.select("row.*", "batch_id")).select(*CONTROL_COLUMNS)
+
+
+def control_feed_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the control table's changes, then rebuild and write the table from nothing but these messages."""
+    store = _views(spark, root, "control_feed_replay")
+    path = os.path.join(store.root, "rebuilt")
+    rebuilt_control(servo.change_feed(spark, store)).write.partitionBy("recordered_date").parquet(path)
+    return spark.read.schema(CONTROL_SCHEMA).parquet(path).select(*CONTROL_COLUMNS)
+
+
+def control_settling_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How the control table settles: its rows per event date after each broker day, the new and the revised ones among them.
+
+    The topics stream in by broker day. While the query runs, the view
+    ``servo_sys_info_agg`` is counted by name after each day; which rows are
+    new or revised comes from the change feed.
+    """
+    config.configure(spark)
+    positions = tables.servo_positions(spark, root)
+    messages = tables.servo_messages(spark, root).join(positions.select("topic"), "topic", "left_semi")
+    store = ViewStore(config.work_dir(spark, "control_settling_daily"))
+    landing = topics.Landing(spark, messages.withColumn("delivery", utc_date(F.col("timestamp"))), store.root)
+    counts, ends = [], []
+
+    def look(day: object) -> None:
+        ends.append((day, max(v.batch for v in store.versions(spark))))
+        found = spark.table("servo_sys_info_agg").groupBy("recordered_date").count().collect()
+        counts.extend((day, date, n) for date, n in found)
+
+    replay(spark, landing, broker_days(messages), lambda stream: servo.start_views(stream, positions, store, AT_ONCE), look)
+
+    upto = spark.createDataFrame(ends, "as_of date, last_batch bigint")
+    upto = upto.withColumn("first_batch", F.coalesce(F.lag("last_batch").over(Window.orderBy("as_of")) + 1, F.lit(0)))
+    feed = servo.change_feed(spark, store).join(F.broadcast(upto), F.col("batch_id").between(F.col("first_batch"), F.col("last_batch")))
+    key = F.from_json("after", CONTROL_SCHEMA)
+    per_row = feed.select("as_of", "batch_id", "before", "after", *[key[c].alias(c) for c in CONTROL_KEY]).groupBy("as_of", *CONTROL_KEY).agg(
+        F.min_by(F.struct("before"), "batch_id")["before"].alias("before"), F.max_by("after", "batch_id").alias("after")
+    )
+    changed = per_row.groupBy("as_of", "recordered_date").agg(
+        F.count(F.when(F.col("before").isNull(), 1)).alias("inserted"),
+        F.count(F.when(F.col("before") != F.col("after"), 1)).alias("revised"),
+    )
+    known = spark.createDataFrame(counts, "as_of date, recordered_date date, control_rows bigint").join(changed, ["as_of", "recordered_date"], "left")
+    return known.select("as_of", "recordered_date", "control_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "revised")])
+
+
 def stream_record_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic records onward with each (topic, partition, offset) delivered once, across a restart."""
     store = _replayed(spark, root, "stream_record_dedup", lambda stream, s: servo.start_records(stream, s, AT_ONCE))

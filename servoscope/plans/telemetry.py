@@ -14,11 +14,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..operators import align, ingest, rollup
-from ..schemas import CONTROL_COLUMNS, CONTROL_SCHEMA, INGEST_SCHEMA, POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_SCHEMA, TOPIC_PREFIX
+from ..operators import align, ingest, ranking, rollup
+from ..schemas import CONTROL_COLUMNS, CONTROL_SCHEMA, INGEST_SCHEMA, PAIRS, POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_SCHEMA, TOPIC_PREFIX
 from ..sources import tables
 
 
+KEPT_INGEST = "servo_ingest"
+
+# An independent statement of the control table over a stored rollup in plain SQL (DuckDB dialect).
+CONTROL_FROM_STORED_ROLLUP_SQL = f"""
+WITH timed AS (
+    SELECT * FROM stored_rollup
+    WHERE recordered_date IS NOT NULL AND recordered_hour IS NOT NULL AND recordered_minute IS NOT NULL
+), {", ".join(f"{code} AS (SELECT * FROM timed WHERE position = '{name}')" for name, code in POSITIONS)}
+SELECT bl.vehicle, bl.recordered_date, bl.recordered_hour, bl.recordered_minute,
+       {", ".join(
+           f"CAST(abs({a}.recordered_avg_angle_{metric} - {b}.recordered_avg_angle_{metric}) AS DECIMAL(11,2)) AS {a}_{b}_avg_angle_{metric}_diff"
+           for metric in ("momentum", "speed") for a, b in PAIRS
+       )},
+       CAST({" + ".join(f"{code}.total_iterruption_count" for _, code in POSITIONS)} AS BIGINT) AS total_iterruption_count,
+       {", ".join(f"{code}.id AS {code}_id" for _, code in POSITIONS)}
+FROM bl {" ".join(
+    f"JOIN {code} ON bl.vehicle IS NOT DISTINCT FROM {code}.vehicle AND bl.recordered_date = {code}.recordered_date "
+    f"AND bl.recordered_hour = {code}.recordered_hour AND bl.recordered_minute = {code}.recordered_minute"
+    for _, code in POSITIONS[1:]
+)}
+"""
+
+
 def parsed_records(spark: SparkSession, root: str) -> DataFrame:
     """Every record row on the four servo topics, decoded, with its reason if invalid."""
     config.configure(spark)
@@ -40,11 +63,27 @@ def ingest_tables(
 
 
 def readings(spark: SparkSession, root: str, with_broker_time: bool = False) -> DataFrame:
-    """Valid readings, one row per distinct record, from a fresh detail table."""
+    """Valid readings, one row per distinct record.
+
+    If the data folder holds an ingest table (``servo_ingest.parquet``, see
+    :func:`keep_ingest`), it is read; otherwise the raw records are decoded
+    into a fresh one.
+    """
+    config.configure(spark)
     extra = ("broker_time",) if with_broker_time else ()
+    kept = tables.table_path(root, KEPT_INGEST)
+    if tables.exists(spark, kept):
+        return read_detail(spark, kept, extra)
     return ingest_tables(spark, root, "readings", extra)[0]
 
 
+def keep_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Decode all records once and keep the result in the data folder, for all later reports over it. Returns the detail table."""
+    path = tables.table_path(root, KEPT_INGEST)
+    write_ingest(parsed_records(spark, root), path)
+    return read_detail(spark, path)
+
+
 def rollup_of(readings_df: DataFrame) -> DataFrame:
     return rollup.minute_rollup(readings_df)
 
@@ -117,6 +156,48 @@ def register_views(readings_df: DataFrame, rollup_df: DataFrame, control_df: Dat
     control_df.createOrReplaceTempView(f"{TOPIC_PREFIX}agg")
 
 
+def write_control(control: DataFrame, path: str) -> DataFrame:
+    """Write a control table partitioned by date, so daily readers prune to their days, and read it back."""
+    control.write.mode("overwrite").partitionBy("recordered_date").parquet(path)
+    return control.sparkSession.read.schema(CONTROL_SCHEMA).parquet(path).select(*CONTROL_COLUMNS)
+
+
+def control_from_stored_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The control table from a kept minute rollup (``stored_rollup``, in one file or partitioned by date), without raw records."""
+    config.configure(spark)
+    kept = spark.read.schema(ROLLUP_SCHEMA).parquet(tables.table_path(root, "stored_rollup"))
+    return write_control(align.control_table(kept), os.path.join(config.work_dir(spark, "control_from_stored_rollup"), "control"))
+
+
+def position_views(spark: SparkSession, root: str) -> DataFrame:
+    """Serve each position's parsed readings, detail and rollup by name, and list all their rows.
+
+    Detail and rollup are stored once, and the views read these tables. Each
+    output row names its view and the view's columns; rows of the rollup views
+    are numbered newest first.
+    """
+    config.configure(spark)
+    readings_df = readings(spark, root)
+    path = os.path.join(config.work_dir(spark, "position_views"), "rollup")
+    rollup_of(readings_df).write.partitionBy("recordered_date").parquet(path)
+    rollup_df = spark.read.schema(ROLLUP_SCHEMA).parquet(path).select(*ROLLUP_COLUMNS)
+    register_views(readings_df, rollup_df, align.control_table(rollup_df))
+    rows = None
+    for position, _ in POSITIONS:
+        for kind in ("parsed", "parsed_general", "parsed_agg"):
+            name = f"{TOPIC_PREFIX}{position}_{kind}"
+            view = spark.table(name)
+            columns = F.array(*[F.lit(c) for c in view.columns]).alias("columns")
+            if kind == "parsed_agg":
+                view = ranking.number_rows(view, rollup.newest_order())
+            found = view.select(F.lit(name).alias("view"), columns, "*")
+            rows = found if rows is None else rows.unionByName(found, allowMissingColumns=True)
+    return rows.select(
+        "view", "columns", "row_number", "vehicle", "id", "iterruption_count", "average_angle_speed", "average_angle_momentum", "timestamp",
+        *[c for c in ROLLUP_COLUMNS if c not in ("vehicle", "position", "id")],
+    )
+
+
 def control_table(spark: SparkSession, root: str) -> DataFrame:
     """Flagship: how far apart the four servos of each vehicle were in each minute.
 
@@ -132,7 +213,6 @@ def control_table(spark: SparkSession, root: str) -> DataFrame:
     rollup_df = rollup.minute_rollup_from_records(records)
     control_df = align.control_table(rollup_df)
     path = os.path.join(config.work_dir(spark, "control_table"), "control")
-    control_df.write.mode("overwrite").partitionBy("recordered_date").parquet(path)
-    written = spark.read.schema(CONTROL_SCHEMA).parquet(path).select(*CONTROL_COLUMNS)
+    written = write_control(control_df, path)
     register_views(readings_df, rollup_df, written)
     return written

@@ -164,8 +164,8 @@ def update_views(messages: DataFrame, positions: DataFrame, batch_id: int, store
     spark = messages.sparkSession
     versions = _sums(messages, positions, batch_id, store, merge_every)
     touched = stored(spark, store, "sums", versions[-1:]).filter(F.col("recordered_date").isNotNull()).select("vehicle", *MINUTE_KEYS).distinct()
-    # The days a batch touches: a short list, which limits what is read of the stored tables.
-    dates = [r[0] for r in touched.select("recordered_date").distinct().collect()]
+    # The days a batch touches limit what is read of the stored tables.
+    dates = store.days(spark, versions[-1])
     if dates:
         in_days = F.col("recordered_date").isin(dates)
         minutes = _on_minutes(stored(spark, store, "sums", versions).filter(in_days), touched)

@@ -12,6 +12,7 @@ import json
 import os
 import uuid
 from dataclasses import dataclass, field
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,12 @@ class ViewStore:
     def checkpoint(self, name: str) -> str:
         return os.path.join(self.root, "_checkpoints", name)
 
+    def days(self, spark: SparkSession, version: Version) -> list[date]:
+        """The dates that a version partitioned by date holds, as its folders name them."""
+        fs, path = filesystem(spark, os.path.join(self.root, version.table, version.folder))
+        names = [entry.getPath().getName().split("=")[-1] for entry in fs.listStatus(path) if entry.isDirectory()]
+        return sorted(date.fromisoformat(name) for name in names if name[:1].isdigit())
+
     def versions(self, spark: SparkSession, before: int | None = None) -> list[Version]:
         """Versions in force; with ``before``, only those of earlier batches, which a repeated batch starts from."""
         pointer = os.path.join(self.root, "current.json")

@@ -303,7 +303,8 @@ def test_resume_ingest_reads_from_commit(spark, odd):
 def test_consumers_go_on_after_their_own_commits(spark, odd, tmp_path):
     first = messaging.servo_resume_ingest(spark, odd, state=str(tmp_path / "servo")).count()
     assert first > 0
-    assert messaging.servo_resume_ingest(spark, odd, state=str(tmp_path / "servo")).count() == first
+    assert messaging.servo_resume_ingest(spark, odd, state=str(tmp_path / "servo")).count() == 0
+    assert messaging.ingested(spark, str(tmp_path / "servo")).filter("outcome = 'valid'").count() == first
     assert messaging.text_subscribe(spark, odd, state=str(tmp_path / "text")).count() > 0
     assert messaging.text_subscribe(spark, odd, state=str(tmp_path / "text")).count() == 0
 
