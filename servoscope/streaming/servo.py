@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..config import configure
 from ..operators import align, ingest, offsets, rollup
-from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, COORDINATES, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS
+from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, COORDINATES, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS, TOPIC_PREFIX
 from .store import Version, ViewStore, newest
 
 MERGE_EVERY = 20
@@ -236,10 +236,31 @@ def start_detail(messages: DataFrame, positions: DataFrame, store: ViewStore, tr
     return _start(messages, store, "detail", trigger, lambda batch, n: add_detail(batch, positions, n, store, merge_every), lambda: register_detail(session, store))
 
 
-def start_views(messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:
-    """Maintain rollup, control table and change feed from a stream of topic records, readable by name throughout."""
+def change_messages(changes: DataFrame) -> DataFrame:
+    """Change rows as unkeyed UTF-8 JSON messages for the topic of the control table."""
+    value = F.to_json(F.struct("batch_id", "before", "after"), {"ignoreNullFields": "false"})
+    return changes.select(F.lit(f"{TOPIC_PREFIX}agg").alias("topic"), F.lit(None).cast("binary").alias("key"), F.encode(value, "UTF-8").alias("value"))
+
+
+def start_views(
+    messages: DataFrame, positions: DataFrame, store: ViewStore, trigger: dict | None = None, merge_every: int = MERGE_EVERY,
+    publish: Callable[[DataFrame], None] | None = None,
+) -> StreamingQuery:
+    """Maintain rollup, control table and change feed from a stream of topic records, readable by name throughout.
+
+    ``publish`` gets the change messages (topic, key, value) of each batch, for
+    a broker say (``topics.write_kafka``). They are sent before the batch ends,
+    so a batch that runs again sends them again.
+    """
     session = messages.sparkSession
-    return _start(messages, store, "views", trigger, lambda batch, n: update_views(batch, positions, n, store, merge_every), lambda: register_views(session, store))
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        update_views(batch, positions, batch_id, store, merge_every)
+        if publish:
+            now = [v for v in store.versions(session) if v.table == "changes" and v.batch == batch_id]
+            publish(change_messages(stored(session, store, "changes", now)))
+
+    return _start(messages, store, "views", trigger, update, lambda: register_views(session, store))
 
 
 def start_records(messages: DataFrame, store: ViewStore, trigger: dict | None = None, merge_every: int = MERGE_EVERY) -> StreamingQuery:

@@ -112,8 +112,16 @@ def test_text_round_trip_and_pacing(spark, tiny):
     published = messaging.demo_texts(spark, tiny)
     assert Counter(r.text for r in read.collect()) == Counter(r.text for r in published.collect())
     assert read.filter(F.col("text_error").isNotNull()).count() == 0
-    paced = messaging.text_publish(spark, tiny, per_trigger=100)
-    assert paced.count() == published.count()
+
+
+def test_publishing_keeps_its_pace_and_order(spark, tmp_path):
+    rows = [("copy", p, n, None, None, f"{p} {n}".encode()) for p in (1, 0) for n in range(0, 150, 3)]
+    given = spark.createDataFrame(rows, "topic string, partition int, offset long, timestamp timestamp, key binary, value binary").repartition(4)
+    order = [F.col("partition"), F.col("offset")]
+    found = messaging.publish_paced(given, order, str(tmp_path / "topic"), per_trigger=30).orderBy("trigger", *order).collect()
+    assert [(r.partition, r.offset, bytes(r.value)) for r in found] == sorted((p, n, v) for _, p, n, _, _, v in rows)
+    assert list(Counter(r.trigger for r in found).values()) == [30, 30, 30, 10]
+    assert messaging.publish_paced(given.limit(0), order, str(tmp_path / "empty"), per_trigger=30).count() == 0
 
 
 def test_text_subscribe_starts_at_commit(spark, tiny):
@@ -158,9 +166,10 @@ def test_views_when_first_batches_complete_no_minute(spark, tmp_path):
     )
     landing = str(tmp_path / "landing")
     store = ViewStore(str(tmp_path / "views"))
+    sent = []
     for batch in (first, second, third):
         spark.createDataFrame(batch, MESSAGE_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
-        q = servo.start_views(topics.read_folder_stream(spark, landing, files_per_trigger=1), positions, store, merge_every=2)
+        q = servo.start_views(topics.read_folder_stream(spark, landing, files_per_trigger=1), positions, store, merge_every=2, publish=lambda m: sent.extend(m.collect()))
         q.awaitTermination()
     rows = servo.control_table(spark, store).collect()
     assert len(rows) == 1
@@ -171,6 +180,7 @@ def test_views_when_first_batches_complete_no_minute(spark, tmp_path):
     ]
     feed = servo.change_feed(spark, store).orderBy("batch_id").collect()
     assert [m.before is None for m in feed] == [True, False]
+    assert [(m.topic, m.key, json.loads(bytes(m.value))) for m in sent] == [("servo_sys_info_agg", None, r.asDict()) for r in feed]
 
 
 def test_sliding_windows_same_on_a_stream(spark, tiny, tmp_path):
