@@ -15,7 +15,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import Imputer, StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .. import config
@@ -30,6 +30,8 @@ EWMA_ALPHA = 0.1
 PROFILES = 4
 CHANGE_WINDOW_MINUTES = 10
 CHANGE_MIN_SHIFT = 5.0
+CHANGE_MIN_MINUTES = 4
+USUAL_SHARE = 0.98
 FEATURES = [
     "readings", "mean_count", "mean_speed", "speed_stddev", "mean_momentum",
     "high_speed_share", "high_momentum_share", "high_count_share", "recent_speed", "recent_momentum", "recent_count",
@@ -52,14 +54,14 @@ def ewma_speed(spark: SparkSession, root: str, alpha: float = EWMA_ALPHA) -> Dat
     return smoothed.select(*COORDINATES, "vehicle", "id", "ewma")
 
 
-def servo_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
-    """Score every sensor minute against the fleet: robust z-scores of speed, momentum and interruptions.
+def anomaly_scores(rollup: DataFrame) -> DataFrame:
+    """Score every rollup minute against the fleet: robust z-scores of speed, momentum and interruptions.
 
     Per position, the fleet's median and median absolute deviation of each
     rollup metric (approximate quantiles, one small row per position) set
     the scale; a minute's score is the largest absolute z-score.
     """
-    roll = telemetry.rollup_of(telemetry.readings(spark, root)).filter(F.col("recordered_date").isNotNull())
+    roll = rollup.filter(F.col("recordered_date").isNotNull())
     metrics = {
         "speed": F.col("recordered_avg_angle_speed").cast("double"),
         "momentum": F.col("recordered_avg_angle_momentum").cast("double"),
@@ -81,32 +83,43 @@ def servo_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return out.withColumn("anomaly_score", score)
 
 
-def speed_changepoints(spark: SparkSession, root: str, window: int = CHANGE_WINDOW_MINUTES, min_shift: float = CHANGE_MIN_SHIFT) -> DataFrame:
+def servo_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How unusual each sensor minute is against the fleet."""
+    return anomaly_scores(telemetry.rollup_of(telemetry.readings(spark, root)))
+
+
+def _median(values: Column) -> Column:
+    """Median of an array; null if it is empty."""
+    ordered, n = F.sort_array(values), F.size(values)
+    middle = lambda k: F.get(ordered, F.floor(k / 2).cast("int"))
+    return (middle(n - 1) + middle(n)) / 2
+
+
+def changepoints(readings: DataFrame, window: int = CHANGE_WINDOW_MINUTES, min_shift: float = CHANGE_MIN_SHIFT) -> DataFrame:
     """Minutes where a sensor's speed level shifts lastingly.
 
-    For each sensor minute, the mean speed of the ``window`` minutes before
-    is compared with the ``window`` minutes from it on (range windows over
-    the minute index of one sensor process). A change point is a minute
-    whose shift exceeds ``min_shift`` and is the largest within its own
-    window on both sides.
+    A level is the median of a sensor's minute means, so single wild readings
+    don't move it. The level of the ``window`` minutes before a minute is
+    compared with that of the ``window`` minutes from it on; both must hold at
+    least ``CHANGE_MIN_MINUTES`` minutes. Among minutes within ``window`` that
+    shift by more than ``min_shift``, the change point is the one that best
+    parts minutes near the old level from those near the new one.
     """
-    r = telemetry.readings(spark, root).filter(
-        F.col("id").isNotNull() & F.col("timestamp").isNotNull() & finite(F.col("average_angle_speed"))
-    )
-    per_minute = r.groupBy("vehicle", "position", "id", epoch_minute(F.col("timestamp")).alias("m")).agg(
-        F.sum("average_angle_speed").alias("s"), F.count(F.lit(1)).alias("n")
-    )
+    r = readings.filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull() & finite(F.col("average_angle_speed")))
+    per_minute = r.groupBy("vehicle", "position", "id", epoch_minute(F.col("timestamp")).alias("m")).agg(F.avg("average_angle_speed").alias("speed"))
     w = Window.partitionBy("vehicle", "position", "id").orderBy("m")
-    before = w.rangeBetween(-window, -1)
-    after = w.rangeBetween(0, window - 1)
-    level = per_minute.select(
+    sides = per_minute.select(
         "vehicle", "position", "id", "m",
-        (F.sum("s").over(before) / F.sum("n").over(before)).alias("level_before"),
-        (F.sum("s").over(after) / F.sum("n").over(after)).alias("level_after"),
-    ).withColumn("shift", F.col("level_after") - F.col("level_before"))
-    around = w.rangeBetween(-window, window)
-    peaks = level.withColumn("_peak", F.max(F.abs(F.col("shift"))).over(around))
-    found = peaks.filter((F.abs(F.col("shift")) > min_shift) & (F.abs(F.col("shift")) == F.col("_peak")))
+        F.collect_list("speed").over(w.rangeBetween(-window, -1)).alias("_before"), F.collect_list("speed").over(w.rangeBetween(0, window - 1)).alias("_after"),
+    )
+    level = sides.withColumn("level_before", _median(F.col("_before"))).withColumn("level_after", _median(F.col("_after")))
+    level = level.withColumn("shift", F.col("level_after") - F.col("level_before"))
+    nearer = lambda values, own, other: F.size(F.filter(values, lambda x: F.abs(x - F.col(own)) < F.abs(x - F.col(other))))
+    parted = nearer("_before", "level_before", "level_after") + nearer("_after", "level_after", "level_before")
+    enough = (F.size("_before") >= CHANGE_MIN_MINUTES) & (F.size("_after") >= CHANGE_MIN_MINUTES)
+    rank = F.when(enough & (F.abs("shift") > min_shift), F.struct(parted / (F.size("_before") + F.size("_after")), F.abs("shift"), "m"))
+    peaks = level.withColumn("_rank", rank).withColumn("_best", F.max("_rank").over(w.rangeBetween(-window, window)))
+    found = peaks.filter(F.col("_rank") == F.col("_best"))
     return found.select(
         "vehicle", "position", "id",
         F.timestamp_micros(F.col("m") * F.lit(60_000_000)).alias("change_time"),
@@ -114,15 +127,24 @@ def speed_changepoints(spark: SparkSession, root: str, window: int = CHANGE_WIND
     )
 
 
-def minute_profile_clusters(spark: SparkSession, root: str, k: int = PROFILES, seed: int = 7) -> DataFrame:
+def speed_changepoints(spark: SparkSession, root: str) -> DataFrame:
+    """Lasting shifts of a sensor's speed, which mark wear or recalibration."""
+    return changepoints(telemetry.readings(spark, root))
+
+
+def gap_profiles(control: DataFrame, k: int = PROFILES, seed: int = 7) -> DataFrame:
     """Cluster control rows by their twelve pair gaps (k-means on standardised gaps) and label each row.
 
-    Missing gaps are imputed with the column mean; the row's distance to its
+    Each gap counts as at most its ``USUAL_SHARE`` quantile, so a few wild
+    readings don't take a profile of their own. Missing gaps are imputed with the column mean; the row's distance to its
     profile centre is reported so unusual rows stand out.
     """
-    control = telemetry.control_of(telemetry.readings(spark, root))
     gap_cols = [*SPEED_GAPS, *MOMENTUM_GAPS]
     rows = control.select(*CONTROL_KEY, *[F.col(c).cast("double").alias(c) for c in gap_cols])
+    limits = rows.agg(*[F.percentile_approx(c, USUAL_SHARE, 10000).alias(c) for c in gap_cols]).first()
+    if limits[0] is None:
+        return rows.limit(0).select(*CONTROL_KEY, F.lit(0).alias("profile"), F.lit(0.0).alias("distance"))
+    rows = rows.select(*CONTROL_KEY, *[F.when(F.col(c).isNotNull(), F.least(F.col(c), F.lit(limits[c]))).alias(c) for c in gap_cols])
     filled = [f"{c}_f" for c in gap_cols]
     model = Pipeline(
         stages=[
@@ -141,6 +163,11 @@ def minute_profile_clusters(spark: SparkSession, root: str, k: int = PROFILES, s
     return labelled.select(*CONTROL_KEY, F.col("profile").cast("int"), dist.alias("distance"))
 
 
+def minute_profile_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Typical ways in which the four servos disagree, and the one each control row shows."""
+    return gap_profiles(telemetry.control_of(telemetry.readings(spark, root)))
+
+
 def servo_features(readings: DataFrame, servos: DataFrame, key: list[str], recent_hours: int = 24) -> DataFrame:
     """Features of each servo (row of ``servos``: vehicle, position_norm, cut_time, unique ``key``) from its readings before cut_time.
 

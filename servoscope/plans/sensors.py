@@ -56,20 +56,34 @@ def sensor_sessions(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def id_changes(readings: DataFrame) -> DataFrame:
+    """Each reading of a vehicle position whose sensor id differs from that of the reading before.
+
+    Readings are first reduced to one row per minute with its first and last
+    reading. Changes between minutes follow from these rows alone; only minutes
+    that hold several ids are ordered reading by reading.
+    """
+    place = ["vehicle", "position"]
+    r = readings.filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull()).select(
+        *place, epoch_minute(F.col("timestamp")).alias("m"), "id", F.struct("timestamp", *COORDINATES, "id").alias("at")
+    )
+    minutes = r.groupBy(*place, "m").agg(F.min("at").alias("at"), F.max("at").alias("last"), (F.min("id") != F.max("id")).alias("mixed"))
+    between = minutes.select(*place, "at", F.lag("last").over(Window.partitionBy(*place).orderBy("m")).alias("before"))
+    mixed = minutes.filter("mixed").select(*[F.col(c).alias(f"_{c}") for c in [*place, "m"]])
+    same = F.col("vehicle").eqNullSafe(F.col("_vehicle")) & (F.col("position") == F.col("_position")) & (F.col("m") == F.col("_m"))
+    inside = r.join(mixed, same, "left_semi").select(*place, "at", F.lag("at").over(Window.partitionBy(*place, "m").orderBy("at")).alias("before"))
+    return between.unionByName(inside).filter(F.col("at.id") != F.col("before.id"))
+
+
 def sensor_restart_events(spark: SparkSession, root: str) -> DataFrame:
     """Each time a vehicle position switches to a new sensor id (a servo restart or a new flight)."""
-    r = _readings(spark, root).filter(F.col("id").isNotNull() & F.col("timestamp").isNotNull())
-    r = r.select("vehicle", "position", "id", "timestamp", *COORDINATES)
-    seq = sequence.with_previous(
-        r, ["vehicle", "position"], ["timestamp", *COORDINATES], _hour_bucket(F.col("timestamp")), ["id", "timestamp"]
-    )
-    return seq.filter(F.col("prev_id").isNotNull() & (F.col("id") != F.col("prev_id"))).select(
+    return id_changes(_readings(spark, root)).select(
         "vehicle",
         "position",
-        F.col("timestamp").alias("first_new_time"),
-        F.col("id").alias("new_id"),
-        F.col("prev_id").alias("old_id"),
-        F.col("prev_timestamp").alias("last_old_time"),
+        F.col("at.timestamp").alias("first_new_time"),
+        F.col("at.id").alias("new_id"),
+        F.col("before.id").alias("old_id"),
+        F.col("before.timestamp").alias("last_old_time"),
     )
 
 
@@ -91,55 +105,30 @@ def reporting_gaps(spark: SparkSession, root: str, seconds: float = REPORTING_GA
     )
 
 
-def flight_readings(readings: DataFrame, break_seconds: int = FLIGHT_BREAK_SECONDS) -> DataFrame:
-    """Readings with a non-null time, each labelled with the start of its flight.
+def flights_of(readings: DataFrame, break_seconds: int = FLIGHT_BREAK_SECONDS) -> DataFrame:
+    """Flights of each vehicle: a silence of more than ``break_seconds`` (over a minute) between readings ends one.
 
-    A flight starts at a vehicle's first reading and at every reading more
-    than ``break_seconds`` after the previous one (all positions together).
+    Such a silence can't lie inside a minute, so readings are first reduced to
+    one row per vehicle minute, and only these rows are put in order.
     """
-    r = readings.filter(F.col("timestamp").isNotNull()).select(
-        "vehicle", "position", "id", "timestamp", *COORDINATES
-    )
-    seq = sequence.with_previous(r, ["vehicle"], ["timestamp", *COORDINATES], _hour_bucket(F.col("timestamp")), ["timestamp"])
-    starts = seq.withColumn(
-        "_start",
-        F.when(
-            F.col("prev_timestamp").isNull()
-            | (_seconds_between(F.col("timestamp"), F.col("prev_timestamp")) > F.lit(break_seconds)),
-            F.col("timestamp"),
-        ),
-    )
-    labelled = sequence.running_max(
-        starts, ["vehicle"], ["timestamp", *COORDINATES], _hour_bucket(F.col("timestamp")), "_start", "flight_start"
+    bit = F.lit(0)
+    for k, (name, _) in enumerate(POSITIONS):
+        bit = F.when(F.col("position") == name, 1 << k).otherwise(bit)
+    minutes = readings.filter(F.col("timestamp").isNotNull()).groupBy("vehicle", epoch_minute(F.col("timestamp")).alias("m")).agg(
+        F.min("timestamp").alias("first"), F.max("timestamp").alias("last"), F.count(F.lit(1)).alias("n"),
+        F.bit_or(bit).alias("positions"), F.collect_set("id").alias("ids"),
     )
-    return labelled.drop("_start", "prev_timestamp")
-
-
-def flights_of(readings: DataFrame) -> DataFrame:
-    labelled = flight_readings(readings)
-    minutes = labelled.groupBy("vehicle", "flight_start", epoch_minute(F.col("timestamp")).alias("m")).agg(
-        F.countDistinct("position").alias("p")
-    )
-    complete = minutes.groupBy("vehicle", "flight_start").agg(F.count(F.when(F.col("p") == 4, 1)).alias("complete_minutes"))
-    summary = labelled.groupBy("vehicle", "flight_start").agg(
-        F.min("timestamp").alias("start_time"),
-        F.max("timestamp").alias("end_time"),
-        F.count(F.lit(1)).alias("readings"),
-        F.countDistinct("position").cast("int").alias("positions"),
-        F.countDistinct("id").alias("sensor_ids"),
-    )
-    complete = complete.select(F.col("vehicle").alias("_cv"), F.col("flight_start").alias("_cf"), "complete_minutes")
-    joined = summary.join(
-        complete, F.col("vehicle").eqNullSafe(F.col("_cv")) & (F.col("flight_start") == F.col("_cf")), "left"
-    )
-    return joined.select(
-        "vehicle",
-        "start_time",
-        "end_time",
-        "readings",
-        "positions",
-        "sensor_ids",
-        F.coalesce(complete["complete_minutes"], F.lit(0)).cast("bigint").alias("complete_minutes"),
+    day = F.floor(F.col("m") / F.lit(1440))
+    seq = sequence.with_previous(minutes, ["vehicle"], ["m"], day, ["last"])
+    begins = F.col("prev_last").isNull() | (_seconds_between(F.col("first"), F.col("prev_last")) > F.lit(break_seconds))
+    labelled = sequence.running_max(seq.withColumn("_start", F.when(begins, F.col("first"))), ["vehicle"], ["m"], day, "_start", "flight_start")
+    every = (1 << len(POSITIONS)) - 1
+    return labelled.groupBy("vehicle", F.col("flight_start").alias("start_time")).agg(
+        F.max("last").alias("end_time"),
+        F.sum("n").alias("readings"),
+        F.bit_count(F.bit_or("positions")).cast("int").alias("positions"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("ids")))).cast("bigint").alias("sensor_ids"),
+        F.count(F.when(F.col("positions") == every, 1)).alias("complete_minutes"),
     )
 
 
