@@ -16,6 +16,10 @@ threshold are found.
 A retrieved item counts as leaked only if its own word triples occur in the
 passage's surroundings: enough of the question (the item without its last
 sentence) and of the answer (the last sentence).
+
+Items of ``SHORTEST`` to ``LEAST_WORDS`` - 1 words are too short for weights:
+they are found where all their words stand in a row, by a hash of the sequence.
+Still shorter ones are everyday phrases and say nothing about a leak.
 """
 
 from __future__ import annotations
@@ -35,6 +39,7 @@ from .texts import column_bytes, shingle_hashes, slices, word_hashes
 SEGMENT = 64
 BLOCK = 16
 LEAST_WORDS = 8
+SHORTEST = 4
 ITEMS_PER_INDEX = 20_000
 K1, B = 1.2, 0.75
 _SENTENCE_END = re.compile(r"(?<=[.!?])\s+")
@@ -136,11 +141,10 @@ class ItemIndex:
             local[own] = -1
 
 
-def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
-    """Indexes of all items, each over at most about ``ITEMS_PER_INDEX`` of them.
+def items_with_terms(items: DataFrame) -> DataFrame:
+    """(item_id, text, terms, words): each item's distinct word hashes and number of words.
 
-    Term weights count all items. Items that are null, have fewer than
-    ``LEAST_WORDS`` words or no id are left out; of rows with one id the
+    Items that are null or have no id are left out; of rows with one id the
     longest text counts.
     """
 
@@ -154,7 +158,20 @@ def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
             yield pa.RecordBatch.from_arrays([batch.column("item_id"), batch.column("text"), pa.array(found, pa.list_(pa.int64())), pa.array(lengths, pa.int64())], ["item_id", "text", "terms", "words"])
 
     items = items.where("item_id is not null and text is not null").groupBy(F.col("item_id").cast("bigint")).agg(F.max_by("text", F.struct(F.length("text"), "text")).alias("text"))
-    known = items.mapInArrow(terms, "item_id bigint, text string, terms array<bigint>, words bigint").where(F.col("words") >= LEAST_WORDS)
+    return items.mapInArrow(terms, "item_id bigint, text string, terms array<bigint>, words bigint")
+
+
+def in_groups(items: DataFrame, total: int) -> Iterator[list]:
+    """The rows of a stored item table, about ``ITEMS_PER_INDEX`` at a time."""
+    groups = -(-total // ITEMS_PER_INDEX)
+    for k in range(groups):
+        if rows := items.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == k).collect():
+            yield rows
+
+
+def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
+    """Indexes of all items (see :func:`items_with_terms`) of ``LEAST_WORDS`` or more words. Term weights count all of these."""
+    known = items.where(F.col("words") >= LEAST_WORDS)
     total, mean = known.agg(F.count("*"), F.avg(F.least("words", F.lit(SEGMENT)))).first()
     if not total:
         return
@@ -163,11 +180,19 @@ def item_indexes(items: DataFrame) -> Iterator[ItemIndex]:
     weight = F.log(1 + (total - F.col("n") + 0.5) / (F.col("n") + 0.5))
     weights = each.join(often, "term").groupBy("item_id").agg(F.collect_list(F.struct("term", weight.alias("weight"))).alias("weights"))
     ready = tables.stored(known.join(weights, "item_id").select("item_id", "text", "weights"), "benchmark-terms")
-    groups = -(-total // ITEMS_PER_INDEX)
-    for k in range(groups):
-        rows = ready.where(F.pmod(F.xxhash64("item_id"), F.lit(groups)) == k).collect()
-        if rows:
-            yield ItemIndex.build({r.item_id: r.text for r in rows}, {w.term % 2**64: w.weight for r in rows for w in r.weights}, mean)
+    for rows in in_groups(ready, total):
+        yield ItemIndex.build({r.item_id: r.text for r in rows}, {w.term % 2**64: w.weight for r in rows for w in r.weights}, mean)
+
+
+def short_items(items: DataFrame) -> Iterator[dict[int, tuple[np.ndarray, np.ndarray]]]:
+    """Per number of words, the sorted sequence hashes of the short items and their ids."""
+    short = items.where(F.col("words").between(SHORTEST, LEAST_WORDS - 1)).select("item_id", "text", "words")
+    for rows in in_groups(short, short.count()):
+        found = {}
+        for size in {r.words for r in rows}:
+            own = sorted((int(shingle_hashes(words_of(r.text), size)[0]), r.item_id) for r in rows if r.words == size)
+            found[size] = np.array([h for h, _ in own], dtype=np.uint64), np.array([i for _, i in own], dtype=np.int64)
+        yield found
 
 
 def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: float = 0.5) -> DataFrame:
@@ -180,9 +205,12 @@ def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.6, overlap: fl
     result is empty. Extra columns are ignored and repeated rows each count.
     """
     found = docs.sparkSession.createDataFrame([], _FOUND)
-    for index in item_indexes(items):
-        shared = docs.sparkSession.sparkContext.broadcast(index)
-        found = found.union(docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(_search(shared, threshold, overlap), _FOUND))
+    known = tables.stored(items_with_terms(items), "benchmark-items")
+    texts = docs.select(F.col("doc_id").cast("bigint"), "text")
+    for index in item_indexes(known):
+        found = found.union(texts.mapInArrow(_search(docs.sparkSession.sparkContext.broadcast(index), threshold, overlap), _FOUND))
+    for short in short_items(known):
+        found = found.union(texts.mapInArrow(_search_short(docs.sparkSession.sparkContext.broadcast(short)), _FOUND))
     best = F.max_by(F.struct("score", "question_overlap", "answer_overlap", "first_word"), F.struct("score", -F.col("first_word")))
     return found.groupBy("doc_id", "item_id").agg(best.alias("b")).select("doc_id", "item_id", "b.*")
 
@@ -209,6 +237,32 @@ def _search(shared, threshold: float, overlap: float):
     return search
 
 
+def _search_short(shared):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, before = [], 0
+            for text in slices(batch.column("text")):
+                words, _, at = word_hashes(*column_bytes(text))
+                for size, (hashes, ids) in shared.value.items():
+                    if len(words) < size:
+                        continue
+                    runs = shingle_hashes(words, size)
+                    low, high = np.searchsorted(hashes, runs), np.searchsorted(hashes, runs, side="right")
+                    for place in np.flatnonzero(high > low).tolist():
+                        r = int(np.searchsorted(at, place, side="right")) - 1
+                        if place + size <= at[r + 1]:
+                            rows += [(before + r, item, place - int(at[r])) for item in ids[low[place] : high[place]].tolist()]
+                before += len(text)
+            row, item, first = list(zip(*rows)) or [[]] * 3
+            whole = pa.array(np.ones(len(rows)))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id").take(pa.array(row, pa.int64())), pa.array(item, pa.int64()), whole, whole, whole, pa.array(first, pa.int64())],
+                ["doc_id", "item_id", "score", "question_overlap", "answer_overlap", "first_word"],
+            )
+
+    return search
+
+
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Every benchmark item found inside a document."""
     return leaks(tables.read(spark, folder, "documents"), tables.read(spark, folder, "benchmark"))

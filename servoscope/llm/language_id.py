@@ -44,13 +44,13 @@ def labelled_windows(docs: DataFrame, learn: Column, per_language: int) -> tuple
     """The bounded training sample: windows, the number of each one's language, and the languages."""
     order = F.xxhash64("doc_id")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(order, "doc_id"))
-    chosen = docs.where(learn & F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))).select("doc_id", "lang")
-    chosen = chosen.withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id")
+    known = docs.where(learn & F.col("lang").isNotNull() & F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    chosen = known.select("doc_id", "lang").withColumn("rank", rank).where(F.col("rank") <= per_language).select("doc_id")
     spots = F.explode(F.sequence(F.lit(1), F.lit(WINDOWS_PER_DOCUMENT)))
     length = F.length("text")
     start = 1 + F.pmod(F.xxhash64("doc_id", "spot"), F.greatest(length - WINDOW, F.lit(1)))
     sample = (
-        docs.select("doc_id", "lang", "text")
+        known.select("doc_id", "lang", "text")
         .join(chosen, "doc_id", "left_semi")
         .withColumn("spot", spots)
         .select("doc_id", "spot", "lang", F.col("text").substr(start.cast("int"), F.lit(WINDOW)).alias("piece"))
@@ -130,7 +130,13 @@ def keep_identified(docs: DataFrame, min_score: float = 0.35) -> DataFrame:
     """The documents in a recognised language, with all their columns.
 
     Dropped are texts without a letter and texts whose best language stays
-    below ``min_score``. Learns from all labelled documents of the table.
+    below ``min_score``. Learns from all labelled documents of the table; if
+    there are none, no language can be told and every document stays. Rows
+    with equal ids, or without one, stay if one of them does.
     """
-    found = predict(docs, fit(docs)).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_semi").select(docs.columns)
+    network = fit(docs)
+    if network is None:
+        return docs
+    found = predict(docs, network).where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score))
+    found = found.select(F.col("doc_id").alias("_found")).distinct()
+    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_found")), "left_semi")

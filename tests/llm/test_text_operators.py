@@ -146,6 +146,23 @@ def test_benchmark_items_are_found_inside_documents(spark):
     assert sorted((r.doc_id, r.item_id) for r in found.collect()) == [(k, k) for k in range(len(items))]
 
 
+def test_short_benchmark_items_are_found_word_for_word(spark):
+    items = [(1, "Who wrote Hamlet? William Shakespeare."), (2, "One two three."), (3, "who  WROTE hamlet? william shakespeare."), (4, "What is the capital of Peru?")]
+    rows = [(1, "It asks: who wrote Hamlet? William Shakespeare. Next one two three."), (2, "Who wrote Hamlet?"), (3, "William Shakespeare."), (4, "is the capital of Peru? What"), (5, "What is the capital of Peru?"), (6, None), (7, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    found = decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.first_word) for r in found) == [(1, 1, 2), (1, 3, 2), (5, 4, 0)]
+
+
+def test_unlabelled_tables_keep_their_documents(spark):
+    rows = [(k, f"words of text {k}", None) for k in range(20)] + [(None, "no id", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    assert language_id.keep_identified(docs).count() == 21
+    labelled = docs.union(spark.createDataFrame([(k, "words of text again", lang) for k in range(20) for lang in ("en", None)] + [(None, "words of text", None), (99, "--- 123", None)], docs.schema))
+    assert language_id.keep_identified(labelled).where("doc_id is null").count() == 2
+    assert language_id.keep_identified(labelled).where("doc_id = 99").count() == 0
+
+
 def test_tokens_equal_the_tokenizer_library(spark, docs):
     from tokenizers import Tokenizer
 
