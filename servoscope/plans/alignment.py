@@ -10,13 +10,17 @@ one vehicle minute.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+from operator import add, and_
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import gaps
 from ..functions.timebuckets import start_of_bucket
 from ..operators import align, ranking, rollup
-from ..schemas import CONTROL_KEY, ID_COLUMNS, MINUTE_KEYS, MOMENTUM_GAPS, PAIR_NAMES, POSITIONS, SPEED_GAPS, gap_column
+from ..schemas import CONTROL_KEY, ID_COLUMNS, MINUTE_KEYS, MOMENTUM_GAPS, PAIR_NAMES, POSITIONS, ROLLUP_KEY, ROLLUP_SCHEMA, SPEED_GAPS, gap_column
+from ..sources import tables
 from . import telemetry
 
 SPEED_ALERT = 10.00
@@ -233,3 +237,33 @@ def rollup_newest_first(spark: SparkSession, root: str, position: str = "front_r
         "recordered_avg_angle_speed",
         "total_iterruption_count",
     )
+
+
+def deviation_history(minutes: DataFrame) -> DataFrame:
+    """Weekly median of how far each position's speed lies from the mean of the other three, and its change from the week before.
+
+    Only minutes in which all four positions have a speed count. A position
+    with several sensor ids in a minute counts with their mean.
+    """
+    timed = minutes.filter(reduce(and_, [F.col(c).isNotNull() for c in [*MINUTE_KEYS, "recordered_avg_angle_speed"]]))
+    speed = F.col("recordered_avg_angle_speed").cast("double")
+    levels = timed.groupBy("vehicle", *MINUTE_KEYS).agg(*[F.avg(F.when(F.col("position") == name, speed)).alias(code) for name, code in POSITIONS])
+    whole = levels.filter(reduce(and_, [F.col(code).isNotNull() for _, code in POSITIONS]))
+    total = reduce(add, [F.col(code) for _, code in POSITIONS])
+    sides = [F.struct(F.lit(name).alias("position"), (F.col(code) - (total - F.col(code)) / 3).alias("deviation")) for name, code in POSITIONS]
+    week = F.date_trunc("week", F.col("recordered_date")).cast("date").alias("week")
+    # A vehicle's week has at most 10,080 minutes, so an exact median is cheap.
+    weekly = whole.select("vehicle", week, F.inline(F.array(*sides))).groupBy("vehicle", "position", "week").agg(
+        F.count(F.lit(1)).alias("minutes"), F.median("deviation").alias("median_deviation")
+    )
+    earlier = F.lag("median_deviation").over(Window.partitionBy("vehicle", "position").orderBy("week"))
+    return weekly.withColumn("change", F.col("median_deviation") - earlier)
+
+
+def servo_deviation_history(spark: SparkSession, root: str) -> DataFrame:
+    """Which servo of a drone is the odd one out, and since when, over the kept rollup and the new readings together."""
+    new = telemetry.rollup_of(telemetry.readings(spark, root))
+    kept = spark.read.schema(ROLLUP_SCHEMA).parquet(tables.table_path(root, "stored_rollup"))
+    again = new.select(*[F.col(c).alias(f"_{c}") for c in ROLLUP_KEY])
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROLLUP_KEY])
+    return deviation_history(kept.join(again, same, "left_anti").unionByName(new))

@@ -11,6 +11,9 @@ date partitions.
 from __future__ import annotations
 
 import os
+from datetime import timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,13 +21,14 @@ from pyspark.sql import functions as F
 from .. import config
 from ..functions.timebuckets import on_utc_day, utc_date
 from ..operators import rollup
-from ..schemas import ROLLUP_COLUMNS, ROLLUP_SCHEMA
+from ..schemas import ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_SCHEMA
 from ..sources import tables
 from ..streaming import servo
 from ..streaming.store import ViewStore
 from . import telemetry
 
 UPSERT_CUTOFF = "2026-03-09 00:00:00"
+KEEP_DAYS = 7
 BACKFILL_FIRST = "2026-03-05"
 BACKFILL_LAST = "2026-03-07"
 
@@ -70,6 +74,25 @@ def rollup_compaction(spark: SparkSession, root: str) -> DataFrame:
     return compacted
 
 
+def detail_retention(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS) -> DataFrame:
+    """Ingest day by day while readings older than ``keep_days`` are deleted from the detail table.
+
+    Returns the minute rollup, exact for all readings ever taken in, with
+    ``kept_readings``, how many of a row's readings the detail table still holds.
+    """
+    config.configure(spark)
+    store = ViewStore(config.work_dir(spark, "detail_retention"))
+    positions = tables.servo_positions(spark, root)
+    messages = tables.servo_messages(spark, root).join(positions.select("topic"), "topic", "left_semi")
+    for batch, day in enumerate(broker_days(messages)):
+        arrived = messages.filter(on_utc_day(F.col("timestamp"), day))
+        servo.add_and_expire(arrived, positions, batch, store, day - timedelta(days=keep_days))
+    kept = rollup.with_minute_keys(servo.stored(spark, store, "detail").drop("recordered_date")).groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("kept"))
+    kept = kept.select(*[F.col(c).alias(f"_{c}") for c in ROLLUP_KEY], "kept")
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROLLUP_KEY])
+    return servo.rollup_table(spark, store).join(kept, same, "left").select(*ROLLUP_COLUMNS, F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept_readings"))
+
+
 def rollup_date_backfill(spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
     """Recompute the rollup of event dates ``first``..``last`` from all records; replace only those dates.
 

@@ -23,12 +23,14 @@ current rows while the stream runs. Small versions are merged as they gather.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..config import configure
+from ..functions.timebuckets import utc_date
 from ..operators import align, ingest, offsets, rollup
 from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, COORDINATES, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS, TOPIC_PREFIX
 from .store import Version, ViewStore, newest
@@ -36,6 +38,10 @@ from .store import Version, ViewStore, newest
 MERGE_EVERY = 20
 CONTROL_VERSIONS = f"{CONTROL_SCHEMA}, batch_id bigint"
 CHANGES_SCHEMA = "batch_id bigint, before string, after string"
+DETAIL_SCHEMA = (
+    "topic string, partition int, offset bigint, position string, vehicle string, id string, iterruption_count int, "
+    "average_angle_speed double, average_angle_momentum double, timestamp timestamp, recordered_date date"
+)
 RECORDS_SCHEMA = "topic string, partition int, offset bigint, timestamp timestamp, key binary, value binary"
 
 
@@ -51,6 +57,7 @@ TABLES: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
     "changes": (CHANGES_SCHEMA, [], lambda rows: rows),
     "ingest": (INGEST_SCHEMA, ["outcome"], lambda rows: rows),
     "records": (RECORDS_SCHEMA, [], lambda rows: rows),
+    "detail": (DETAIL_SCHEMA, ["recordered_date"], lambda rows: rows),
     "seen": (offsets.RANGES_SCHEMA, [], offsets.joined_up),
 }
 
@@ -135,6 +142,24 @@ def add_readings(messages: DataFrame, positions: DataFrame, batch_id: int, store
     store.publish(messages.sparkSession, _sums(messages, positions, batch_id, store, merge_every))
 
 
+def add_and_expire(
+    messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, oldest: date, merge_every: int = MERGE_EVERY
+) -> None:
+    """Add a batch to the stored rollup and detail, then delete the detail of event dates before ``oldest``.
+
+    The rollup needs no detail to take in later readings, so it stays exact for
+    deleted dates too. Readings without an event time are kept.
+    """
+    spark = messages.sparkSession
+    versions, fresh = _begin(messages, batch_id, store, merge_every)
+    readings = ingest.valid_readings(ingest.distinct_records(ingest.parse_records(fresh, positions)))
+    detail = store.write(readings.withColumn("recordered_date", utc_date(F.col("timestamp"))), "detail", batch_id, "recordered_date")
+    sums = rollup.minute_sums(stored(spark, store, "detail", [detail]).select(*READING_COLUMNS))
+    versions = [*versions, detail, store.write(sums, "sums", batch_id, "recordered_date")]
+    store.publish(spark, versions)
+    store.drop_days(spark, "detail", versions, oldest)
+
+
 def _on_minutes(rows: DataFrame, minutes: DataFrame) -> DataFrame:
     m = minutes.select(*[F.col(c).alias(f"_t_{c}") for c in ["vehicle", *MINUTE_KEYS]])
     cond = F.col("vehicle").eqNullSafe(F.col("_t_vehicle"))

@@ -47,6 +47,16 @@ class ViewStore:
         names = [entry.getPath().getName().split("=")[-1] for entry in fs.listStatus(path) if entry.isDirectory()]
         return sorted(date.fromisoformat(name) for name in names if name[:1].isdigit())
 
+    def drop_days(self, spark: SparkSession, table: str, versions: list[Version], oldest: date) -> None:
+        """Delete a table's rows of dates before ``oldest``, in the folders that this store wrote."""
+        for version in versions:
+            path = os.path.join(self.root, table, version.folder)
+            if version.table == table and path in self.made:
+                for day in self.days(spark, version):
+                    if day < oldest:
+                        fs, folder = filesystem(spark, os.path.join(path, f"recordered_date={day}"))
+                        fs.delete(folder, True)
+
     def versions(self, spark: SparkSession, before: int | None = None) -> list[Version]:
         """Versions in force; with ``before``, only those of earlier batches, which a repeated batch starts from."""
         pointer = os.path.join(self.root, "current.json")

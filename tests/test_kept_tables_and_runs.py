@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import shutil
+import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 
@@ -12,7 +13,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from servoscope.plans import fleet, messaging, sensors, streams, telemetry
+from servoscope.plans import alignment, fleet, maintenance, messaging, sensors, streams, telemetry
 from servoscope.schemas import CONTROL_COLUMNS, CONTROL_KEY, POSITIONS, READING_COLUMNS, ROLLUP_COLUMNS
 from servoscope.sources import tables
 
@@ -146,3 +147,37 @@ def test_gap_evidence_matches_all_pairs_of_rows_and_inspections(spark, odd, ref_
         flagged = [f for total, n, f in evidence if total > Decimal(k) / 2 * n]
         assert (r.threshold, r.inspections, r.faulty, r.flagged, r.hits) == (Decimal(k) / 2, len(evidence), faulty, len(flagged), sum(flagged))
         assert r.precision == (pytest.approx(sum(flagged) / len(flagged)) if flagged else None) and r.recall == (pytest.approx(sum(flagged) / faulty) if faulty else None)
+
+
+def test_deleted_readings_stay_in_the_rollup(spark, odd, ref):
+    found = maintenance.detail_retention(spark, odd)
+    assert same(found.select(*ROLLUP_COLUMNS), telemetry.rollup_of(telemetry.readings(spark, odd)))
+    last = pd.read_parquet(os.path.join(odd, "servo_messages.parquet"))["timestamp"].max().date()
+    kept = Counter((r.vehicle, r.position, r.id, *((r.ts.date(), r.ts.hour, r.ts.minute) if r.ts is not None else (None,) * 3)) for r in ref.itertuples(index=False))
+    for r in found.collect():
+        key = (r.vehicle, r.position, r.id, r.recordered_date, r.recordered_hour, r.recordered_minute)
+        expired = r.recordered_date is not None and r.recordered_date < last - dt.timedelta(days=7)
+        assert r.kept_readings == (0 if expired else kept[key])
+
+
+def test_deviation_history_matches_plain_medians(spark, odd, ref_rollup):
+    rows = {tuple(r[c] for c in ("vehicle", "position", "id", "recordered_date", "recordered_hour", "recordered_minute")): r["speed"] for r in ref_rollup}
+    null = lambda v: None if v is None or v != v else v
+    for r in spark.read.parquet(os.path.join(odd, "stored_rollup.parquet")).collect():
+        rows.setdefault((r.vehicle, r.position, r.id, r.recordered_date, r.recordered_hour, r.recordered_minute), r.recordered_avg_angle_speed)
+    levels = defaultdict(lambda: defaultdict(list))
+    for (vehicle, position, _, *minute), speed in rows.items():
+        if null(speed) is not None and None not in minute:
+            levels[vehicle, *minute][position].append(float(speed))
+    weeks = defaultdict(list)
+    for (vehicle, day, *_), own in levels.items():
+        if len(own) == 4:
+            mean = {p: sum(v) / len(v) for p, v in own.items()}
+            for p in mean:
+                weeks[vehicle, p, day - dt.timedelta(days=day.weekday())].append(mean[p] - sum(v for q, v in mean.items() if q != p) / 3)
+    found = {(r.vehicle, r.position, r.week): r for r in alignment.servo_deviation_history(spark, odd).collect()}
+    assert found.keys() == weeks.keys() and len(found) > 20
+    for key, deviations in weeks.items():
+        assert (found[key].minutes, found[key].median_deviation) == (len(deviations), pytest.approx(statistics.median(deviations), abs=1e-6))
+        earlier = max((k for k in weeks if k[:2] == key[:2] and k[2] < key[2]), key=lambda k: k[2], default=None)
+        assert found[key].change == (None if earlier is None else pytest.approx(statistics.median(deviations) - statistics.median(weeks[earlier]), abs=1e-6))
