@@ -26,21 +26,24 @@ from . import tables
 
 QUERIES = 20_000
 HELD = 1 << 18
-_FOUND = "code bigint, id bigint, distance int"
+_FOUND = "code array<bigint>, id bigint, distance int"
 
 
 def sign_codes(vectors: DataFrame, identity: str, vector: str) -> DataFrame:
-    """(id, code): one bit for the sign of each of the first 64 components. Null and empty vectors are left out."""
-    bit = lambda x, k: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), k)).otherwise(F.lit(0).cast("bigint"))
-    bits = F.transform(F.slice(F.col(vector), 1, 64), bit)
-    code = F.aggregate(bits, F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
+    """(id, code): one bit for the sign of each component, in words of 64 bits. Null and empty vectors are left out.
+
+    All codes are as long as that of the longest vector; components that a shorter one lacks count as not positive.
+    """
     known = vectors.where(F.col(identity).isNotNull() & (F.size(vector) > 0))
-    return known.select(F.col(identity).cast("bigint").alias("id"), code.alias("code"))
+    words = -(-(known.agg(F.max(F.size(vector))).first()[0] or 1) // 64)
+    bit = lambda x, k: F.when(x > 0, F.call_function("shiftleft", F.lit(1).cast("bigint"), k)).otherwise(F.lit(0).cast("bigint"))
+    word = lambda w: F.aggregate(F.transform(F.slice(F.col(vector), 64 * w + 1, 64), bit), F.lit(0).cast("bigint"), lambda a, b: a.bitwiseOR(b))
+    return known.select(F.col(identity).cast("bigint").alias("id"), F.array(*map(word, range(words))).alias("code"))
 
 
 @dataclass
 class SegmentIndex:
-    """Indexes of distinct codes: per segment the codes' order by value and where each value begins."""
+    """Indexes of distinct codes, one row of words each: per segment the codes' order by value and where each value begins."""
 
     codes: np.ndarray
     width: int
@@ -52,20 +55,20 @@ class SegmentIndex:
         """Segments are about as wide as the binary logarithm of the number of codes, so few codes share a value."""
         width = next(w for w in (4, 8, 16) if w == 16 or len(codes) <= 1 << w)
         orders, starts = [], []
-        for k in range(64 // width):
+        for k in range(codes.shape[1] * 64 // width):
             value = _segment(codes, k, width)
             orders.append(np.argsort(value, kind="stable"))
             starts.append(np.searchsorted(value[orders[-1]], np.arange((1 << width) + 1)))
         return SegmentIndex(codes, width, orders, starts)
 
-    def nearest(self, query: int, counts: np.ndarray, k: int, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, query: np.ndarray, counts: np.ndarray, k: int, masks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Places and distances of all codes up to the distance at which ``k`` rows are reached; ``counts`` has the rows per code."""
-        seen = np.zeros(len(self.codes), dtype=bool)
+        seen, bits = np.zeros(len(self.codes), dtype=bool), 64 * len(query)
         places, distances = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64)
         for radius, flips in enumerate(masks):
             found = []
             for j, (order, start) in enumerate(zip(self.orders, self.starts)):
-                values = int(_segment(np.array([query], dtype=np.uint64), j, self.width)[0]) ^ flips
+                values = int(_segment(query[None], j, self.width)[0]) ^ flips
                 low, size = start[values], start[values + 1] - start[values]
                 low, size = low[size > 0], size[size > 0]
                 if len(low):
@@ -75,25 +78,26 @@ class SegmentIndex:
             new = new[~seen[new]]
             seen[new] = True
             places = np.concatenate([places, new])
-            distances = np.concatenate([distances, np.bitwise_count(self.codes[new] ^ np.uint64(query)).astype(np.int64)])
+            distances = np.concatenate([distances, np.bitwise_count(self.codes[new] ^ query).sum(axis=1, dtype=np.int64)])
             covered = len(self.orders) * (radius + 1) - 1
-            rows = np.cumsum(np.bincount(distances, weights=counts[places], minlength=65))
-            if rows[min(covered, 64)] >= k:
+            rows = np.cumsum(np.bincount(distances, weights=counts[places], minlength=bits + 1))
+            if rows[min(covered, bits)] >= k:
                 near = distances <= np.searchsorted(rows, k)
                 return places[near], distances[near]
         return places, distances
 
 
 def _segment(codes: np.ndarray, k: int, width: int) -> np.ndarray:
-    return ((codes >> np.uint64(k * width)) & np.uint64((1 << width) - 1)).astype(np.int64)
+    word, shift = divmod(k * width, 64)
+    return ((codes[:, word] >> np.uint64(shift)) & np.uint64((1 << width) - 1)).astype(np.int64)
 
 
 def _search(queries, k: int):
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, codes, held = [], [], 0
-        for batch in batches:
+        for batch in filter(len, batches):
             ids.append(batch.column("id").to_numpy())
-            codes.append(batch.column("code").to_numpy().view(np.uint64))
+            codes.append(batch.column("code").flatten().to_numpy().view(np.uint64).reshape(len(batch), -1))
             held += len(batch)
             if held >= HELD:
                 yield from answer(np.concatenate(ids), np.concatenate(codes))
@@ -102,19 +106,19 @@ def _search(queries, k: int):
             yield from answer(np.concatenate(ids), np.concatenate(codes))
 
     def answer(ids: np.ndarray, codes: np.ndarray) -> Iterator[pa.RecordBatch]:
-        order = np.lexsort((ids, codes))
-        ids = ids[order]
-        distinct, first, counts = np.unique(codes[order], return_index=True, return_counts=True)
-        counts = np.minimum(counts, k)
-        index = SegmentIndex.build(distinct)
+        order = np.lexsort((ids, *codes.T))
+        ids, codes = ids[order], codes[order]
+        first = np.flatnonzero(np.concatenate([[True], (codes[1:] != codes[:-1]).any(axis=1)]))
+        counts = np.minimum(np.diff(first, append=len(codes)), k)
+        index = SegmentIndex.build(codes[first])
         values = np.arange(1 << index.width)
         masks = [values[np.bitwise_count(values) == r] for r in range(index.width + 1)]
         for query in queries.value:
-            places, distances = index.nearest(query % 2**64, counts, k, masks)
+            places, distances = index.nearest(np.array(query, dtype=np.int64).view(np.uint64), counts, k, masks)
             own = np.concatenate([ids[first[p] : first[p] + counts[p]] for p in places.tolist()])
             far = np.repeat(distances, counts[places])
             best = np.lexsort((own, far))[:k]
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(best), query)), pa.array(own[best]), pa.array(far[best].astype(np.int32))], ["code", "id", "distance"])
+            yield pa.RecordBatch.from_arrays([pa.array([query] * len(best), pa.list_(pa.int64())), pa.array(own[best]), pa.array(far[best].astype(np.int32))], ["code", "id", "distance"])
 
     return search
 
@@ -124,8 +128,11 @@ def nearest_codes(codes: DataFrame, queries: DataFrame, k: int = 10) -> DataFram
 
     Returns query_id, rank (from 1), neighbor_id and distance; equally distant
     rows are ranked by id. With fewer than k other rows all are returned, and
-    an empty table gives no rows. Ids must be unique.
+    an empty table gives no rows. Ids must be unique. A code is one 64-bit word
+    or an array of them, equally many in all codes.
     """
+    if codes.schema["code"].dataType.typeName() != "array":
+        codes, queries = (df.select("id", F.array(F.col("code").cast("bigint")).alias("code")) for df in (codes, queries))
     queries = tables.stored(queries.select("id", "code"), "search-queries")
     blocks = -(-queries.count() // QUERIES)
     found = codes.sparkSession.createDataFrame([], _FOUND)

@@ -234,6 +234,9 @@ def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_first_of_similar(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """The documents with all their columns, of each group of similar ones only that with the smallest doc_id."""
+    """The documents with all their columns, of each group of similar ones only that with the smallest doc_id.
+
+    Rows without a doc_id can't be told apart as documents; all of them stay.
+    """
     found = similar_documents(docs, words, percent).where("component_id = doc_id").select("doc_id").distinct()
-    return docs.join(found, "doc_id", "left_semi").select(docs.columns)
+    return docs.join(found, "doc_id", "left_semi").select(docs.columns).union(docs.where("doc_id is null"))

@@ -8,8 +8,11 @@ those before them, until they have that many words. Every unit of a repeated
 passage of that length is then part of a stretch that lies within the passage.
 
 Stretches are reduced to a 128-bit digest and grouped over the whole table; of
-each, the occurrence with the smallest doc_id and then the earliest place stays
-and all others go. A short unit that repeats without its neighbours stays.
+each, the occurrence with the smallest doc_id and then the earliest place is
+kept and all others repeat it. Neighbouring repeats are joined to runs. A run of
+``run_words`` words or ``RUN_SENTENCES`` sentences goes, and of a shorter one the
+whole lines in it: a common sentence in the middle of other text is no copied
+passage and stays.
 
 Removed stretches are reported with their offsets in the original text.
 """
@@ -27,6 +30,7 @@ from pyspark.sql import functions as F
 from . import tables
 
 UNIT = re.compile(r"[^\n]*?[.!?](?=\s)|[^\n]+")
+RUN_SENTENCES = 3
 _STRETCHES = "doc_id bigint, start int, end int, digest binary"
 
 
@@ -72,7 +76,35 @@ def repeated_stretches(docs: DataFrame, least_words: int = 8) -> DataFrame:
     return later.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("removed"))
 
 
-def drop_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame:
+def copied(text: str, spans: list[tuple[int, int]], least_words: int, run_words: int) -> Iterator[tuple[int, int]]:
+    """Of the sorted ``spans``, joined where they overlap, those parts that lie in long runs or make up whole lines."""
+    runs: list[list[tuple[int, int]]] = []
+    for start, end in spans:
+        last = runs[-1][-1] if runs else None
+        if last and start < last[1]:
+            runs[-1][-1] = last[0], max(last[1], end)
+        elif last and not text[last[1] : start].strip():
+            runs[-1].append((start, end))
+        else:
+            runs.append([(start, end)])
+    for run in runs:
+        first, last = run[0][0], run[-1][1]
+        if len(text[first:last].split()) < run_words and sum(1 for _ in UNIT.finditer(text, first, last)) < RUN_SENTENCES:
+            before, after = first, last
+            while before and text[before - 1] != "\n" and text[before - 1].isspace():
+                before -= 1
+            while after < len(text) and text[after] != "\n" and text[after].isspace():
+                after += 1
+            if before and text[before - 1] != "\n":
+                first = text.find("\n", first, last) + 1 or last
+            if after < len(text) and text[after] != "\n":
+                last = max(first, text.rfind("\n", first, last))
+            if len(text[first:last].split()) < least_words:
+                continue
+        yield from ((max(start, first), min(end, last)) for start, end in run if start < last and end > first)
+
+
+def drop_repeated_passages(docs: DataFrame, least_words: int = 8, run_words: int = 25) -> DataFrame:
     """One row per document: doc_id, its text without repeated passages, and ``removed``, their original offsets.
 
     A null text stays null and an empty one empty; both have nothing to remove.
@@ -83,16 +115,13 @@ def drop_repeated_passages(docs: DataFrame, least_words: int = 8) -> DataFrame:
         for batch in batches:
             texts, removed = [], []
             for text, spans in zip(batch.column("text"), batch.column("removed")):
-                text, at, kept, gone = text.as_py(), 0, [], []
-                for span in spans.as_py() if text else ():
-                    if span["start"] < at:
-                        at = gone[-1]["end"] = max(at, span["end"])
-                    else:
-                        kept.append(text[at : span["start"]])
-                        gone.append(span)
-                        at = span["end"]
+                text, at, kept = text.as_py(), 0, []
+                gone = list(copied(text, [(s["start"], s["end"]) for s in spans.as_py()], least_words, run_words)) if text else []
+                for start, end in gone:
+                    kept.append(text[at:start])
+                    at = end
                 texts.append(text if not at else "".join(kept) + text[at:])
-                removed.append(gone)
+                removed.append([{"start": start, "end": end} for start, end in gone])
             columns = [batch.column("doc_id"), pa.array(texts, pa.string()), pa.array(removed, batch.schema.field("removed").type)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "text", "removed"])
 

@@ -237,6 +237,25 @@ def test_secrets_of_known_forms_and_new_ones(spark):
     assert all([k for k, _, _ in found[k]] == ["assign", "hex"] for k in range(150))
 
 
+def test_few_secrets_among_many_documents_are_learnt_from(spark):
+    rng = random.Random(6)
+    key = lambda n: "".join(rng.choice("0123456789ABCDEFGHJKLMNPQRSTUVWXYZabcdefghijkmnopqrstuvwxyz") for _ in range(n))
+    # Made up for the test: none of these keys opens anything.
+    rows = [(k, f"{sentence(rng, 30)} on 2024-05-{k % 28 + 1:02d} unquestionablylongwords{k}") for k in range(3000)]
+    rows += [(5000 + k, f'{sentence(rng, 9)} token = "{key(30)}" {sentence(rng, 9)}') for k in range(3)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert secret_scan.fit(docs) is not None
+
+
+def test_short_and_long_runs_are_candidates_up_to_their_end():
+    # Made up for the test.
+    text = "Plain words, well-known Names. pwd=hunter2abc and " + "k" * 95 + "Z9 end"
+    found, free = secret_scan.candidates(text)
+    assert found == [] and [text[a:b] for a, b in free] == ["pwd=hunter2abc", "k" * 95 + "Z9"]
+    seen = b"".join(secret_scan.window(text, at).tobytes()[secret_scan.BEFORE:] for at in secret_scan.places(*free[1]))
+    assert b"Z9 end" in seen
+
+
 def test_languages_are_recognised_on_held_out_documents(spark, data_dir):
     docs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "documents.parquet"))
     found = language_id.predict(docs, language_id.fit(docs, ~language_id.held_out())).where(language_id.held_out())
@@ -262,6 +281,34 @@ def test_nearest_codes_match_all_distances(spark):
     assert found == {q: sorted((far(codes[q], c), k) for k, c in enumerate(codes) if k != q)[:10] for q in range(0, len(codes), 50)}
 
 
+def test_all_components_of_long_vectors_count(spark):
+    rng = np.random.default_rng(6)
+    signs = rng.integers(0, 2, (300, 150)) * 2.0 - 1
+    signs[:, :64] = 1.0
+    signs[200:] = signs[rng.integers(0, 200, 100)] * np.where(rng.random((100, 150)) < 0.05, -1, 1)
+    codes = hamming_search.sign_codes(spark.createDataFrame([*enumerate(signs.tolist()), (900, None), (901, [])], "id long, v array<double>"), "id", "v")
+    found = {}
+    for r in hamming_search.nearest_codes(codes, codes.where("id % 30 = 0"), 5).orderBy("query_id", "rank").collect():
+        found.setdefault(r.query_id, []).append((r.distance, r.neighbor_id))
+    far = lambda a, b: int((signs[a] != signs[b]).sum())
+    assert found == {q: sorted((far(q, k), k) for k in range(300) if k != q)[:5] for q in range(0, 300, 30)}
+
+
+def test_common_sentences_inside_other_text_stay(spark):
+    rng = random.Random(14)
+    common, long = sentence(rng, 12), " ".join(sentence(rng, 12) for _ in range(3))
+    given = [f"{sentence(rng, 9)} {x} {sentence(rng, 9)}" for x in (common, common, long, long)] + [f"{sentence(rng, 9)}\n {common} \n{sentence(rng, 9)}"]
+    rows = sorted(passage_dedup.drop_repeated_passages(spark.createDataFrame(list(enumerate(given)), "doc_id long, text string")).collect())
+    assert [r.text for r in rows[:3]] == given[:3]
+    assert long[:60] not in rows[3].text and common not in rows[4].text
+
+
+def test_documents_without_id_outlive_near_duplicate_removal(spark):
+    rows = [(1, "one two three four five six"), (2, "one two three four five six"), (None, "one two three four five six"), (None, "others")]
+    kept = jaccard_join.keep_first_of_similar(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, rows[0][1]), (0, "others"), (1, rows[0][1])]
+
+
 def test_empty_tables_give_empty_results(spark, nothing):
     spec = bpe.tokenizer_file("byte_bpe_50k.json")
     items = nothing.selectExpr("doc_id item_id", "text")
