@@ -24,6 +24,7 @@ from ..schemas import COORDINATES, READING_COLUMNS
 # Quarantine reasons, in the order they are tested; the first that applies
 # wins. A record's status is 0 when valid, else the 1-based index of its reason.
 REASONS = ["empty", "not_utf8", "not_json", "not_object", "bad_field"]
+BAD_FIELD = 1 + REASONS.index("bad_field")
 
 FIELD_COLUMNS = ["id", "iterruption_count", "average_angle_speed", "average_angle_momentum", "timestamp"]
 _MEASURES = ["iterruption_count", "average_angle_speed", "average_angle_momentum", "timestamp"]
@@ -51,13 +52,14 @@ def spread(records: DataFrame) -> DataFrame:
     return records
 
 
-def parse_records(messages: DataFrame, positions: DataFrame) -> DataFrame:
+def parse_records(messages: DataFrame, positions: DataFrame, keep_good_fields: bool = False) -> DataFrame:
     """Decode and type every record row on a position topic.
 
     Output columns: topic, partition, offset, broker_time, position, vehicle,
     status (0 valid, else the index of the first failing reason), value (raw
     bytes, kept only for invalid records) and the five reading fields (null
-    unless valid). Record copies are not removed here.
+    unless valid). With ``keep_good_fields``, a record that fails for single
+    bad fields keeps its others. Record copies are not removed here.
     """
     records = spread(messages).join(position_topics(positions), "topic", "inner")
     stage = records.select(
@@ -100,6 +102,7 @@ def parse_records(messages: DataFrame, positions: DataFrame) -> DataFrame:
     )
     stage = stage.withColumn("status", status)
     valid = F.col("status") == 0
+    readable = F.col("status").isin(0, BAD_FIELD) if keep_good_fields else valid
     return stage.select(
         *COORDINATES,
         "broker_time",
@@ -107,7 +110,7 @@ def parse_records(messages: DataFrame, positions: DataFrame) -> DataFrame:
         "vehicle",
         "status",
         F.when(~valid, F.col("value")).alias("value"),
-        *[F.when(valid, F.col(name)).alias(name) for name in fields],
+        *[F.when(readable, F.col(name)).alias(name) for name in fields],
     )
 
 

@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from .. import config
 from ..functions.timebuckets import on_utc_day, utc_date
-from ..operators import rollup
-from ..schemas import ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_SCHEMA
+from ..operators import ingest, rollup
+from ..schemas import COORDINATES, ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_SCHEMA
 from ..sources import tables
 from ..streaming import servo
 from ..streaming.store import ViewStore
@@ -93,6 +93,65 @@ def detail_retention(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS)
     return servo.rollup_table(spark, store).join(kept, same, "left").select(*ROLLUP_COLUMNS, F.coalesce("kept", F.lit(0)).cast("bigint").alias("kept_readings"))
 
 
+def take_in(spark: SparkSession, store: ViewStore, messages: DataFrame, positions: DataFrame) -> None:
+    """Start a store with the detail and quarantine of all ``messages`` and the sums of their minute rollup."""
+    records = ingest.distinct_records(ingest.parse_records(messages, positions))
+    outcome = F.when(F.col("status") == 0, "valid").otherwise("quarantine")
+    rows = records.withColumn("reason", ingest.reason(F.col("status"))).withColumn("outcome", outcome)
+    parts = store.apart(spark, store.write(rows, "ingest", 0, "outcome"), "outcome=valid", "outcome=quarantine")
+    valid = servo.stored(spark, store, "ingest", parts).filter(F.col("outcome") == "valid")
+    store.publish(spark, [*parts, store.write(rollup.minute_sums(valid), "sums", 0, "recordered_date")])
+
+
+def recover_quarantined(spark: SparkSession, store: ViewStore, positions: DataFrame) -> None:
+    """Take the quarantined records that fail for single bad fields into the detail table and the rollup.
+
+    Only the quarantine is read and decoded again. Detail, quarantine and rollup
+    change together, when the store's pointer is replaced: a run that fails
+    before changes nothing, and one without such records has nothing to do.
+    Recovered readings keep their ``status`` in the stored detail.
+    """
+    versions = store.versions(spark)
+    rejected = servo.stored(spark, store, "ingest", versions).filter(F.col("outcome") == "quarantine")
+    curable = rejected.filter(F.col("reason") == "bad_field")
+    if curable.isEmpty():
+        return
+    batch = 1 + max(v.batch for v in versions)
+    messages = curable.select(*COORDINATES, F.col("broker_time").alias("timestamp"), F.col("vehicle").cast("binary").alias("key"), "value")
+    found = ingest.parse_records(messages, positions, keep_good_fields=True)
+    found = found.withColumn("reason", F.lit("bad_field")).withColumn("outcome", F.lit("valid"))
+    rows = found.unionByName(rejected.filter(F.col("reason") != "bad_field"))
+    parts = store.apart(spark, store.write(rows, "ingest", batch, "outcome"), "outcome=valid", "outcome=quarantine")
+    recovered = servo.stored(spark, store, "ingest", parts).filter(F.col("outcome") == "valid")
+    sums = store.write(rollup.minute_sums(recovered), "sums", batch, "recordered_date")
+    kept = [v for v in versions if not v.folder.endswith("outcome=quarantine")]
+    store.publish(spark, [*kept, *parts, sums])
+
+
+def recovered_groups(spark: SparkSession, store: ViewStore) -> DataFrame:
+    """The rollup rows that hold recovered readings, with the numbers of ``valid`` and ``recovered`` ones."""
+    recovered = servo.stored(spark, store, "ingest").filter((F.col("outcome") == "valid") & (F.col("status") != 0))
+    counts = rollup.with_minute_keys(recovered).groupBy(*[F.col(c).alias(f"_{c}") for c in ROLLUP_KEY]).agg(F.count(F.lit(1)).alias("recovered"))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROLLUP_KEY])
+    joined = servo.rollup_table(spark, store, "readings").join(counts, same)
+    return joined.select(*ROLLUP_COLUMNS, (F.col("readings") - F.col("recovered")).alias("valid"), "recovered")
+
+
+def quarantine_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """Recover readings that were rejected for single bad fields, and correct the detail table and minute rollup with them.
+
+    A bad field becomes null; the reading's other fields count. Returns the
+    rollup rows that changed or are new.
+    """
+    config.configure(spark)
+    store = ViewStore(config.work_dir(spark, "quarantine_recovery"))
+    positions = tables.servo_positions(spark, root)
+    take_in(spark, store, tables.servo_messages(spark, root), positions)
+    recover_quarantined(spark, store, positions)
+    servo.register_detail(spark, store)
+    return recovered_groups(spark, store)
+
+
 def rollup_date_backfill(spark: SparkSession, root: str, first: str = BACKFILL_FIRST, last: str = BACKFILL_LAST) -> DataFrame:
     """Recompute the rollup of event dates ``first``..``last`` from all records; replace only those dates.
 

@@ -18,7 +18,7 @@ from .. import config
 from ..functions import payload as P
 from ..functions.timebuckets import utc_date
 from ..operators import sequence
-from ..schemas import COORDINATES
+from ..schemas import COORDINATES, INGEST_SCHEMA
 from ..sources import tables
 from . import telemetry
 
@@ -154,7 +154,7 @@ def quarantine_summary(spark: SparkSession, root: str) -> DataFrame:
     """Quarantined records per topic, reason and broker day, with their share of that topic-day's records."""
     path = os.path.join(config.work_dir(spark, "quarantine_summary"), "ingest")
     telemetry.write_ingest(telemetry.parsed_records(spark, root), path)
-    records = spark.read.parquet(path).select("topic", "reason", utc_date(F.col("broker_time")).alias("day"))
+    records = spark.read.schema(INGEST_SCHEMA).parquet(path).select("topic", "reason", utc_date(F.col("broker_time")).alias("day"))
     totals = records.groupBy(F.col("topic").alias("_t"), F.col("day").alias("_d")).agg(F.count(F.lit(1)).alias("_all"))
     bad = records.filter(F.col("reason").isNotNull()).groupBy("topic", "reason", "day").agg(F.count(F.lit(1)).alias("records"))
     joined = bad.join(totals, (F.col("topic") == F.col("_t")) & (F.col("day") == F.col("_d")), "inner")
@@ -192,7 +192,7 @@ def sensor_health_daily(spark: SparkSession, root: str) -> DataFrame:
 
     path = os.path.join(config.work_dir(spark, "sensor_health_daily"), "ingest")
     telemetry.write_ingest(telemetry.parsed_records(spark, root), path)
-    records = spark.read.parquet(path)
+    records = spark.read.schema(INGEST_SCHEMA).parquet(path)
     valid = F.col("outcome") == "valid"
     out_of_range = (
         _out_of_range(F.col("iterruption_count"), *COUNT_RANGE)

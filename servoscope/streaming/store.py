@@ -79,6 +79,15 @@ class ViewStore:
         writer.parquet(path)
         return Version(table, folder, batch, level)
 
+    def apart(self, spark: SparkSession, version: Version, *parts: str) -> list[Version]:
+        """A partitioned version as one version per partition folder, so that one can be replaced and the others stay."""
+        base = os.path.join(self.root, version.table)
+        found = [f"{version.folder}/{part}" for part in parts if exists(spark, os.path.join(base, version.folder, part))]
+        if os.path.join(base, version.folder) in self.made:
+            self.made.remove(os.path.join(base, version.folder))
+            self.made.update(os.path.join(base, folder) for folder in found)
+        return [Version(version.table, folder, version.batch, version.level) for folder in found]
+
     def read(self, spark: SparkSession, table: str, schema: str, versions: list[Version]) -> DataFrame:
         """Rows of the table's versions, with the column ``version`` naming their folder."""
         base = os.path.join(self.root, table)
