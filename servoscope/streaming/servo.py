@@ -96,7 +96,7 @@ def _begin(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: in
     own = offsets.ranges_of(messages)
     if known:
         ranges = stored(spark, store, "seen", known)
-        messages = offsets.outside(messages, ranges, own)
+        messages = offsets.outside(messages, ranges, offsets.extent(messages))
         own = offsets.joined_up(ranges.unionByName(own))
     return [v for v in before if v.table != "seen"] + [store.write(own, "seen", batch_id)], messages
 

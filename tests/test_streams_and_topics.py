@@ -232,3 +232,41 @@ def test_repeating_a_batch_leaves_views_unchanged(spark, tmp_path):
     servo.update_views(messages, positions, 0, store)
     assert snapshot() == first
     assert len(first[0]) == 1 and len(first[2]) == 1
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def _records(spark, offsets):
+    rows = [("servo", 0, n, None, f"{n}".encode()) for n in offsets]
+    return spark.createDataFrame(rows, "topic string, partition int, offset long, key binary, value binary").withColumn("timestamp", F.timestamp_seconds(F.col("offset") * 43200))
+
+
+def test_records_are_not_shuffled_to_be_delivered_or_told_from_seen_ones(spark):
+    from servoscope.operators import offsets
+    from servoscope.sources import topics
+
+    records, limit = _records(spark, range(8)), spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tagged = topics.in_deliveries(records, 4)
+        assert "SortMergeJoin" not in _plan(tagged)
+        assert [r.delivery for r in tagged.orderBy("offset").collect()] == [0, 0, 1, 1, 2, 2, 3, 3]
+        for seen, left in ((range(20, 30), 8), (range(5, 30), 5)):
+            new = offsets.outside(records, offsets.ranges_of(_records(spark, seen)), offsets.extent(records))
+            assert "SortMergeJoin" not in _plan(new) and new.count() == left
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+
+
+def test_a_delivery_is_read_without_the_others(spark, tmp_path):
+    from servoscope.functions.timebuckets import utc_date
+    from servoscope.sources import topics
+
+    records = _records(spark, range(8))
+    by_day = topics.Landing(spark, records.withColumn("delivery", utc_date(F.col("timestamp"))), str(tmp_path))
+    days = maintenance.broker_days(records)
+    assert [[r.offset for r in by_day.read(day).orderBy("offset").collect()] for day in days] == [[0, 1], [2, 3], [4, 5], [6, 7]]
+    assert all(f"delivery={day}" in file for day in days for file in by_day.read(day).inputFiles())
+    assert by_day.read("1999-01-01").count() == 0
