@@ -122,6 +122,8 @@ def test_publishing_keeps_its_pace_and_order(spark, tmp_path):
     assert [(r.partition, r.offset, bytes(r.value)) for r in found] == sorted((p, n, v) for _, p, n, _, _, v in rows)
     assert list(Counter(r.trigger for r in found).values()) == [30, 30, 30, 10]
     assert messaging.publish_paced(given.limit(0), order, str(tmp_path / "empty"), per_trigger=30).count() == 0
+    # What was published is not listed again for each later trigger.
+    assert os.listdir(tmp_path / "topic" / "landing") == []
 
 
 def test_text_subscribe_starts_at_commit(spark, tiny):
