@@ -22,7 +22,7 @@ from .. import config
 from ..functions.timebuckets import on_utc_day, utc_date
 from ..operators import ingest, rollup
 from ..schemas import COORDINATES, ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_SCHEMA
-from ..sources import tables
+from ..sources import tables, topics
 from ..streaming import servo
 from ..streaming.store import ViewStore
 from . import telemetry
@@ -65,9 +65,10 @@ def rollup_compaction(spark: SparkSession, root: str) -> DataFrame:
     config.configure(spark)
     store = ViewStore(config.work_dir(spark, "rollup_compaction"))
     messages, positions = tables.servo_messages(spark, root), tables.servo_positions(spark, root)
+    by_day = topics.Landing(spark, messages.withColumn("delivery", utc_date(F.col("timestamp"))), store.root)
     for date in broker_days(messages):
         # All versions stay until the compaction.
-        merge_records(spark, store, messages.filter(on_utc_day(F.col("timestamp"), date)), positions, merge_every=1 << 30)
+        merge_records(spark, store, by_day.read(date), positions, merge_every=1 << 30)
         servo.register_views(spark, store)
     compacted = servo.compact_rollup(spark, store)
     servo.register_views(spark, store)
