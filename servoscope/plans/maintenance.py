@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .. import config
-from ..functions.timebuckets import on_utc_day, utc_date
+from ..functions.timebuckets import utc_date
 from ..operators import ingest, rollup
 from ..schemas import COORDINATES, ROLLUP_COLUMNS, ROLLUP_KEY, ROLLUP_SCHEMA
 from ..sources import tables, topics
@@ -85,9 +85,9 @@ def detail_retention(spark: SparkSession, root: str, keep_days: int = KEEP_DAYS)
     store = ViewStore(config.work_dir(spark, "detail_retention"))
     positions = tables.servo_positions(spark, root)
     messages = tables.servo_messages(spark, root).join(positions.select("topic"), "topic", "left_semi")
+    by_day = topics.Landing(spark, messages.withColumn("delivery", utc_date(F.col("timestamp"))), store.root)
     for batch, day in enumerate(broker_days(messages)):
-        arrived = messages.filter(on_utc_day(F.col("timestamp"), day))
-        servo.add_and_expire(arrived, positions, batch, store, day - timedelta(days=keep_days))
+        servo.add_and_expire(by_day.read(day), positions, batch, store, day - timedelta(days=keep_days))
     kept = rollup.with_minute_keys(servo.stored(spark, store, "detail").drop("recordered_date")).groupBy(*ROLLUP_KEY).agg(F.count(F.lit(1)).alias("kept"))
     kept = kept.select(*[F.col(c).alias(f"_{c}") for c in ROLLUP_KEY], "kept")
     same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in ROLLUP_KEY])
