@@ -140,7 +140,12 @@ def gap_profiles(control: DataFrame, k: int = PROFILES, seed: int = 7) -> DataFr
     profile centre is reported so unusual rows stand out.
     """
     gap_cols = [*SPEED_GAPS, *MOMENTUM_GAPS]
+    spark = control.sparkSession
     rows = control.select(*CONTROL_KEY, *[F.col(c).cast("double").alias(c) for c in gap_cols])
+    # Fitting passes over the rows many times; stored, they are computed once.
+    path = config.work_dir(spark, "gap_profiles")
+    rows.write.parquet(path)
+    rows = spark.read.schema(rows.schema).parquet(path)
     limits = rows.agg(*[F.percentile_approx(c, USUAL_SHARE, 10000).alias(c) for c in gap_cols]).first()
     if limits[0] is None:
         return rows.limit(0).select(*CONTROL_KEY, F.lit(0).alias("profile"), F.lit(0.0).alias("distance"))

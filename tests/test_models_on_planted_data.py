@@ -6,8 +6,10 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from servoscope.plans import models
-from servoscope.schemas import CONTROL_SCHEMA, MOMENTUM_GAPS, ROLLUP_SCHEMA, SPEED_GAPS
+from servoscope.schemas import CONTROL_KEY, CONTROL_SCHEMA, MOMENTUM_GAPS, ROLLUP_SCHEMA, SPEED_GAPS
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -55,3 +57,17 @@ def test_profiles_follow_the_planted_kinds_of_disagreement(spark):
 def test_models_of_empty_tables(spark):
     assert models.gap_profiles(spark.createDataFrame([], CONTROL_SCHEMA)).count() == 0
     assert models.anomaly_scores(spark.createDataFrame([], ROLLUP_SCHEMA)).count() == 0
+
+
+def test_profiles_compute_their_rows_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    @F.udf("double")
+    def gap(n):
+        computed.add(1)
+        return float(n % 7)
+
+    rows = spark.range(40).withColumn("gap", gap.asNondeterministic()("id"))
+    control = rows.select(*[F.col("id").cast("string").alias(c) for c in CONTROL_KEY], *[F.col("gap").alias(c) for c in [*SPEED_GAPS, *MOMENTUM_GAPS]])
+    assert models.gap_profiles(control).count() == 40
+    assert computed.value == 40
