@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 import pytest
 
-from servoscope.llm import bpe, chat_format, components, decontamination, hamming_search, jaccard_join, language_id, line_dedup, passage_dedup, secret_scan, token_files
+from servoscope.llm import bpe, byte_network, chat_format, components, decontamination, hamming_search, jaccard_join, language_id, line_dedup, passage_dedup, secret_scan, token_files
 
 SCHEMA = "doc_id long, text string, lang string, n_chars int, removed string, component_id string"
 
@@ -247,6 +247,25 @@ def test_few_secrets_among_many_documents_are_learnt_from(spark):
     assert secret_scan.fit(docs) is not None
 
 
+def test_every_run_of_every_document_is_learnt_from(spark):
+    # Made up for the test.
+    runs = [f"run{k}x{k * 7919}" for k in range(9)] + ["k" * 395 + "Z9"]
+    shown = secret_scan.shown_windows(spark.createDataFrame([(" and ".join(runs),)], "text string")).collect()
+    seen = b" ".join(bytes(r.window) for r in shown)
+    assert all(run.encode() in seen for run in runs[:9]) and b"Z9" in seen
+
+
+def test_a_network_learns_from_all_parts(spark):
+    rng = np.random.default_rng(8)
+    windows = rng.integers(97, 123, (900, 20)).astype(np.uint8)
+    labels = np.arange(900) % 2
+    windows[labels == 1, 5:8] = list(b"=42")
+    rows = spark.createDataFrame([(int(n), w.tobytes(), 1 + int(n)) for n, w in zip(labels, windows)], "label int, window binary, copies int")
+    nets = [byte_network.train_on_all(rows.repartition(n), ["text", "secret"], part_rows=200) for n in (2, 5)]
+    assert all((a == b).all() for a, b in zip(nets[0].weights(), nets[1].weights()))
+    assert ((nets[0].probabilities(windows, nets[0].tables())[:, 1] > 0.5) == labels).mean() > 0.99
+
+
 def test_short_and_long_runs_are_candidates_up_to_their_end():
     # Made up for the test.
     text = "Plain words, well-known Names. pwd=hunter2abc and " + "k" * 95 + "Z9 end"
