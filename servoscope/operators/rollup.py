@@ -60,10 +60,19 @@ SUMS_SCHEMA = (
 _SUMS = ["readings", "momentum_count", "momentum_sum", "speed_count", "speed_sum", "interruptions"]
 
 
-def minute_sums(readings: DataFrame) -> DataFrame:
+def sums_of_records(records: DataFrame) -> DataFrame:
+    """:func:`minute_sums` of the valid ones among decoded records, each there once.
+
+    Invalid records have no values to add. They are told apart inside the
+    aggregation, since a filter would decode each record once more.
+    """
+    return minute_sums(records, F.col("status") == 0).filter(F.col("readings") > 0)
+
+
+def minute_sums(readings: DataFrame, counted: Column | None = None) -> DataFrame:
     """Counts and sums per sensor minute, from which the rollup follows (:func:`rollup_from_sums`)."""
     return with_minute_keys(readings).groupBy(*ROLLUP_KEY).agg(
-        F.count(F.lit(1)).alias("readings"),
+        F.count(F.lit(1) if counted is None else F.when(counted, 1)).alias("readings"),
         F.count("average_angle_momentum").alias("momentum_count"),
         F.sum("average_angle_momentum").alias("momentum_sum"),
         F.count("average_angle_speed").alias("speed_count"),

@@ -32,7 +32,7 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import configure
 from ..functions.timebuckets import utc_date
 from ..operators import align, ingest, offsets, rollup
-from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, COORDINATES, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS, TOPIC_PREFIX
+from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS, TOPIC_PREFIX
 from .store import Version, ViewStore, newest
 
 MERGE_EVERY = 20
@@ -89,7 +89,7 @@ def _tidied(spark: SparkSession, store: ViewStore, versions: list[Version], merg
 
 
 def _begin(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: int) -> tuple[list[Version], DataFrame]:
-    """Versions to go on from, with the batch's offsets among the seen ones, and the batch's records that are new."""
+    """Versions to go on from, with the batch's offsets among the seen ones, and the batch's records that are new, each once."""
     spark = messages.sparkSession
     before = _tidied(spark, store, store.versions(spark, before=batch_id), merge_every)
     known = [v for v in before if v.table == "seen"]
@@ -98,7 +98,7 @@ def _begin(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: in
         ranges = stored(spark, store, "seen", known)
         messages = offsets.outside(messages, ranges, offsets.extent(messages))
         own = offsets.joined_up(ranges.unionByName(own))
-    return [v for v in before if v.table != "seen"] + [store.write(own, "seen", batch_id)], messages
+    return [v for v in before if v.table != "seen"] + [store.write(own, "seen", batch_id)], offsets.once(messages)
 
 
 # ---------------------------------------------------------------- detail and plain records
@@ -107,7 +107,7 @@ def _begin(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: in
 def add_detail(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
     """Decode the new records of a batch and append them to the ingest table."""
     versions, fresh = _begin(messages, batch_id, store, merge_every)
-    records = ingest.distinct_records(ingest.parse_records(fresh, positions))
+    records = ingest.distinct_records(ingest.decoded(fresh, positions))
     outcome = F.when(F.col("status") == 0, "valid").otherwise("quarantine")
     rows = records.withColumn("reason", ingest.reason(F.col("status"))).withColumn("outcome", outcome)
     store.publish(messages.sparkSession, [*versions, store.write(rows, "ingest", batch_id, "outcome")])
@@ -124,7 +124,7 @@ def quarantine_table(spark: SparkSession, store: ViewStore) -> DataFrame:
 def add_records(messages: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
     """Pass the new records of a batch on, each once."""
     versions, fresh = _begin(messages, batch_id, store, merge_every)
-    store.publish(messages.sparkSession, [*versions, store.write(fresh.dropDuplicates(COORDINATES), "records", batch_id)])
+    store.publish(messages.sparkSession, [*versions, store.write(fresh, "records", batch_id)])
 
 
 # ---------------------------------------------------------------- rollup, control, changes
@@ -133,8 +133,8 @@ def add_records(messages: DataFrame, batch_id: int, store: ViewStore, merge_ever
 def _sums(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int) -> list[Version]:
     """Versions with the sums of the batch's new readings as the last one."""
     versions, fresh = _begin(messages, batch_id, store, merge_every)
-    readings = ingest.valid_readings(ingest.distinct_records(ingest.parse_records(fresh, positions)))
-    return [*versions, store.write(rollup.minute_sums(readings), "sums", batch_id, "recordered_date")]
+    sums = rollup.sums_of_records(ingest.decoded(fresh, positions))
+    return [*versions, store.write(sums, "sums", batch_id, "recordered_date")]
 
 
 def add_readings(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
@@ -152,7 +152,7 @@ def add_and_expire(
     """
     spark = messages.sparkSession
     versions, fresh = _begin(messages, batch_id, store, merge_every)
-    readings = ingest.valid_readings(ingest.distinct_records(ingest.parse_records(fresh, positions)))
+    readings = ingest.valid_readings(ingest.distinct_records(ingest.decoded(fresh, positions)))
     detail = store.write(readings.withColumn("recordered_date", utc_date(F.col("timestamp"))), "detail", batch_id, "recordered_date")
     sums = rollup.minute_sums(stored(spark, store, "detail", [detail]).select(*READING_COLUMNS))
     versions = [*versions, detail, store.write(sums, "sums", batch_id, "recordered_date")]

@@ -70,3 +70,17 @@ def test_ranges_of_offsets(spark):
     assert sorted(map(tuple, new.collect())) == [("a", 0, 16_379), ("a", 0, 39_999), ("a", 0, 40_003), ("b", 0, 1), ("c", 0, 1)]
     both = offsets.joined_up(found.unionByName(offsets.ranges_of(more)))
     assert ("b", 0, 0, 2) in set(map(tuple, both.collect())) and both.count() == 5
+
+
+def test_only_records_with_repeated_offsets_are_shuffled(spark):
+    rows = [("a", n % 2, n // 2, None, b"x") for n in range(16_380 * 2, 16_390 * 2)]
+    copies = [rows[3], rows[3], rows[8]]
+    given = spark.createDataFrame([*copies, *rows], "topic string, partition int, offset long, key binary, value binary")
+    wide = given.repartition(2 * spark.sparkContext.defaultParallelism, "value", "offset")
+    again = offsets.repeated(wide)
+    assert {(r.partition, n) for r in again.collect() for n in range(r.first, r.last + 1)} == {r[1:3] for r in copies}
+    for records in (wide, given.coalesce(1)):
+        found = offsets.once(records).collect()
+        assert sorted(r[:3] for r in found) == sorted(r[:3] for r in rows)
+    single = spark.range(0, 400, 1, 2 * spark.sparkContext.defaultParallelism).selectExpr("'a' topic", "0 partition", "id offset", "id value")
+    assert offsets.once(single) is single
