@@ -191,3 +191,26 @@ def test_flagship_plan_combines_before_every_shuffle(spark, odd):
     partials = plan.count("partial_")
     assert partials >= 2
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_fields_are_typed_once(spark, odd):
+    from servoscope.sources import tables
+
+    plan = ingest.decoded(tables.servo_messages(spark, odd), tables.servo_positions(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(" as timestamp)") == 1 and plan.count(" as double)") == 2
+
+
+def test_records_are_written_where_they_are_read(spark, tmp_path):
+    from servoscope.schemas import COORDINATES
+
+    slots = spark.sparkContext.defaultParallelism
+    value = '{"id": "s", "timestamp": "2024-01-01 12:00:00+00:00"}'
+    rows = spark.range(0, 40 * slots, 1, 2 * slots).selectExpr(
+        "'servo_sys_info_back_left' AS topic", "0 AS partition", "id AS offset", "timestamp'2024-01-01' AS timestamp", "binary('a') AS key", f"binary('{value}') AS value"
+    )
+    rows.write.parquet(f"{tmp_path}/servo_messages.parquet")
+    rows.limit(3).write.mode("append").parquet(f"{tmp_path}/servo_messages.parquet")
+    spark.createDataFrame([("servo_sys_info_back_left", "back_left")], "topic string, position string").write.parquet(f"{tmp_path}/servo_positions.parquet")
+    detail = telemetry.readings(spark, str(tmp_path))
+    assert detail.count() == detail.select(*COORDINATES).distinct().count() == 40 * slots
+    assert len(detail.inputFiles()) >= slots
