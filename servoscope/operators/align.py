@@ -21,14 +21,14 @@ from ..schemas import CONTROL_COLUMNS, MINUTE_KEYS, PAIRS, POSITIONS, gap_column
 _PARTS = ["id", "recordered_avg_angle_momentum", "recordered_avg_angle_speed", "total_iterruption_count"]
 
 
-def align_positions(rollup: DataFrame) -> DataFrame:
+def align_positions(rollup: DataFrame, *extra: str) -> DataFrame:
     """One row per vehicle minute and combination of one rollup row per position.
 
     Output: vehicle, the minute keys, and one struct column per position code
-    (bl, br, fl, fr) holding that position's id, rounded means and total.
-    Rollup rows with a null minute never align.
+    (bl, br, fl, fr) holding that position's id, rounded means and total, and
+    the columns ``extra``. Rollup rows with a null minute never align.
     """
-    part = F.struct(*[F.col(c) for c in _PARTS])
+    part = F.struct(*[F.col(c) for c in [*_PARTS, *extra]])
     timed = F.col("recordered_date").isNotNull() & F.col("recordered_hour").isNotNull() & F.col("recordered_minute").isNotNull()
     # The null-minute test sits inside the aggregate on purpose: as a filter
     # on grouping columns the optimizer would push it below the rollup into
@@ -41,33 +41,34 @@ def align_positions(rollup: DataFrame) -> DataFrame:
     return gathered
 
 
-def _gap(a: str, b: str, metric: str) -> Column:
-    col = f"recordered_avg_angle_{metric}"
-    return F.abs(F.col(f"{a}.{col}") - F.col(f"{b}.{col}"))
-
-
-def control_rows(aligned: DataFrame) -> DataFrame:
-    """Project aligned rows to the control table: 12 gaps, total and 4 ids.
+def control_columns(within: str = "") -> list[Column]:
+    """The control table's columns from an aligned row: vehicle, minute, 12 gaps, total and 4 ids.
 
     Gaps are absolute differences of the already rounded means (decimal(11,2),
     null if either side is null); the total is null if any position's is.
+    ``within`` leads to means and totals that lie in a struct of their own.
     """
-    gaps = [
-        _gap(a, b, metric).alias(gap_column(f"{a}_{b}", metric))
+
+    def value(code: str, name: str) -> Column:
+        return F.col(f"{code}.{within}{name}")
+
+    gaps = {
+        gap_column(f"{a}_{b}", metric): F.abs(value(a, f"recordered_avg_angle_{metric}") - value(b, f"recordered_avg_angle_{metric}"))
         for metric in ("momentum", "speed")
         for a, b in PAIRS
-    ]
+    }
     total = None
     for _, code in POSITIONS:
-        term = F.col(f"{code}.total_iterruption_count")
+        term = value(code, "total_iterruption_count")
         total = term if total is None else total + term
-    return aligned.select(
-        "vehicle",
-        *MINUTE_KEYS,
-        *gaps,
-        total.alias("total_iterruption_count"),
-        *[F.col(f"{code}.id").alias(f"{code}_id") for _, code in POSITIONS],
-    ).select(*CONTROL_COLUMNS)
+    ids = {f"{code}_id": F.col(f"{code}.id") for _, code in POSITIONS}
+    found = {**{c: F.col(c) for c in ["vehicle", *MINUTE_KEYS]}, **gaps, "total_iterruption_count": total, **ids}
+    return [found[c].alias(c) for c in CONTROL_COLUMNS]
+
+
+def control_rows(aligned: DataFrame) -> DataFrame:
+    """Project aligned rows to the control table (:func:`control_columns`)."""
+    return aligned.select(*control_columns())
 
 
 def control_table(rollup: DataFrame) -> DataFrame:

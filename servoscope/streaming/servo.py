@@ -7,8 +7,11 @@ Standing queries on the raw topic records:
 * ``start_views`` keeps the minute rollup, the control table and the feed of
   control changes. A batch stores counts and sums of its own readings per
   sensor minute; readers add them up, so nothing read before is read again and
-  a reading of any age revises its own minute. The control rows of the vehicle
-  minutes touched are then computed anew and compared with the previous ones.
+  a reading of any age revises its own minute. The rollup rows of the vehicle
+  minutes touched are then computed anew and stored beside the previous ones.
+  Both are aligned in one step, which gives each control row together with the
+  one it replaces: sensors of one minute multiply its control rows, so these
+  are neither shuffled nor joined.
 * ``start_records`` passes each record on once.
 
 Records seen before are known from ranges of offsets (``operators.offsets``),
@@ -24,6 +27,8 @@ from __future__ import annotations
 
 from collections.abc import Callable
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,11 +37,16 @@ from pyspark.sql.streaming import StreamingQuery
 from ..config import configure
 from ..functions.timebuckets import utc_date
 from ..operators import align, ingest, offsets, rollup
-from ..schemas import CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, INGEST_SCHEMA, MINUTE_KEYS, QUARANTINE_COLUMNS, READING_COLUMNS, TOPIC_PREFIX
+from ..schemas import (
+    CONTROL_COLUMNS, CONTROL_KEY, CONTROL_SCHEMA, INGEST_SCHEMA, MINUTE_KEYS, POSITIONS, QUARANTINE_COLUMNS, READING_COLUMNS, ROLLUP_COLUMNS, ROLLUP_KEY,
+    ROLLUP_SCHEMA, TOPIC_PREFIX,
+)
 from .store import Version, ViewStore, newest
 
 MERGE_EVERY = 20
 CONTROL_VERSIONS = f"{CONTROL_SCHEMA}, batch_id bigint"
+ROLLUP_VERSIONS = f"{ROLLUP_SCHEMA}, batch_id bigint"
+_ROLLUP_VALUES = [c for c in ROLLUP_COLUMNS if c not in ROLLUP_KEY]
 CHANGES_SCHEMA = "batch_id bigint, before string, after string"
 DETAIL_SCHEMA = (
     "topic string, partition int, offset bigint, position string, vehicle string, id string, iterruption_count int, "
@@ -50,9 +60,15 @@ def newest_control(rows: DataFrame) -> DataFrame:
     return newest(rows, CONTROL_KEY, [c for c in CONTROL_COLUMNS if c not in CONTROL_KEY])
 
 
+def newest_rollup(rows: DataFrame) -> DataFrame:
+    """Each rollup row as it was last aligned."""
+    return newest(rows, ROLLUP_KEY, _ROLLUP_VALUES)
+
+
 # Stored tables: schema, partition column, and how several versions are merged into one.
 TABLES: dict[str, tuple[str, list[str], Callable[[DataFrame], DataFrame]]] = {
     "sums": (rollup.SUMS_SCHEMA, ["recordered_date"], rollup.merged_sums),
+    "aligned": (ROLLUP_VERSIONS, ["recordered_date"], newest_rollup),
     "control": (CONTROL_VERSIONS, ["recordered_date"], newest_control),
     "changes": (CHANGES_SCHEMA, [], lambda rows: rows),
     "ingest": (INGEST_SCHEMA, ["outcome"], lambda rows: rows),
@@ -160,28 +176,39 @@ def add_and_expire(
     store.drop_days(spark, "detail", versions, oldest)
 
 
-def _on_minutes(rows: DataFrame, minutes: DataFrame) -> DataFrame:
-    m = minutes.select(*[F.col(c).alias(f"_t_{c}") for c in ["vehicle", *MINUTE_KEYS]])
+def _same_minute(minutes: DataFrame, *extra: str) -> tuple[DataFrame, F.Column]:
+    """Vehicle minutes under other names, and the condition that a row belongs to one of them."""
+    renamed = minutes.select(*[F.col(c).alias(f"_t_{c}") for c in ["vehicle", *MINUTE_KEYS]], *extra)
     cond = F.col("vehicle").eqNullSafe(F.col("_t_vehicle"))
     for c in MINUTE_KEYS:
         cond = cond & (F.col(c) == F.col(f"_t_{c}"))
-    return rows.join(m, cond, "left_semi")
+    return renamed, cond
 
 
-def _control_json(prefix: str) -> F.Column:
-    cols = [F.col(f"{prefix}{c}").alias(c) for c in CONTROL_COLUMNS]
-    return F.when(F.col(f"{prefix}_present"), F.to_json(F.struct(*cols), {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}))
+def _on_minutes(rows: DataFrame, minutes: DataFrame) -> DataFrame:
+    """The rows of the given vehicle minutes, each minute's in one place, so that grouping by sensor and by minute shuffles them once."""
+    return rows.join(*_same_minute(minutes), "left_semi").repartition("vehicle", *MINUTE_KEYS)
+
+
+def _before_and_after(versions: DataFrame, batch_id: int) -> DataFrame:
+    """The control rows that follow from a batch, as structs: ``after``, and ``before`` as of the batches before it (null for a new row).
+
+    ``versions`` are the stored rollup rows of the vehicle minutes that the batch touched.
+    """
+    values, batch = F.struct(*_ROLLUP_VALUES), F.col("batch_id")
+    paired = versions.groupBy(*ROLLUP_KEY).agg(
+        F.max_by(values, F.when(batch == batch_id, batch)).alias("now"), F.max_by(values, F.when(batch < batch_id, batch)).alias("before")
+    )
+    rows = align.align_positions(paired.select(*ROLLUP_KEY, "now.*", "before"), "before")
+    known = reduce(and_, [F.col(f"{code}.before").isNotNull() for _, code in POSITIONS])
+    before = F.when(known, F.struct(*align.control_columns("before.")))
+    return rows.select(F.struct(*align.control_columns()).alias("after"), before.alias("before"))
 
 
-def _changes(before_rows: DataFrame, after_rows: DataFrame, batch_id: int) -> DataFrame:
-    b = before_rows.select(*[F.col(c).alias(f"b_{c}") for c in CONTROL_COLUMNS], F.lit(True).alias("b__present"))
-    a = after_rows.select(*[F.col(c).alias(f"a_{c}") for c in CONTROL_COLUMNS], F.lit(True).alias("a__present"))
-    cond = None
-    for k in CONTROL_KEY:
-        c = F.col(f"b_{k}").eqNullSafe(F.col(f"a_{k}"))
-        cond = c if cond is None else cond & c
-    joined = a.join(b, cond, "left").select(F.lit(batch_id).cast("bigint").alias("batch_id"), _control_json("b_").alias("before"), _control_json("a_").alias("after"))
-    return joined.filter(~F.col("before").eqNullSafe(F.col("after")))
+def _changes(rows: DataFrame, batch_id: int) -> DataFrame:
+    """The new and the revised ones among control rows, as JSON."""
+    as_json = [F.to_json(c, {"ignoreNullFields": "false", "dateFormat": "yyyy-MM-dd"}).alias(c) for c in ("before", "after")]
+    return rows.filter(~F.col("before").eqNullSafe(F.col("after"))).select(F.lit(batch_id).cast("bigint").alias("batch_id"), *as_json)
 
 
 def update_views(messages: DataFrame, positions: DataFrame, batch_id: int, store: ViewStore, merge_every: int = MERGE_EVERY) -> None:
@@ -192,13 +219,13 @@ def update_views(messages: DataFrame, positions: DataFrame, batch_id: int, store
     # The days a batch touches limit what is read of the stored tables.
     dates = store.days(spark, versions[-1])
     if dates:
-        in_days = F.col("recordered_date").isin(dates)
+        in_days, batch = F.col("recordered_date").isin(dates), F.lit(batch_id).cast("bigint").alias("batch_id")
         minutes = _on_minutes(stored(spark, store, "sums", versions).filter(in_days), touched)
-        control = align.control_table(rollup.rollup_from_sums(rollup.merged_sums(minutes)))
-        now = store.write(control.withColumn("batch_id", F.lit(batch_id).cast("bigint")), "control", batch_id, "recordered_date")
-        before = newest_control(_on_minutes(stored(spark, store, "control", versions).filter(in_days), touched))
-        changes = store.write(_changes(before, stored(spark, store, "control", [now]), batch_id), "changes", batch_id)
-        versions = [*versions, now, changes]
+        now = rollup.rollup_from_sums(rollup.merged_sums(minutes)).select("*", batch)
+        versions = [*versions, store.write(now, "aligned", batch_id, "recordered_date")]
+        rows = _before_and_after(_on_minutes(stored(spark, store, "aligned", versions).filter(in_days), touched), batch_id)
+        control = store.write(rows.select("after.*", batch), "control", batch_id, "recordered_date")
+        versions = [*versions, control, store.write(_changes(rows, batch_id), "changes", batch_id)]
     store.publish(spark, versions)
 
 
