@@ -235,8 +235,16 @@ def rollup_table(spark: SparkSession, store: ViewStore, *extra: str) -> DataFram
 
 
 def control_table(spark: SparkSession, store: ViewStore) -> DataFrame:
-    """The control table as of the last batch."""
-    return newest_control(stored(spark, store, "control")).select(*CONTROL_COLUMNS)
+    """The control table as of the last batch.
+
+    A batch stores all control rows of the vehicle minutes it touches, so those
+    of earlier batches are out of date there. Only the minutes stored more than
+    once are looked up; the control rows stay where they are read.
+    """
+    rows = stored(spark, store, "control")
+    times = rows.groupBy("vehicle", *MINUTE_KEYS).agg(F.min("batch_id").alias("_first"), F.max("batch_id").alias("_last"))
+    revised, same = _same_minute(times.filter(F.col("_first") < F.col("_last")), "_last")
+    return rows.join(revised, same & (F.col("batch_id") < F.col("_last")), "left_anti").select(*CONTROL_COLUMNS)
 
 
 def change_feed(spark: SparkSession, store: ViewStore) -> DataFrame:

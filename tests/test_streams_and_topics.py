@@ -272,3 +272,25 @@ def test_a_delivery_is_read_without_the_others(spark, tmp_path):
     assert [[r.offset for r in by_day.read(day).orderBy("offset").collect()] for day in days] == [[0, 1], [2, 3], [4, 5], [6, 7]]
     assert all(f"delivery={day}" in file for day in days for file in by_day.read(day).inputFiles())
     assert by_day.read("1999-01-01").count() == 0
+
+
+def test_control_rows_stay_where_they_are_when_sensors_share_a_minute(spark, tmp_path):
+    from servoscope.schemas import MESSAGE_SCHEMA
+    from servoscope.streaming import servo
+    from servoscope.streaming.store import ViewStore
+
+    names = ("back_left", "back_right", "front_left", "front_right")
+    positions = spark.createDataFrame([(name, f"servo_sys_info_{name}") for name in names], "position string, topic string")
+    # Three sensors in each position of one minute give 81 control rows; a late reading of one sensor revises 27 of them.
+    first = [_reading(name, n, f"{name}-{n}", "2024-01-01 10:00:00+00:00", 1, 60.0 + n, 1.0) for name in names for n in range(3)]
+    late = [_reading("back_left", 3, "back_left-0", "2024-01-01 10:00:30+00:00", 4, 65.0, 1.0)]
+    store = ViewStore(str(tmp_path / "views"))
+    for batch, rows in enumerate((first, late)):
+        servo.update_views(spark.createDataFrame(rows, MESSAGE_SCHEMA), positions, batch, store)
+    table = servo.control_table(spark, store)
+    assert not [line for line in _plan(table).splitlines() if "Exchange hashpartitioning" in line and "bl_id" in line]
+    assert Counter((r.bl_id, r.total_iterruption_count) for r in table.collect()) == {("back_left-0", 8): 27, ("back_left-1", 4): 27, ("back_left-2", 4): 27}
+    feed = servo.change_feed(spark, store).collect()
+    assert Counter((m.batch_id, m.before is None) for m in feed) == {(0, True): 81, (1, False): 27}
+    inserted = {m.after for m in feed if m.batch_id == 0}
+    assert all(m.before in inserted for m in feed if m.batch_id == 1)
