@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import exists, filesystem
+from ..sources.topics import side_by_side
+
+OPEN_FILES = 32
 
 
 @dataclass(frozen=True)
@@ -71,12 +74,16 @@ class ViewStore:
         return [v for v in (Version(**entry) for entry in json.loads(text)) if before is None or v.batch < before]
 
     def write(self, rows: DataFrame, table: str, batch: int, *partitions: str, level: int = 0) -> Version:
-        """Store rows as a new folder, which no reader sees before it is published."""
+        """Store rows as a new folder, which no reader sees before it is published.
+
+        Tasks keep the files of up to ``OPEN_FILES`` partitions open, so they need not sort their rows.
+        """
         folder = f"version={batch}-{uuid.uuid4().hex[:8]}"
         path = os.path.join(self.root, table, folder)
         self.made.add(path)
         writer = rows.write.partitionBy(*partitions) if partitions else rows.write
-        writer.parquet(path)
+        with side_by_side(rows.sparkSession, OPEN_FILES):
+            writer.option("compression", "zstd").parquet(path)
         return Version(table, folder, batch, level)
 
     def apart(self, spark: SparkSession, version: Version, *parts: str) -> list[Version]:
