@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -121,25 +122,42 @@ def control_settling_daily(spark: SparkSession, root: str) -> DataFrame:
     def look(day: object) -> None:
         ends.append((day, max(v.batch for v in store.versions(spark))))
         found = spark.table("servo_sys_info_agg").groupBy("recordered_date").count().collect()
-        counts.extend((day, date, n) for date, n in found)
+        counts.extend((day, event_date, n) for event_date, n in found)
 
     replay(spark, landing, broker_days(messages), lambda stream: servo.start_views(stream, positions, store, AT_ONCE), look)
 
-    upto = spark.createDataFrame(ends, "as_of date, last_batch bigint")
-    upto = upto.withColumn("first_batch", F.coalesce(F.lag("last_batch").over(Window.orderBy("as_of")) + 1, F.lit(0)))
-    feed = servo.change_feed(spark, store).join(F.broadcast(upto), F.col("batch_id").between(F.col("first_batch"), F.col("last_batch")))
-    key = F.from_json("after", CONTROL_SCHEMA)
-    per_row = feed.select("as_of", "batch_id", "before", "after", *[key[c].alias(c) for c in CONTROL_KEY]).groupBy("as_of", *CONTROL_KEY).agg(
-        F.min_by(F.struct("before"), "batch_id")["before"].alias("before"), F.max_by("after", "batch_id").alias("after")
-    )
-    changed = per_row.groupBy("as_of", "recordered_date").agg(
-        F.count(F.when(F.col("before").isNull(), 1)).alias("inserted"),
-        F.count(F.when(F.col("before") != F.col("after"), 1)).alias("revised"),
-    )
-    known = spark.createDataFrame(counts, "as_of date, recordered_date date, control_rows bigint").join(changed, ["as_of", "recordered_date"], "left")
+    known = spark.createDataFrame(counts, "as_of date, recordered_date date, control_rows bigint")
+    known = known.join(daily_changes(servo.change_feed(spark, store), ends), ["as_of", "recordered_date"], "left")
     return known.select("as_of", "recordered_date", "control_rows", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("inserted", "revised")])
 
 
+def daily_changes(feed: DataFrame, ends: list[tuple[date, int]]) -> DataFrame:
+    """How many control rows are new and how many revised per day and event date; ``ends`` has each day's last batch.
+
+    A batch has one change per control row. Only changes of a day with several
+    batches are put together per row: the day's first ``before`` against its last ``after``.
+    """
+    firsts = [0, *[last + 1 for _, last in ends]]
+    spans = [(day, first, last) for (day, last), first in zip(ends, firsts) if first <= last]
+
+    def of_days(chosen: list[tuple[date, int, int]]) -> DataFrame:
+        days = feed.sparkSession.createDataFrame(chosen, "as_of date, first_batch bigint, last_batch bigint")
+        return feed.join(F.broadcast(days), F.col("batch_id").between(F.col("first_batch"), F.col("last_batch")))
+
+    changed = of_days([s for s in spans if s[1] == s[2]])
+    changed = changed.select("as_of", F.from_json("after", "recordered_date date")["recordered_date"].alias("recordered_date"), "before", "after")
+    several = [s for s in spans if s[1] < s[2]]
+    if several:
+        key = F.from_json("after", CONTROL_SCHEMA)
+        per_row = of_days(several).select("as_of", "batch_id", "before", "after", *[key[c].alias(c) for c in CONTROL_KEY]).groupBy("as_of", *CONTROL_KEY).agg(
+            F.min_by(F.struct("before"), "batch_id")["before"].alias("before"), F.max_by("after", "batch_id").alias("after")
+        )
+        changed = changed.unionByName(per_row.select(*changed.columns))
+    return changed.groupBy("as_of", "recordered_date").agg(
+        F.count(F.when(F.col("before").isNull(), 1)).alias("inserted"), F.count(F.when(F.col("before") != F.col("after"), 1)).alias("revised")
+    )
+
+
 def stream_record_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Stream the topic records onward with each (topic, partition, offset) delivered once, across a restart."""
     store = _replayed(spark, root, "stream_record_dedup", lambda stream, s: servo.start_records(stream, s, AT_ONCE))

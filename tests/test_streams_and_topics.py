@@ -294,3 +294,22 @@ def test_control_rows_stay_where_they_are_when_sensors_share_a_minute(spark, tmp
     assert Counter((m.batch_id, m.before is None) for m in feed) == {(0, True): 81, (1, False): 27}
     inserted = {m.after for m in feed if m.batch_id == 0}
     assert all(m.before in inserted for m in feed if m.batch_id == 1)
+
+
+def test_changes_of_a_day_with_one_or_several_batches(spark):
+    import datetime as dt
+
+    from servoscope.schemas import CONTROL_KEY
+
+    def row(vehicle, total):
+        return json.dumps({**dict.fromkeys(CONTROL_KEY), "vehicle": vehicle, "recordered_date": "2024-01-01", "total_iterruption_count": total})
+
+    feed = spark.createDataFrame(
+        [(0, None, row("a", 1)), (1, row("a", 1), row("a", 2)), (1, None, row("b", 1)), (2, row("a", 2), row("a", 1)), (2, row("b", 1), row("b", 3)), (2, None, row("c", 1))],
+        "batch_id bigint, before string, after string",
+    )
+    days = [dt.date(2024, 1, n) for n in (1, 2, 3)]
+    counts = lambda ends: {(r.as_of, r.inserted, r.revised) for r in streams.daily_changes(feed, ends).collect()}
+    assert counts([(days[0], 0), (days[1], 1), (days[2], 2)]) == {(days[0], 1, 0), (days[1], 1, 1), (days[2], 1, 2)}
+    # Row a ends the second day as it began it.
+    assert counts([(days[0], 0), (days[1], 0), (days[2], 2)]) == {(days[0], 1, 0), (days[2], 2, 0)}
